@@ -6,19 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def compact_slots(*cols: Column | str) -> Column:
+def compact_sql(*cols: str) -> str:
     """Pack the slots into an array, dropping null and '' but keeping order and repeats.
 
     Later entries shift left, so element n need not come from slot n.
     """
-    arr = F.array(*[F.col(c) if isinstance(c, str) else c for c in cols])
-    return F.filter(arr, lambda x: x.isNotNull() & (x != F.lit("")))
+    return f"filter(array({', '.join(cols)}), x -> x IS NOT NULL AND x <> '')"
+
+
+def compact_slots(*cols: str) -> Column:
+    return F.expr(compact_sql(*cols))
 
 
 def explode_positions(df: DataFrame, array_col: str, value_name: str, position_name: str, *keep: str) -> DataFrame:
     """One row per element with its 1-based position; an empty array gives no row."""
-    return df.select(*keep, F.posexplode(array_col).alias("_pos", value_name)).select(
-        *keep, value_name, (F.col("_pos") + 1).cast("int").alias(position_name)
+    return df.selectExpr(*keep, f"posexplode({array_col}) AS (_pos, {value_name})").selectExpr(
+        *keep, value_name, f"CAST(_pos + 1 AS INT) AS {position_name}"
     )
 
 
@@ -30,14 +33,14 @@ def pair_by_position(
     ``arrays_zip`` pads the shorter array with nulls, so positions past the
     shorter length are dropped. Linear in the array length: no cross product.
     """
-    zipped = df.select(
+    zipped = df.selectExpr(
         *keep,
-        F.least(F.size(left), F.size(right)).alias("_n"),
-        F.posexplode(F.arrays_zip(F.col(left).alias("l"), F.col(right).alias("r"))).alias("_pos", "_pair"),
+        f"least(size({left}), size({right})) AS _n",
+        f"posexplode(arrays_zip({left}, {right})) AS (_pos, _pair)",
     )
-    return zipped.filter(F.col("_pos") < F.col("_n")).select(
+    return zipped.where("_pos < _n").selectExpr(
         *keep,
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("_pair.l").alias(left_name),
-        F.col("_pair.r").alias(right_name),
+        "CAST(_pos + 1 AS INT) AS position",
+        f"_pair.{left} AS {left_name}",
+        f"_pair.{right} AS {right_name}",
     )

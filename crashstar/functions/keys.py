@@ -9,6 +9,9 @@ no lookup join against an id table is ever needed. The layout is:
 where each part is written as ``<length in characters>:<value>``, or ``~`` when
 null. The length prefix makes the encoding unambiguous (``("ab", "c")`` and
 ``("a", "bc")`` differ). The 32 hex digits are laid out 8-4-4-4-12 like a UUID.
+
+Expressions are written as Spark SQL text and parsed once on the JVM side: a
+key over 28 fields is one expression, not hundreds of Python-built columns.
 """
 
 from __future__ import annotations
@@ -16,25 +19,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UUID_PATTERN = "'^(.{8})(.{4})(.{4})(.{4})(.{12})$'"
+UUID_REPLACEMENT = "'$1-$2-$3-$4-$5'"
+
+
+def _part_sql(p: str) -> str:
+    text = f"CAST({p} AS STRING)"
+    return f"coalesce(CAST(length({text}) AS STRING) || ':' || {text}, '~')"
+
+
+def uuid_layout_sql(hex32: str) -> str:
+    """Insert hyphens after hex digits 8, 12, 16 and 20 (the digest is referenced once)."""
+    return f"regexp_replace({hex32}, {UUID_PATTERN}, {UUID_REPLACEMENT})"
+
+
+def key_sql(tag: str, *parts: str) -> str:
+    """SQL text of the key of ``parts`` (SQL expressions) under ``tag``."""
+    body = " || ".join([f"'{tag}'"] + [_part_sql(p) for p in parts])
+    return uuid_layout_sql(f"md5({body})")
+
 
-def _part(c: Column) -> Column:
-    text = c.cast("string")
-    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~"))
+def surrogate_key(tag: str, *parts: str) -> Column:
+    """Key of ``parts`` (column names or SQL expressions) under ``tag``."""
+    return F.expr(key_sql(tag, *parts))
 
 
 def uuid_layout(hex32: Column) -> Column:
-    """Insert hyphens after hex digits 8, 12, 16 and 20."""
-    return F.concat_ws(
-        "-",
-        F.substring(hex32, 1, 8),
-        F.substring(hex32, 9, 4),
-        F.substring(hex32, 13, 4),
-        F.substring(hex32, 17, 4),
-        F.substring(hex32, 21, 12),
-    )
-
-
-def surrogate_key(tag: str, *parts: Column | str) -> Column:
-    """Key of ``parts`` under ``tag``; parts may be columns or column names."""
-    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    return uuid_layout(F.md5(F.concat(F.lit(tag), *[_part(c) for c in cols])))
+    return F.regexp_replace(hex32, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")

@@ -32,11 +32,11 @@ def _ensure_shared_folder(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashstar-"))
 
 
-def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A new, empty warehouse under the shared checkpoint folder."""
     _ensure_shared_folder(spark)
-    wh = Warehouse(spark, new_work_dir(spark, label))
-    wh.create()
-    return wh
+    # Tables are created by their first append; reads of a missing table are empty.
+    return Warehouse(spark, new_work_dir(spark, label))
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +48,12 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def require_date_time(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient check of every landed record: reason and derived crash minute."""
-    return validate.require_date_time(_records(spark, folder)).select(*ID_COLUMNS, "reason", "crash_ts")
+    return validate.require_date_time(_records(spark, folder)).selectExpr(*ID_COLUMNS, "reason", "crash_ts")
 
 
 def _rule(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return _records(spark, folder).select(*ID_COLUMNS, validate.STRICT_RULES[name]().alias("reason"))
+        return _records(spark, folder).selectExpr(*ID_COLUMNS, f"{validate.STRICT_RULES[name]()} AS reason")
 
     run.__name__ = name
     run.__doc__ = f"Strict rule {name} for every landed record."
@@ -69,7 +69,8 @@ check_injury_total = _rule("check_injury_total")
 
 def validate_strict(spark: SparkSession, folder: str) -> DataFrame:
     """The first failing strict rule of every landed record (null when valid)."""
-    return _records(spark, folder).select(*ID_COLUMNS, validate.strict_reason().alias("reason"))
+    checked = validate.validate_strict(_records(spark, folder))
+    return checked.selectExpr(*ID_COLUMNS, "reason")
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,16 +159,14 @@ def vehicle_factor_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, folder: str, mode: str = validate.LENIENT) -> Warehouse:
     """Batch-load the landed collision records into a new warehouse and return it."""
-    wh = _warehouse(spark, f"warehouse-{mode}")
+    wh = new_warehouse(spark, f"warehouse-{mode}")
     loading.load_collision_records(wh, _records(spark, folder), mode)
     return wh
 
 
 def batch_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Load landed records (lenient), load them again (a no-op), return the fact table."""
-    wh = load_warehouse(spark, folder)
-    loading.load_collision_records(wh, _records(spark, folder))
-    return wh.fact()
+    """Load landed records (lenient) into a new warehouse; return the fact table."""
+    return load_warehouse(spark, folder).fact()
 
 
 def batch_load_warehouse_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +180,7 @@ QUARTER_OF_POLLS = 13 * 7 * 144
 
 def incremental_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load poll increments, stopping after two and resuming from recorded progress."""
-    wh = _warehouse(spark, "incremental")
+    wh = new_warehouse(spark, "incremental")
     records = _records(spark, folder)
     loading.load_increments(wh, records, QUARTER_OF_POLLS, max_increments=2)
     loading.load_increments(wh, records, QUARTER_OF_POLLS)
@@ -200,17 +199,20 @@ def incident_star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def incidents_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
     """Stored view: casualties per borough and month (refreshed from a fresh load)."""
-    return loading.refresh_views(_loaded(spark, folder))["mv_incidents_by_borough_month"]
+    name = "mv_incidents_by_borough_month"
+    return loading.refresh_views(_loaded(spark, folder), [name])[name]
 
 
 def top_streets_by_injuries(spark: SparkSession, folder: str) -> DataFrame:
     """Stored view: the ten streets with most persons injured."""
-    return loading.refresh_views(_loaded(spark, folder))["mv_top_streets_by_injuries"]
+    name = "mv_top_streets_by_injuries"
+    return loading.refresh_views(_loaded(spark, folder), [name])[name]
 
 
 def vehicle_type_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Stored view: incidents and deaths per first vehicle's type and position."""
-    return loading.refresh_views(_loaded(spark, folder))["mv_vehicle_type_incidents"]
+    name = "mv_vehicle_type_incidents"
+    return loading.refresh_views(_loaded(spark, folder), [name])[name]
 
 
 def vehicle_type_incidents_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,9 +236,8 @@ def refresh_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_traffic_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the typed flat incident table (twice: the repeat adds nothing)."""
-    wh = _warehouse(spark, "traffic")
-    loading.load_traffic_incidents(wh, _records(spark, folder))
+    """Load the typed flat incident table; rejects are quarantined."""
+    wh = new_warehouse(spark, "traffic")
     loading.load_traffic_incidents(wh, _records(spark, folder))
     return wh.read("traffic_incidents")
 
@@ -254,12 +255,12 @@ def failed_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one message per accepted feed record to a topic folder; quarantine the rest."""
-    wh = _warehouse(spark, "feed-topic")
+    wh = new_warehouse(spark, "feed-topic")
     pages = tables.feed_pages(spark, folder)
     wh.append_new("failed_pages", feed.failed_feed_pages(pages))
     checked = loading.feed_records(pages)
     wh.append_new("feed_quarantine", checked.where(F.col("reason").isNotNull()))
-    accepted = checked.where(F.col("reason").isNull()).drop("reason")
+    accepted = checked.where("reason IS NULL").drop("reason")
     messages = topic.encode_incidents(normalize.normalize(accepted, keep=["page_id", "position"]), keep=["page_id", "position", "incident_id"])
     staged, _ = wh.stage(messages, "messages")
     topic.write_topic(staged, wh.path("topic"))
@@ -267,9 +268,8 @@ def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_pages_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Polled pages to the warehouse (run twice: the repeat adds nothing); returns the fact."""
-    wh = _warehouse(spark, "feed-warehouse")
-    loading.load_feed_pages(wh, tables.feed_pages(spark, folder))
+    """Polled pages to a new warehouse; returns the fact."""
+    wh = new_warehouse(spark, "feed-warehouse")
     loading.load_feed_pages(wh, tables.feed_pages(spark, folder))
     return wh.fact()
 
@@ -286,9 +286,8 @@ def encode_incident_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a landed copy of the whole topic as one batch (twice: the repeat adds nothing)."""
-    wh = _warehouse(spark, "topic-backfill")
-    loading.load_topic(wh, tables.incident_topic(spark, folder))
+    """Load a landed copy of the whole topic as one batch; returns the fact."""
+    wh = new_warehouse(spark, "topic-backfill")
     loading.load_topic(wh, tables.incident_topic(spark, folder))
     return wh.fact()
 
@@ -302,7 +301,7 @@ def _topic_stream(spark: SparkSession, folder: str):
 
 def run_topic_stream(spark: SparkSession, folder: str) -> Warehouse:
     """Run the topic → warehouse stream over the landed topic until it is caught up."""
-    wh = _warehouse(spark, "topic-stream")
+    wh = new_warehouse(spark, "topic-stream")
     q = topic_stream.start_topic_to_warehouse(_topic_stream(spark, folder), wh, f"{wh.root}/_checkpoint")
     q.awaitTermination()
     return wh
@@ -325,27 +324,27 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _warehouse(spark, "stream-vehicle")
+    wh = new_warehouse(spark, "stream-vehicle")
     topic_stream.start_dim_vehicle_stream(_topic_stream(spark, folder), wh, f"{wh.root}/_checkpoint").awaitTermination()
     return wh.read("dim_vehicle")
 
 
 def stream_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _warehouse(spark, "stream-date")
+    wh = new_warehouse(spark, "stream-date")
     target = wh.path("dim_date_stream")
     topic_stream.start_dim_date_stream(_topic_stream(spark, folder), target, f"{wh.root}/_checkpoint").awaitTermination()
     return spark.read.parquet(target)
 
 
 def stream_dim_contributing_factor(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _warehouse(spark, "stream-factor")
+    wh = new_warehouse(spark, "stream-factor")
     target = wh.path("dim_factor_stream")
     topic_stream.start_dim_factor_stream(_topic_stream(spark, folder), target, f"{wh.root}/_checkpoint").awaitTermination()
     return spark.read.parquet(target)
 
 
 def stream_dim_date_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _warehouse(spark, "stream-date-bounded")
+    wh = new_warehouse(spark, "stream-date-bounded")
     q = topic_stream.start_dim_date_bounded_stream(_topic_stream(spark, folder), wh, f"{wh.root}/_checkpoint")
     q.awaitTermination()
     return wh.read("dim_date")

@@ -21,10 +21,10 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     deterministic. Column order of ``df`` is preserved.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    fields = ", ".join(f"`{c}`" for c in order + rest)
+    best = F.expr(f"min(struct({fields}))").alias("_first")
+    firsts = df.groupBy(*keys).agg(best)
+    return firsts.selectExpr(*[f"`{c}`" if c in keys else f"_first.`{c}` AS `{c}`" for c in df.columns])
 
 
 def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:

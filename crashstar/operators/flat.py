@@ -8,10 +8,9 @@ with a reason instead of aborting the whole poll.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from crashstar.functions.parsing import any_script_int, coordinate, crash_timestamp, plain_decimal_ok, plain_double
+from crashstar.functions.parsing import any_script_int_sql, coordinate_sql, crash_ts_sql, plain_decimal_sql, plain_double_sql
 from crashstar.operators.dedup import keep_first
 from crashstar.schemas import RAW_FIELDS
 
@@ -20,97 +19,97 @@ TEXT_LIMITS = {"borough": 50, "street_name": 100, "vehicle_type": 50}
 # DECIMAL(9,6) holds at most three integer digits.
 COORDINATE_COLUMNS = ["latitude", "longitude"]
 
+# The poller's defaults, applied to absent (null) keys only; '' survives.
+FLAT_TEXT = {
+    "crash_date": "coalesce(crash_date, '')",
+    "crash_time": "coalesce(crash_time, '00:00')",
+    "borough": "coalesce(borough, 'UNKNOWN')",
+    "street_name": "coalesce(on_street_name, 'UNKNOWN')",
+    "vehicle_type": "coalesce(vehicle_type_code1, 'UNKNOWN')",
+}
 
-def _flat_text() -> dict[str, Column]:
-    return {
-        "crash_date": F.coalesce(F.col("crash_date"), F.lit("")),
-        "crash_time": F.coalesce(F.col("crash_time"), F.lit("00:00")),
-        "borough": F.coalesce(F.col("borough"), F.lit("UNKNOWN")),
-        "street_name": F.coalesce(F.col("on_street_name"), F.lit("UNKNOWN")),
-        "vehicle_type": F.coalesce(F.col("vehicle_type_code1"), F.lit("UNKNOWN")),
-    }
 
-
-def _persons(name: str) -> Column:
+def persons_sql(name: str) -> str:
     """A persons count as ``int()`` reads it; absent is 0."""
-    return F.when(F.col(name).isNull(), F.lit(0)).otherwise(any_script_int(F.col(name)))
+    return f"CASE WHEN {name} IS NULL THEN 0 ELSE {any_script_int_sql(name)} END"
 
 
-def numbers_ok() -> Column:
+def numbers_ok_sql() -> str:
     """True when both persons counts and both coordinates can be read."""
     return (
-        _persons("number_of_persons_injured").isNotNull()
-        & _persons("number_of_persons_killed").isNotNull()
-        & plain_decimal_ok(F.col("latitude"))
-        & plain_decimal_ok(F.col("longitude"))
+        f"({persons_sql('number_of_persons_injured')}) IS NOT NULL "
+        f"AND ({persons_sql('number_of_persons_killed')}) IS NOT NULL "
+        f"AND (latitude IS NULL OR {plain_decimal_sql('latitude')}) "
+        f"AND (longitude IS NULL OR {plain_decimal_sql('longitude')})"
     )
 
 
 def flatten_incidents(records: DataFrame) -> DataFrame:
     """The ten-field flat payload of every record whose numbers parse."""
-    t = _flat_text()
-    return records.where(numbers_ok()).select(
-        F.concat(t["crash_date"], F.lit("T"), t["crash_time"], F.lit(":00Z")).alias("timestamp"),
-        t["crash_date"].alias("crash_date"),
-        t["crash_time"].alias("crash_time"),
-        t["borough"].alias("borough"),
-        plain_double(F.col("latitude")).alias("latitude"),
-        plain_double(F.col("longitude")).alias("longitude"),
-        t["street_name"].alias("street_name"),
-        _persons("number_of_persons_injured").alias("injured_persons"),
-        _persons("number_of_persons_killed").alias("killed_persons"),
-        t["vehicle_type"].alias("vehicle_type"),
+    t = FLAT_TEXT
+    return records.where(numbers_ok_sql()).selectExpr(
+        f"{t['crash_date']} || 'T' || {t['crash_time']} || ':00Z' AS `timestamp`",
+        f"{t['crash_date']} AS crash_date",
+        f"{t['crash_time']} AS crash_time",
+        f"{t['borough']} AS borough",
+        f"{plain_double_sql('latitude')} AS latitude",
+        f"{plain_double_sql('longitude')} AS longitude",
+        f"{t['street_name']} AS street_name",
+        f"{persons_sql('number_of_persons_injured')} AS injured_persons",
+        f"{persons_sql('number_of_persons_killed')} AS killed_persons",
+        f"{t['vehicle_type']} AS vehicle_type",
     )
 
 
-def column_limits_reason() -> Column:
+def column_limits_reason_sql() -> str:
     """First failure in order bad_number, bad_timestamp, too_long:<col>, out_of_range:<col>."""
-    t = _flat_text()
-    ts = crash_timestamp(t["crash_date"], t["crash_time"])
-    expr = F.when(~numbers_ok(), F.lit("bad_number")).when(ts.isNull(), F.lit("bad_timestamp"))
-    for col, limit in TEXT_LIMITS.items():
-        expr = expr.when(F.length(t[col]) > limit, F.lit(f"too_long:{col}"))
-    for col in COORDINATE_COLUMNS:
-        expr = expr.when(F.col(col).isNotNull() & coordinate(F.col(col)).isNull(), F.lit(f"out_of_range:{col}"))
-    return expr
+    t = FLAT_TEXT
+    whens = [
+        f"WHEN NOT ({numbers_ok_sql()}) THEN 'bad_number'",
+        f"WHEN ({crash_ts_sql(t['crash_date'], t['crash_time'])}) IS NULL THEN 'bad_timestamp'",
+    ]
+    whens += [f"WHEN length({t[col]}) > {limit} THEN 'too_long:{col}'" for col, limit in TEXT_LIMITS.items()]
+    whens += [
+        f"WHEN {col} IS NOT NULL AND ({coordinate_sql(col)}) IS NULL THEN 'out_of_range:{col}'"
+        for col in COORDINATE_COLUMNS
+    ]
+    return "CASE " + " ".join(whens) + " END"
 
 
 def check_column_limits(records: DataFrame) -> DataFrame:
     """collision_id, poll_id, fetched_at and the first column-limit failure (null if none)."""
-    return records.select("collision_id", "poll_id", "fetched_at", column_limits_reason().alias("reason"))
+    return records.selectExpr("collision_id", "poll_id", "fetched_at", f"{column_limits_reason_sql()} AS reason")
 
 
-def traffic_id() -> Column:
+def traffic_id_sql() -> str:
     """collision_id as BIGINT; a non-numeric id gets a 64-bit digest of the raw fields."""
-    numeric = F.col("collision_id").try_cast("long")
-    digest = F.xxhash64(*[F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("~")) for c in RAW_FIELDS])
-    return F.coalesce(numeric, digest)
+    digest = "xxhash64(" + ", ".join(f"coalesce('v' || {c}, '~')" for c in RAW_FIELDS) + ")"
+    return f"coalesce(try_cast(collision_id AS BIGINT), {digest})"
 
 
 LANDING_ORDER = ["fetched_at", "poll_id", *RAW_FIELDS]
 
 
-def traffic_incidents(records: DataFrame, load_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def traffic_incidents(records: DataFrame, load_time: str = "localtimestamp()") -> tuple[DataFrame, DataFrame]:
     """(table rows, rejects): one typed row per id, the first-landed accepted copy winning.
 
     Rejects carry every input column and ``reason``.
     """
-    checked = records.withColumn("reason", column_limits_reason())
-    rejects = checked.where(F.col("reason").isNotNull())
-    accepted = checked.where(F.col("reason").isNull()).drop("reason").withColumn("id", traffic_id())
-    first = keep_first(accepted.select("id", *RAW_FIELDS, "poll_id", "fetched_at"), ["id"], LANDING_ORDER)
-    t = _flat_text()
-    created = load_time if load_time is not None else F.localtimestamp()
-    rows = first.select(
+    checked = records.selectExpr("*", f"{column_limits_reason_sql()} AS reason")
+    rejects = checked.where("reason IS NOT NULL")
+    accepted = checked.where("reason IS NULL").selectExpr(f"{traffic_id_sql()} AS id", *RAW_FIELDS, "poll_id", "fetched_at")
+    first = keep_first(accepted, ["id"], LANDING_ORDER)
+    t = FLAT_TEXT
+    rows = first.selectExpr(
         "id",
-        crash_timestamp(t["crash_date"], t["crash_time"]).alias("incident_timestamp"),
-        t["borough"].alias("borough"),
-        coordinate(F.col("latitude")).alias("latitude"),
-        coordinate(F.col("longitude")).alias("longitude"),
-        t["street_name"].alias("street_name"),
-        _persons("number_of_persons_injured").alias("injured_persons"),
-        _persons("number_of_persons_killed").alias("killed_persons"),
-        t["vehicle_type"].alias("vehicle_type"),
-        created.alias("created_at"),
+        f"{crash_ts_sql(t['crash_date'], t['crash_time'])} AS incident_timestamp",
+        f"{t['borough']} AS borough",
+        f"{coordinate_sql('latitude')} AS latitude",
+        f"{coordinate_sql('longitude')} AS longitude",
+        f"{t['street_name']} AS street_name",
+        f"{persons_sql('number_of_persons_injured')} AS injured_persons",
+        f"{persons_sql('number_of_persons_killed')} AS killed_persons",
+        f"{t['vehicle_type']} AS vehicle_type",
+        f"{load_time} AS created_at",
     )
     return rows, rejects

@@ -7,108 +7,91 @@ transformation, so it runs in the scan's stage whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crashstar.functions import sql_expressions as _q
-from crashstar.functions.arrays import compact_slots
-from crashstar.functions.keys import surrogate_key
-from crashstar.functions.parsing import blank_to_null, count_or_zero, default_if_blank, message_timestamp
+from crashstar.functions.arrays import compact_sql
+from crashstar.functions.keys import key_sql
+from crashstar.functions.parsing import count_or_zero_sql, default_if_blank_sql, message_timestamp_sql
 from crashstar.operators.validate import require_date_time
 from crashstar.schemas import FACTOR_SLOTS, FEED_FIELD_ORDER, INCIDENT_FIELDS, MESSAGE_COUNT_FIELDS, VEHICLE_SLOTS
 
 UNKNOWN = "UNKNOWN"
 
+# Location columns in key order, each with the value a blank defaults to.
+LOCATION_DEFAULTS = {
+    "borough": UNKNOWN,
+    "zip_code": None,
+    "on_street_name": UNKNOWN,
+    "cross_street_name": UNKNOWN,
+    "off_street_name": UNKNOWN,
+}
 
-def incident_id(cols: dict[str, Column] | None = None) -> Column:
-    """Key of the collision id, or of all 28 raw fields when the id is blank."""
-    c = cols or {}
-
-    def col(name: str) -> Column:
-        return c.get(name, F.col(name))
 
-    by_id = surrogate_key("incident", col("collision_id"))
-    by_fields = surrogate_key("incident", *[col(n) for n in FEED_FIELD_ORDER])
-    return F.when(blank_to_null(col("collision_id")).isNull(), by_fields).otherwise(by_id)
+def incident_id_sql() -> str:
+    """Key of the collision id, or of all 28 raw fields when the id is blank."""
+    by_fields = key_sql("incident", *FEED_FIELD_ORDER)
+    by_id = key_sql("incident", "collision_id")
+    return f"CASE WHEN nullif(collision_id, '') IS NULL THEN {by_fields} ELSE {by_id} END"
 
 
-def default_location(df: DataFrame) -> dict[str, Column]:
-    """Location text after defaulting: blank borough/streets are 'UNKNOWN', blank zip is null."""
-    return {
-        "borough": default_if_blank(F.col("borough"), UNKNOWN),
-        "zip_code": default_if_blank(F.col("zip_code"), None),
-        "on_street_name": default_if_blank(F.col("on_street_name"), UNKNOWN),
-        "off_street_name": default_if_blank(F.col("off_street_name"), UNKNOWN),
-        "cross_street_name": default_if_blank(F.col("cross_street_name"), UNKNOWN),
-    }
+def defaulted_location_sql() -> list[str]:
+    """The five location columns after defaulting, as ``_<name>`` columns."""
+    return [f"{default_if_blank_sql(c, d)} AS _{c}" for c, d in LOCATION_DEFAULTS.items()]
 
 
-def location_id(borough: Column, zip_code: Column, on: Column, cross: Column, off: Column) -> Column:
+def location_id_sql(prefix: str = "_") -> str:
     """Key of the five (already defaulted) location columns."""
-    return surrogate_key("location", borough, zip_code, on, cross, off)
+    return key_sql("location", *[f"{prefix}{c}" for c in LOCATION_DEFAULTS])
 
 
 def incident_keys(records: DataFrame) -> DataFrame:
     """collision_id, poll_id, fetched_at and the incident and location keys of every record."""
-    loc = default_location(records)
-    return records.select(
-        "collision_id",
-        "poll_id",
-        "fetched_at",
-        incident_id().alias("incident_id"),
-        location_id(
-            loc["borough"], loc["zip_code"], loc["on_street_name"], loc["cross_street_name"], loc["off_street_name"]
-        ).alias("location_id"),
-    )
+    step = records.selectExpr("collision_id", "poll_id", "fetched_at", f"{incident_id_sql()} AS incident_id", "*")
+    step = step.selectExpr("collision_id", "poll_id", "fetched_at", "incident_id", *defaulted_location_sql())
+    return step.selectExpr("collision_id", "poll_id", "fetched_at", "incident_id", f"{location_id_sql()} AS location_id")
+
+
+def _message_columns(keep: list[str] | tuple[str, ...]) -> list[str]:
+    counts = [f"{count_or_zero_sql(c)} AS {c}" for c in MESSAGE_COUNT_FIELDS]
+    return [
+        *keep,
+        "incident_id",
+        f"{message_timestamp_sql('crash_date', 'crash_ts')} AS `timestamp`",
+        "crash_date",
+        "crash_time",
+        f"{location_id_sql()} AS location_id",
+        "_borough AS borough",
+        "_zip_code AS zip_code",
+        "_on_street_name AS on_street_name",
+        "_off_street_name AS off_street_name",
+        "_cross_street_name AS cross_street_name",
+        f"{key_sql('vehicles', 'incident_id')} AS vehicle_type_id",
+        f"{compact_sql(*VEHICLE_SLOTS)} AS vehicle_types",
+        f"{key_sql('factors', 'incident_id')} AS cont_factors_id",
+        f"{compact_sql(*FACTOR_SLOTS)} AS contributing_factors",
+        *counts,
+        "crash_ts",
+    ]
 
 
 def normalize(accepted: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The 22 message fields plus ``crash_ts`` for records that passed the lenient check.
 
     ``accepted`` must carry the raw fields and ``crash_ts``; an existing
-    ``incident_id`` column is reused. Columns named in ``keep`` are passed through.
+    ``incident_id`` column is reused. ``keep`` lists SQL expressions (usually
+    column names) passed through in front.
     """
-    loc = default_location(accepted)
-    iid = F.col("incident_id") if "incident_id" in accepted.columns else incident_id()
-    step = accepted.withColumns(
-        {
-            "incident_id": iid,
-            "_borough": loc["borough"],
-            "_zip": loc["zip_code"],
-            "_on": loc["on_street_name"],
-            "_off": loc["off_street_name"],
-            "_cross": loc["cross_street_name"],
-        }
-    )
-    counts = {c: count_or_zero(F.col(c)).alias(c) for c in MESSAGE_COUNT_FIELDS}
-    out = step.select(
-        *keep,
-        F.col("incident_id"),
-        message_timestamp(F.col("crash_date"), F.col("crash_ts")).alias("timestamp"),
-        F.col("crash_date"),
-        F.col("crash_time"),
-        location_id(F.col("_borough"), F.col("_zip"), F.col("_on"), F.col("_cross"), F.col("_off")).alias(
-            "location_id"
-        ),
-        F.col("_borough").alias("borough"),
-        F.col("_zip").alias("zip_code"),
-        F.col("_on").alias("on_street_name"),
-        F.col("_off").alias("off_street_name"),
-        F.col("_cross").alias("cross_street_name"),
-        surrogate_key("vehicles", F.col("incident_id")).alias("vehicle_type_id"),
-        compact_slots(*VEHICLE_SLOTS).alias("vehicle_types"),
-        surrogate_key("factors", F.col("incident_id")).alias("cont_factors_id"),
-        compact_slots(*FACTOR_SLOTS).alias("contributing_factors"),
-        *[counts[c] for c in MESSAGE_COUNT_FIELDS],
-        F.col("crash_ts"),
-    )
-    return out
+    iid = "incident_id" if "incident_id" in accepted.columns else f"{incident_id_sql()} AS incident_id"
+    others = [f"`{c}`" for c in accepted.columns if c != "incident_id"]
+    step = accepted.selectExpr(*others, iid, *defaulted_location_sql())
+    return step.selectExpr(*_message_columns(keep))
 
 
 def normalize_incidents(records: DataFrame) -> DataFrame:
     """Every accepted record (repeats kept) as its 22-field incident message."""
     checked = require_date_time(records)
-    return normalize(checked.filter(F.col("reason").isNull())).select(*INCIDENT_FIELDS)
+    return normalize(checked.where("reason IS NULL")).selectExpr(*[f"`{c}`" for c in INCIDENT_FIELDS])
 
 
 def incidents_from_messages(messages: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -118,25 +101,23 @@ def incidents_from_messages(messages: DataFrame, keep: list[str] | tuple[str, ..
     fields after the usual defaulting, so messages that arrive with random ids
     still join the location dimension. ``crash_ts`` must already be present.
     """
-    loc = default_location(messages)
-    return messages.select(
+    step = messages.selectExpr("*", *defaulted_location_sql())
+    return step.selectExpr(
         *keep,
         "incident_id",
-        "timestamp",
+        "`timestamp`",
         "crash_date",
         "crash_time",
-        location_id(
-            loc["borough"], loc["zip_code"], loc["on_street_name"], loc["cross_street_name"], loc["off_street_name"]
-        ).alias("location_id"),
-        loc["borough"].alias("borough"),
-        loc["zip_code"].alias("zip_code"),
-        loc["on_street_name"].alias("on_street_name"),
-        loc["off_street_name"].alias("off_street_name"),
-        loc["cross_street_name"].alias("cross_street_name"),
+        f"{location_id_sql()} AS location_id",
+        "_borough AS borough",
+        "_zip_code AS zip_code",
+        "_on_street_name AS on_street_name",
+        "_off_street_name AS off_street_name",
+        "_cross_street_name AS cross_street_name",
         "vehicle_type_id",
-        F.coalesce(F.col("vehicle_types"), F.array().cast("array<string>")).alias("vehicle_types"),
+        "coalesce(vehicle_types, CAST(array() AS ARRAY<STRING>)) AS vehicle_types",
         "cont_factors_id",
-        F.coalesce(F.col("contributing_factors"), F.array().cast("array<string>")).alias("contributing_factors"),
+        "coalesce(contributing_factors, CAST(array() AS ARRAY<STRING>)) AS contributing_factors",
         *MESSAGE_COUNT_FIELDS,
         "crash_ts",
     )

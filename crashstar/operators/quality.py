@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashstar.functions import sql_expressions as _q
-from crashstar.operators.validate import STRICT_REASON_SQL, outcome, require_date_time, strict_reason
+from crashstar.functions.parsing import crash_ts_sql
+from crashstar.operators.validate import STRICT_REASON_SQL, outcome_sql, require_date_time, strict_reason_sql
 from crashstar.schemas import RAW_FIELDS
 
 
@@ -25,16 +26,16 @@ def find_orphans(
     and never reported. Returns incident_id, key_column and key_value as text.
     """
     checks = [
-        ("date_id", dim_date, "date_id", F.date_format(F.col("date_id"), "yyyy-MM-dd HH:mm:ss")),
-        ("location_id", dim_location, "location_id", F.col("location_id")),
-        ("vehicle_id", dim_vehicle, "vehicle_id", F.col("vehicle_id")),
-        ("contributing_factor_id", dim_factor, "factor_id", F.col("contributing_factor_id")),
+        ("date_id", dim_date, "date_id", "date_format(date_id, 'yyyy-MM-dd HH:mm:ss')"),
+        ("location_id", dim_location, "location_id", "location_id"),
+        ("vehicle_id", dim_vehicle, "vehicle_id", "vehicle_id"),
+        ("contributing_factor_id", dim_factor, "factor_id", "contributing_factor_id"),
     ]
     parts = []
     for fk, dim, pk, text in checks:
-        keys = dim.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull())
-        missing = fact.select("incident_id", fk).where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-        parts.append(missing.select("incident_id", F.lit(fk).alias("key_column"), text.alias("key_value")))
+        keys = dim.selectExpr(f"{pk} AS {fk}").where(f"{fk} IS NOT NULL")
+        missing = fact.selectExpr("incident_id", fk).where(f"{fk} IS NOT NULL").join(keys, fk, "left_anti")
+        parts.append(missing.selectExpr("incident_id", f"'{fk}' AS key_column", f"{text} AS key_value"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -46,23 +47,23 @@ def repolled_collisions(records: DataFrame) -> DataFrame:
     repeats map-side, so a collision re-polled many times shuffles one row per
     version and input partition, not one per delivery.
     """
-    ids = records.where(F.col("collision_id").isNotNull() & (F.col("collision_id") != ""))
+    ids = records.where("collision_id IS NOT NULL AND collision_id <> ''")
     per_version = ids.groupBy(*RAW_FIELDS).agg(
-        F.count("*").alias("_n"), F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last")
+        F.expr("count(1) AS _n"), F.expr("min(fetched_at) AS _first"), F.expr("max(fetched_at) AS _last")
     )
     agg = per_version.groupBy("collision_id").agg(
-        F.sum("_n").alias("deliveries"),
-        F.count("*").alias("versions"),
-        F.min("_first").alias("first_fetched_at"),
-        F.max("_last").alias("last_fetched_at"),
+        F.expr("sum(_n) AS deliveries"),
+        F.expr("count(1) AS versions"),
+        F.expr("min(_first) AS first_fetched_at"),
+        F.expr("max(_last) AS last_fetched_at"),
     )
-    repeated = agg.where(F.col("deliveries") > 1)
-    polls = ids.groupBy("collision_id").agg(F.countDistinct("poll_id").alias("polls"))
-    return repeated.join(polls, "collision_id").select(
+    repeated = agg.where("deliveries > 1")
+    polls = ids.groupBy("collision_id").agg(F.expr("count(DISTINCT poll_id) AS polls"))
+    return repeated.join(polls, "collision_id").selectExpr(
         "collision_id",
-        F.col("deliveries").cast("long"),
-        F.col("polls").cast("long"),
-        F.col("versions").cast("long"),
+        "CAST(deliveries AS BIGINT) AS deliveries",
+        "CAST(polls AS BIGINT) AS polls",
+        "CAST(versions AS BIGINT) AS versions",
         "first_fetched_at",
         "last_fetched_at",
     )
@@ -70,15 +71,19 @@ def repolled_collisions(records: DataFrame) -> DataFrame:
 
 def validator_agreement(records: DataFrame) -> DataFrame:
     """Cross-tabulation of strict against lenient outcomes with row counts."""
-    lenient = require_date_time(records).select(outcome(F.col("reason")).alias("lenient"), *RAW_FIELDS)
-    strict = F.coalesce(F.regexp_replace(strict_reason(), ":.*$", ""), F.lit("valid"))
-    return lenient.groupBy(strict.alias("strict"), "lenient").agg(F.count("*").alias("n"))
+    checked = require_date_time(records)
+    step = checked.selectExpr("*", f"{crash_ts_sql()} AS _ts")
+    outcomes = step.selectExpr(
+        f"coalesce(regexp_replace({strict_reason_sql('_ts')}, ':.*$', ''), 'valid') AS strict",
+        f"{outcome_sql('reason')} AS lenient",
+    )
+    return outcomes.groupBy("strict", "lenient").agg(F.count(F.lit(1)).alias("n"))
 
 
 def ingest_counts(records: DataFrame) -> DataFrame:
     """Rows per poll and lenient outcome ('accepted', 'missing_date_or_time', 'bad_timestamp')."""
-    checked = require_date_time(records)
-    return checked.groupBy("poll_id", outcome(F.col("reason")).alias("outcome")).agg(F.count("*").alias("n"))
+    checked = require_date_time(records).selectExpr("poll_id", f"{outcome_sql('reason')} AS outcome")
+    return checked.groupBy("poll_id", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------------

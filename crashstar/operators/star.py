@@ -10,16 +10,21 @@ same key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashstar.functions import sql_expressions as _q
 from crashstar.functions.arrays import explode_positions
-from crashstar.functions.keys import surrogate_key
+from crashstar.functions.frames import literal_rows
+from crashstar.functions.keys import key_sql
 from crashstar.operators.dedup import keep_first
-from crashstar.operators.normalize import UNKNOWN, incident_id, message_select_sql, normalize
+from crashstar.operators.normalize import UNKNOWN, incident_id_sql, message_select_sql, normalize
 from crashstar.operators.validate import check
 from crashstar.schemas import FACT_COUNT_FIELDS, RAW_FIELDS
 
+FACTOR_PAIR_SCHEMA = T.StructType(
+    [T.StructField("factor_description", T.StringType()), T.StructField("factor_position", T.IntegerType())]
+)
+
 # Order that decides which landed copy of a collision counts as the first.
 LANDING_ORDER = ["fetched_at", "poll_id", *RAW_FIELDS]
 
@@ -30,9 +35,8 @@ def first_landed_records(records: DataFrame, mode: str = "lenient") -> DataFrame
     Earliest ``fetched_at``, then lowest ``poll_id``, then lowest raw fields in
     table order. Rejected copies play no part. Adds ``incident_id``, ``crash_ts``.
     """
-    checked = check(records.select(*RAW_FIELDS, "poll_id", "fetched_at"), mode)
-    accepted = checked.filter(F.col("reason").isNull()).drop("reason", "crash_ts")
-    keyed = accepted.withColumn("incident_id", incident_id())
+    checked = check(records.selectExpr(*RAW_FIELDS, "poll_id", "fetched_at"), mode)
+    keyed = checked.where("reason IS NULL").selectExpr(*RAW_FIELDS, "poll_id", "fetched_at", f"{incident_id_sql()} AS incident_id")
     first = keep_first(keyed, ["incident_id"], LANDING_ORDER)
     # crash_ts is a function of the raw fields, so it is recomputed after the
     # shuffle instead of being carried through it.
@@ -41,7 +45,7 @@ def first_landed_records(records: DataFrame, mode: str = "lenient") -> DataFrame
 
 def dedup_collisions(records: DataFrame) -> DataFrame:
     """incident_id and the first-landed copy's collision_id, poll_id, fetched_at, crash_ts."""
-    return first_landed_records(records).select("incident_id", "collision_id", "poll_id", "fetched_at", "crash_ts")
+    return first_landed_records(records).selectExpr("incident_id", "collision_id", "poll_id", "fetched_at", "crash_ts")
 
 
 def incidents_from_records(records: DataFrame, mode: str = "lenient") -> DataFrame:
@@ -51,66 +55,56 @@ def incidents_from_records(records: DataFrame, mode: str = "lenient") -> DataFra
 
 # Builders ----------------------------------------------------------------------
 
+VEHICLE_ID_SQL = f"CASE WHEN size(vehicle_types) > 0 THEN {key_sql('vehicle', 'incident_id', "'1'")} END"
+FIRST_FACTOR_SQL = f"CASE WHEN size(contributing_factors) > 0 THEN contributing_factors[0] ELSE '{UNKNOWN}' END"
+FACTOR_ID_SQL = key_sql("factor", FIRST_FACTOR_SQL, "'1'")
 
-def fact_incidents(incidents: DataFrame) -> DataFrame:
-    """One fact row per incident with its four dimension keys and eight counts."""
-    has_vehicle = F.size("vehicle_types") > 0
-    first_factor = F.when(F.size("contributing_factors") > 0, F.element_at("contributing_factors", 1)).otherwise(
-        F.lit(UNKNOWN)
-    )
-    return incidents.select(
+
+def fact_incidents(incidents: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """One fact row per incident with its four dimension keys and eight counts.
+
+    Columns named in ``keep`` are passed through in front.
+    """
+    return incidents.selectExpr(
+        *keep,
         "incident_id",
-        F.col("crash_ts").alias("date_id"),
+        "crash_ts AS date_id",
         "location_id",
-        F.when(has_vehicle, surrogate_key("vehicle", F.col("incident_id"), F.lit("1"))).alias("vehicle_id"),
-        surrogate_key("factor", first_factor, F.lit("1")).alias("contributing_factor_id"),
-        *[F.col(c).cast("int").alias(c) for c in FACT_COUNT_FIELDS],
-        F.lit(1).alias("number_of_incidents"),
+        f"{VEHICLE_ID_SQL} AS vehicle_id",
+        f"{FACTOR_ID_SQL} AS contributing_factor_id",
+        *[f"CAST({c} AS INT) AS {c}" for c in FACT_COUNT_FIELDS],
+        "1 AS number_of_incidents",
     )
 
 
 def date_rows(date_ids: DataFrame) -> DataFrame:
     """Date-dimension columns for a frame holding ``date_id``."""
-    day = F.to_date("date_id")
-    return date_ids.select(
+    return date_ids.selectExpr(
         "date_id",
-        day.alias("crash_date"),
-        F.dayofweek(day).alias("day_of_week"),
-        F.month(day).alias("month"),
-        F.year(day).alias("year"),
+        "to_date(date_id) AS crash_date",
+        "dayofweek(to_date(date_id)) AS day_of_week",
+        "month(to_date(date_id)) AS month",
+        "year(to_date(date_id)) AS year",
     )
 
 
 def dim_date(incidents: DataFrame) -> DataFrame:
     """One row per distinct crash minute; the other columns derive from it."""
-    minutes = incidents.select(F.col("crash_ts").alias("date_id")).where(F.col("date_id").isNotNull()).distinct()
-    return date_rows(minutes)
+    return date_rows(incidents.selectExpr("crash_ts AS date_id").where("date_id IS NOT NULL").distinct())
 
 
 def dim_location(incidents: DataFrame) -> DataFrame:
     """One row per distinct defaulted location; rows missing borough or street are dropped."""
-    locs = (
-        incidents.select("borough", "zip_code", "on_street_name", "cross_street_name", "off_street_name")
-        .dropna(subset=["borough", "on_street_name"])
-        .distinct()
-    )
-    return locs.select(
-        surrogate_key("location", "borough", "zip_code", "on_street_name", "cross_street_name", "off_street_name").alias(
-            "location_id"
-        ),
-        "borough",
-        "zip_code",
-        "on_street_name",
-        "cross_street_name",
-        "off_street_name",
-    )
+    cols = ["borough", "zip_code", "on_street_name", "cross_street_name", "off_street_name"]
+    locs = incidents.selectExpr(*cols).where("borough IS NOT NULL AND on_street_name IS NOT NULL").distinct()
+    return locs.selectExpr(f"{key_sql('location', *cols)} AS location_id", *cols)
 
 
 def dim_vehicle(incidents: DataFrame) -> DataFrame:
     """One row per vehicle of each incident, keyed by incident and 1-based position."""
     rows = explode_positions(incidents, "vehicle_types", "vehicle_type", "vehicle_position", "incident_id")
-    return rows.select(
-        surrogate_key("vehicle", F.col("incident_id"), F.col("vehicle_position")).alias("vehicle_id"),
+    return rows.selectExpr(
+        f"{key_sql('vehicle', 'incident_id', 'vehicle_position')} AS vehicle_id",
         "vehicle_type",
         "vehicle_position",
         "incident_id",
@@ -119,63 +113,67 @@ def dim_vehicle(incidents: DataFrame) -> DataFrame:
 
 def factor_rows(pairs: DataFrame) -> DataFrame:
     """Factor-dimension columns for distinct (factor_description, factor_position) pairs."""
-    return pairs.select(
-        surrogate_key("factor", F.col("factor_description"), F.col("factor_position")).alias("factor_id"),
+    return pairs.selectExpr(
+        f"{key_sql('factor', 'factor_description', 'factor_position')} AS factor_id",
         "factor_description",
-        F.col("factor_position").cast("int").alias("factor_position"),
+        "CAST(factor_position AS INT) AS factor_position",
     )
 
 
 def factor_pairs(incidents: DataFrame) -> DataFrame:
     """Distinct non-null (description, position) pairs over all factor lists."""
     rows = explode_positions(incidents, "contributing_factors", "factor_description", "factor_position")
-    return rows.dropna().distinct()
+    return rows.where("factor_description IS NOT NULL").distinct()
 
 
 def dim_contributing_factor(incidents: DataFrame, with_unknown: bool = True) -> DataFrame:
     """Distinct factors by position, plus the ('UNKNOWN', 1) member facts without factors use."""
     pairs = factor_pairs(incidents)
     if with_unknown:
-        unknown = incidents.sparkSession.createDataFrame(
-            [(UNKNOWN, 1)], "factor_description string, factor_position int"
-        )
-        pairs = pairs.unionByName(unknown).distinct()
+        pairs = pairs.unionByName(literal_rows(incidents.sparkSession, [(UNKNOWN, 1)], FACTOR_PAIR_SCHEMA)).distinct()
     return factor_rows(pairs)
 
 
 def unknown_factor(spark) -> DataFrame:
     """The single ('UNKNOWN', 1) factor member."""
-    return factor_rows(spark.createDataFrame([(UNKNOWN, 1)], "factor_description string, factor_position int"))
+    return factor_rows(literal_rows(spark, [(UNKNOWN, 1)], FACTOR_PAIR_SCHEMA))
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------------
 # ``INCIDENTS_CTE`` is the first-landed accepted copy of each incident, normalised,
 # as relation ``inc``; the builders' statements read it.
 
-INCIDENTS_CTE = f"""
-r AS (SELECT *, {_q.crash_ts()} AS ts FROM collision_records),
-a AS (SELECT *, {_q.incident_id()} AS iid FROM r WHERE {_q.lenient_reason()} IS NULL),
-f AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY iid ORDER BY {_q.landing_order()}) = 1),
-inc AS ({message_select_sql('f')})
+def incidents_cte(source: str = "collision_records", name: str = "inc") -> str:
+    """CTEs ending in relation ``name``: first-landed accepted incidents of ``source``."""
+    return f"""
+{name}_r AS (SELECT *, {_q.crash_ts()} AS ts FROM {source}),
+{name}_a AS (SELECT *, {_q.incident_id()} AS iid FROM {name}_r WHERE {_q.lenient_reason()} IS NULL),
+{name}_f AS (SELECT * FROM {name}_a QUALIFY row_number() OVER (PARTITION BY iid ORDER BY {_q.landing_order()}) = 1),
+{name} AS ({message_select_sql(name + '_f')})
 """
 
-DEDUP_COLLISIONS_SQL = f"""
-WITH {INCIDENTS_CTE}
-SELECT iid AS incident_id, collision_id, poll_id, fetched_at, ts AS crash_ts FROM f
+
+def fact_select_sql(incidents: str) -> str:
+    """Fact columns over a relation of normalised incidents."""
+    first_factor = "CASE WHEN len(contributing_factors) > 0 THEN contributing_factors[1] ELSE 'UNKNOWN' END"
+    return f"""
+SELECT incident_id, crash_ts AS date_id, location_id,
+    CASE WHEN len(vehicle_types) > 0 THEN {_q.key('vehicle', 'incident_id', "'1'")} END AS vehicle_id,
+    {_q.key('factor', first_factor, "'1'")} AS contributing_factor_id,
+    {", ".join(FACT_COUNT_FIELDS)}, 1 AS number_of_incidents
+FROM {incidents}
 """
 
-_FACT_COUNTS = ", ".join(FACT_COUNT_FIELDS)
 
-FACT_INCIDENTS_SQL = f"""
+INCIDENTS_CTE = incidents_cte()
+
+DEDUP_COLLISIONS_SQL = f"""
 WITH {INCIDENTS_CTE}
-SELECT incident_id, crash_ts AS date_id, location_id,
-    CASE WHEN len(vehicle_types) > 0 THEN {_q.key('vehicle', 'incident_id', "'1'")} END AS vehicle_id,
-    {_q.key('factor', "CASE WHEN len(contributing_factors) > 0 THEN contributing_factors[1] ELSE 'UNKNOWN' END", "'1'")}
-        AS contributing_factor_id,
-    {_FACT_COUNTS}, 1 AS number_of_incidents
-FROM inc
+SELECT iid AS incident_id, collision_id, poll_id, fetched_at, ts AS crash_ts FROM inc_f
 """
 
+FACT_INCIDENTS_SQL = f"WITH {INCIDENTS_CTE} {fact_select_sql('inc')}"
+
 DIM_DATE_SQL = f"""
 WITH {INCIDENTS_CTE}
 SELECT DISTINCT crash_ts AS date_id, CAST(crash_ts AS DATE) AS crash_date,

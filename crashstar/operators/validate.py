@@ -8,104 +8,87 @@ a row's verdict never depends on other rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crashstar.functions import sql_expressions as _q
-from crashstar.functions.parsing import blank_to_null, crash_timestamp, leading_int
+from crashstar.functions.parsing import crash_ts_sql, leading_int_sql, lenient_reason_sql
 from crashstar.schemas import COUNT_FIELDS, REQUIRED_FIELDS
 
 LENIENT = "lenient"
 STRICT = "strict"
 
 
-def lenient_reason(crash_date: Column, crash_time: Column, crash_ts: Column) -> Column:
-    """'missing_date_or_time', 'bad_timestamp' or null."""
-    missing = blank_to_null(crash_date).isNull() | blank_to_null(crash_time).isNull()
-    return F.when(missing, F.lit("missing_date_or_time")).when(crash_ts.isNull(), F.lit("bad_timestamp"))
+def _with_reason(df: DataFrame, reason_sql: str, date_col: str, time_col: str) -> DataFrame:
+    """Add ``reason`` and ``crash_ts`` (accepted rows only); the minute is computed once."""
+    step = df.selectExpr("*", f"{crash_ts_sql(date_col, time_col)} AS _ts")
+    return step.selectExpr(
+        *[f"`{c}`" for c in df.columns],
+        f"{reason_sql} AS reason",
+        f"CASE WHEN ({reason_sql}) IS NULL THEN _ts END AS crash_ts",
+    )
 
 
 def require_date_time(df: DataFrame, date_col: str = "crash_date", time_col: str = "crash_time") -> DataFrame:
     """Add ``crash_ts`` (accepted rows) and the lenient ``reason`` (rejected rows)."""
-    ts = crash_timestamp(F.col(date_col), F.col(time_col))
-    reason = lenient_reason(F.col(date_col), F.col(time_col), ts)
-    return df.withColumns({"reason": reason, "crash_ts": F.when(reason.isNull(), ts)})
+    return _with_reason(df, lenient_reason_sql(date_col, time_col, "_ts"), date_col, time_col)
 
 
 # Strict rules ------------------------------------------------------------------
 
 
-def required_fields_reason() -> Column:
+def required_fields_sql() -> str:
     """'missing_field:<name>' for the first required field that is null."""
-    expr = None
-    for name in REQUIRED_FIELDS:
-        cond = F.col(name).isNull()
-        label = F.lit(f"missing_field:{name}")
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+    return "CASE " + " ".join(f"WHEN {c} IS NULL THEN 'missing_field:{c}'" for c in REQUIRED_FIELDS) + " END"
 
 
-def date_format_reason() -> Column:
+def date_format_sql() -> str:
     """'bad_date_format' unless crash_date starts with an ISO date and 'T'."""
-    ok = F.coalesce(F.col("crash_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T"), F.lit(False))
-    return F.when(~ok, F.lit("bad_date_format"))
+    ok = "coalesce(crash_date rlike r'^[0-9]{4}-[0-9]{2}-[0-9]{2}T', false)"
+    return f"CASE WHEN NOT {ok} THEN 'bad_date_format' END"
 
 
-def time_format_reason() -> Column:
+def time_format_sql() -> str:
     """'bad_time_format' unless crash_time is exactly H:MM or HH:MM (no range check)."""
-    ok = F.coalesce(F.col("crash_time").rlike("^[0-9]{1,2}:[0-9]{2}\\z"), F.lit(False))
-    return F.when(~ok, F.lit("bad_time_format"))
+    ok = "coalesce(crash_time rlike r'^[0-9]{1,2}:[0-9]{2}\\z', false)"
+    return f"CASE WHEN NOT {ok} THEN 'bad_time_format' END"
 
 
-def numeric_counts_reason() -> Column:
+def numeric_counts_sql() -> str:
     """'not_a_number:<name>' for the first count without a leading 32-bit integer."""
-    expr = None
-    for name in COUNT_FIELDS:
-        cond = leading_int(F.col(name)).isNull()
-        label = F.lit(f"not_a_number:{name}")
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+    whens = " ".join(f"WHEN {leading_int_sql(c)} IS NULL THEN 'not_a_number:{c}'" for c in COUNT_FIELDS)
+    return f"CASE {whens} END"
 
 
-def injury_total_reason() -> Column:
+def injury_total_sql() -> str:
     """'injury_mismatch' unless persons injured = pedestrians + cyclists + motorists."""
-    persons = leading_int(F.col("number_of_persons_injured")).cast("long")
-    parts = [
-        leading_int(F.col(c)).cast("long")
-        for c in ("number_of_pedestrians_injured", "number_of_cyclist_injured", "number_of_motorist_injured")
-    ]
-    ok = F.coalesce(persons == parts[0] + parts[1] + parts[2], F.lit(False))
-    return F.when(~ok, F.lit("injury_mismatch"))
+    li = {c: f"CAST({leading_int_sql(c)} AS BIGINT)" for c in COUNT_FIELDS}
+    total = (
+        f"{li['number_of_pedestrians_injured']} + {li['number_of_cyclist_injured']} + "
+        f"{li['number_of_motorist_injured']}"
+    )
+    ok = f"coalesce({li['number_of_persons_injured']} = {total}, false)"
+    return f"CASE WHEN NOT {ok} THEN 'injury_mismatch' END"
 
 
 STRICT_RULES = {
-    "check_required_fields": required_fields_reason,
-    "check_date_format": date_format_reason,
-    "check_time_format": time_format_reason,
-    "check_numeric_counts": numeric_counts_reason,
-    "check_injury_total": injury_total_reason,
+    "check_required_fields": required_fields_sql,
+    "check_date_format": date_format_sql,
+    "check_time_format": time_format_sql,
+    "check_numeric_counts": numeric_counts_sql,
+    "check_injury_total": injury_total_sql,
 }
 
 
-def strict_reason() -> Column:
+def strict_reason_sql(ts: str = "_ts") -> str:
     """The first failing strict rule, then 'bad_timestamp'; null when valid."""
-    ts = crash_timestamp(F.col("crash_date"), F.col("crash_time"))
-    lenient = lenient_reason(F.col("crash_date"), F.col("crash_time"), ts)
-    return F.coalesce(
-        required_fields_reason(),
-        date_format_reason(),
-        time_format_reason(),
-        numeric_counts_reason(),
-        injury_total_reason(),
-        F.when(lenient == F.lit("bad_timestamp"), F.lit("bad_timestamp")),
-    )
+    lenient = lenient_reason_sql("crash_date", "crash_time", ts)
+    rules = ", ".join(rule() for rule in STRICT_RULES.values())
+    return f"coalesce({rules}, CASE WHEN ({lenient}) = 'bad_timestamp' THEN 'bad_timestamp' END)"
 
 
 def validate_strict(df: DataFrame) -> DataFrame:
     """Add the strict ``reason`` and, for valid rows, ``crash_ts``."""
-    reason = strict_reason()
-    ts = crash_timestamp(F.col("crash_date"), F.col("crash_time"))
-    return df.withColumns({"reason": reason, "crash_ts": F.when(reason.isNull(), ts)})
+    return _with_reason(df, strict_reason_sql("_ts"), "crash_date", "crash_time")
 
 
 def check(df: DataFrame, mode: str = LENIENT) -> DataFrame:
@@ -119,18 +102,18 @@ def check(df: DataFrame, mode: str = LENIENT) -> DataFrame:
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): two complementary filters on ``reason``."""
-    return checked.filter(F.col("reason").isNull()), checked.filter(F.col("reason").isNotNull())
+    return checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
 
 
 def quarantine_rejects(df: DataFrame, mode: str = LENIENT) -> DataFrame:
     """The rejected rows with every input column unchanged plus ``reason``."""
     checked = check(df, mode)
-    return checked.filter(F.col("reason").isNotNull()).select(*df.columns, "reason")
+    return checked.where("reason IS NOT NULL").drop("crash_ts")
 
 
-def outcome(reason: Column) -> Column:
+def outcome_sql(reason: str = "reason") -> str:
     """'accepted' for a null reason, else the reason."""
-    return F.coalesce(reason, F.lit("accepted"))
+    return f"coalesce({reason}, 'accepted')"
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------------

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from crashstar.operators import flat, star, views
 from crashstar.operators.dedup import keep_first
-from crashstar.operators.normalize import incident_id, incidents_from_messages, normalize
+from crashstar.operators.normalize import incident_id_sql, incidents_from_messages, normalize
+from crashstar.functions.parsing import crash_ts_sql, lenient_reason_sql
 from crashstar.operators.validate import LENIENT, check, require_date_time
-from crashstar.plans.warehouse import Warehouse
+from crashstar.functions.frames import literal_rows
+from crashstar.plans.warehouse import PROGRESS_SCHEMA, Warehouse
 from crashstar.schemas import RAW_FIELDS
 from crashstar.sources.feed import failed_feed_pages, read_feed_pages
-from crashstar.sources.topic import MALFORMED, decode_incidents, value_text
+from crashstar.sources.topic import MALFORMED, decode_incidents, value_text_sql
 
 
 def load_collision_records(warehouse: Warehouse, records: DataFrame, mode: str = LENIENT) -> None:
@@ -29,8 +31,8 @@ def load_collision_records(warehouse: Warehouse, records: DataFrame, mode: str =
     Rejects go to ``quarantine`` with their reason, keyed by poll: a poll that
     is already there is not quarantined again.
     """
-    base = records.select(*RAW_FIELDS, "poll_id", "fetched_at")
-    rejects = check(base, mode).where(F.col("reason").isNotNull()).drop("crash_ts")
+    base = records.selectExpr(*RAW_FIELDS, "poll_id", "fetched_at")
+    rejects = check(base, mode).where("reason IS NOT NULL").drop("crash_ts")
     warehouse.append_new("quarantine", rejects)
     warehouse.load_incidents(star.incidents_from_records(base, mode), label="records")
 
@@ -46,11 +48,10 @@ def plan_increments(records: DataFrame, after_poll: int | None, slots_per_increm
     non-empty block reaches the driver, from a map-side combined aggregate of
     the poll_id column; the records themselves never do.
     """
-    polls = records.select("poll_id")
+    polls = records.selectExpr("poll_id", f"floor(poll_id / {int(slots_per_increment)}) AS _block")
     if after_poll is not None:
-        polls = polls.where(F.col("poll_id") > F.lit(after_poll))
-    block = F.floor(F.col("poll_id") / F.lit(slots_per_increment))
-    bounds = polls.groupBy(block.alias("_block")).agg(F.min("poll_id").alias("lo"), F.max("poll_id").alias("hi"))
+        polls = polls.where(f"poll_id > {int(after_poll)}")
+    bounds = polls.groupBy("_block").agg(F.expr("min(poll_id) AS lo"), F.expr("max(poll_id) AS hi"))
     return [(r["lo"], r["hi"]) for r in bounds.orderBy("_block").collect()]
 
 
@@ -76,12 +77,12 @@ def load_increments(
     for lo, hi in plan_increments(records, after, slots_per_increment):
         if max_increments is not None and loaded >= max_increments:
             break
-        increment = records.where(F.col("poll_id").between(lo, hi))
+        increment = records.where(f"poll_id BETWEEN {int(lo)} AND {int(hi)}")
         load_collision_records(warehouse, increment, mode)
         done += 1
-        row = warehouse.spark.createDataFrame(
-            [(done, lo, hi)], "increment long, first_poll long, last_poll long"
-        ).withColumn("loaded_at", F.localtimestamp())
+        row = literal_rows(warehouse.spark, [(done, lo, hi, None)], PROGRESS_SCHEMA).selectExpr(
+            "increment", "first_poll", "last_poll", "localtimestamp() AS loaded_at"
+        )
         warehouse.append_new("load_progress", row)
         loaded += 1
     return loaded
@@ -99,7 +100,8 @@ def feed_records(pages: DataFrame) -> DataFrame:
 
 def feed_incidents(checked: DataFrame) -> DataFrame:
     """One normalised incident per incident_id; the earliest request, page and position wins."""
-    accepted = checked.where(F.col("reason").isNull()).drop("reason", "crash_ts").withColumn("incident_id", incident_id())
+    cols = [f"`{c}`" for c in checked.columns if c not in ("reason", "crash_ts")]
+    accepted = checked.where("reason IS NULL").selectExpr(*cols, f"{incident_id_sql()} AS incident_id")
     first = keep_first(accepted, ["incident_id"], FEED_ORDER)
     return normalize(require_date_time(first).drop("reason"))
 
@@ -108,7 +110,7 @@ def load_feed_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Polled pages to the warehouse; failed pages and rejected records are reported."""
     warehouse.append_new("failed_pages", failed_feed_pages(pages))
     checked = feed_records(pages)
-    warehouse.append_new("feed_quarantine", checked.where(F.col("reason").isNotNull()))
+    warehouse.append_new("feed_quarantine", checked.where("reason IS NOT NULL"))
     warehouse.load_incidents(feed_incidents(checked), label="feed")
 
 
@@ -121,34 +123,26 @@ TOPIC_ORDER = ["arrival", "partition", "offset"]
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Decoded messages with ``reason``: malformed_json, the lenient check's reason, or null.
 
-    Keeps partition, offset, arrival ``timestamp`` and the value as text.
+    Keeps partition, offset, ``arrival`` (the topic timestamp), the value as
+    text, and the crash minute of accepted messages.
     """
-    decoded = decode_incidents(
-        messages.withColumn("_arrival", F.col("timestamp")).withColumn("_text", value_text(F.col("value"))),
-        keep=("partition", "offset", "_arrival", "_text"),
-    )
-    checked = require_date_time(decoded.withColumnRenamed("reason", "_decode_reason"))
-    reason = F.coalesce(F.col("_decode_reason"), F.col("reason"))
-    return (
-        checked.withColumn("reason", reason)
-        .withColumn("crash_ts", F.when(reason.isNull(), F.col("crash_ts")))
-        .drop("_decode_reason")
-        .withColumnRenamed("_arrival", "arrival")
-        .withColumnRenamed("_text", "value_text")
-    )
+    framed = messages.selectExpr("*", "`timestamp` AS arrival", f"{value_text_sql('value')} AS value_text")
+    decoded = decode_incidents(framed, keep=("partition", "offset", "arrival", "value_text"))
+    step = decoded.selectExpr("*", f"{crash_ts_sql()} AS _ts")
+    reason = f"coalesce(reason, {lenient_reason_sql('crash_date', 'crash_time', '_ts')})"
+    cols = [f"`{c}`" for c in decoded.columns if c != "reason"]
+    return step.selectExpr(*cols, f"{reason} AS reason", f"CASE WHEN {reason} IS NULL THEN _ts END AS crash_ts")
 
 
 def topic_rejects(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", F.col("value_text").alias("value")
-    )
+    return classified.where("reason IS NOT NULL").selectExpr("`partition`", "`offset`", "reason", "value_text AS value")
 
 
 def topic_incidents(classified: DataFrame) -> DataFrame:
     """Accepted messages, the first per incident_id (arrival, partition, offset), as incidents."""
-    accepted = classified.where(F.col("reason").isNull() & F.col("incident_id").isNotNull())
-    first = keep_first(accepted.drop("reason", "value_text"), ["incident_id"], TOPIC_ORDER)
-    return incidents_from_messages(first, keep=("arrival", "partition", "offset"))
+    accepted = classified.where("reason IS NULL AND incident_id IS NOT NULL").drop("reason", "value_text")
+    first = keep_first(accepted, ["incident_id"], TOPIC_ORDER)
+    return incidents_from_messages(first, keep=("arrival", "`partition`", "`offset`"))
 
 
 def load_topic(warehouse: Warehouse, messages: DataFrame) -> None:
@@ -163,7 +157,7 @@ def load_topic(warehouse: Warehouse, messages: DataFrame) -> None:
 
 def load_traffic_incidents(warehouse: Warehouse, records: DataFrame) -> None:
     """Flat typed incidents: rejects quarantined by poll, then one row per id, first write winning."""
-    rows, rejects = flat.traffic_incidents(records.select(*RAW_FIELDS, "poll_id", "fetched_at"))
+    rows, rejects = flat.traffic_incidents(records.selectExpr(*RAW_FIELDS, "poll_id", "fetched_at"))
     warehouse.append_new("traffic_quarantine", rejects)
     warehouse.append_new("traffic_incidents", rows)
 
@@ -173,28 +167,21 @@ def load_traffic_incidents(warehouse: Warehouse, records: DataFrame) -> None:
 VIEW_TABLES = ["mv_incidents_by_borough_month", "mv_top_streets_by_injuries", "mv_vehicle_type_incidents"]
 
 
-def refresh_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Recompute the three stored views from the current tables and replace them."""
+def compute_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The three stored views as lazy DataFrames over the current tables."""
     fact = warehouse.fact()
     d = warehouse.dims()
-    computed = {
+    return {
         "mv_incidents_by_borough_month": views.incidents_by_borough_month(fact, d["dim_date"], d["dim_location"]),
         "mv_top_streets_by_injuries": views.top_streets_by_injuries(fact, d["dim_location"]),
         "mv_vehicle_type_incidents": views.vehicle_type_incidents(fact, d["dim_vehicle"]),
     }
-    for name, df in computed.items():
+
+
+def refresh_views(warehouse: Warehouse, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Recompute stored views (all three by default) from the current tables and replace them."""
+    computed = compute_views(warehouse)
+    chosen = {n: computed[n] for n in (names or VIEW_TABLES)}
+    for name, df in chosen.items():
         warehouse.overwrite(name, df)
-    return {name: warehouse.read_derived(name) for name in computed}
-
-
-__all__ = [
-    "MALFORMED",
-    "classify_messages",
-    "load_collision_records",
-    "load_feed_pages",
-    "load_increments",
-    "load_topic",
-    "load_traffic_incidents",
-    "plan_increments",
-    "refresh_views",
-]
+    return {name: warehouse.read_derived(name) for name in chosen}

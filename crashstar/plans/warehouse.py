@@ -20,6 +20,7 @@ There must be one writer per warehouse at a time.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashstar import schemas as S
+from crashstar.functions.frames import empty_frame
 from crashstar.operators import star
+from crashstar.operators.dedup import keep_first
 from crashstar.session import checkpoint_dir
 
 
@@ -126,21 +129,25 @@ class Warehouse:
         """Create every missing table, empty, with its schema."""
         for name, spec in TABLES.items():
             if not self.exists(name):
-                self.spark.createDataFrame([], spec.schema).write.mode("append").parquet(self.path(name))
+                empty_frame(self.spark, spec.schema).write.mode("append").parquet(self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         spec_schema = schema or TABLES[name].schema
         if not self.exists(name):
-            return self.spark.createDataFrame([], spec_schema)
+            return empty_frame(self.spark, spec_schema)
         return self.spark.read.schema(spec_schema).parquet(self.path(name))
 
-    def append_new(self, name: str, batch: DataFrame, key: tuple[str, ...] | None = None) -> None:
+    def append_new(
+        self, name: str, batch: DataFrame, key: tuple[str, ...] | None = None, returning: bool = False
+    ) -> DataFrame | None:
         """Append the rows of ``batch`` whose key ``name`` does not hold yet.
 
-        ``batch`` must already be unique on the key (builders guarantee it).
-        Rows with a null key part are never written. Only the key column of the
-        target is read, so the anti-join's target side is as narrow as possible;
-        adaptive execution broadcasts it when it is measured small.
+        ``batch`` must already be unique on the key (builders guarantee it;
+        ``append_first`` makes it so). Rows with a null key part are never
+        written. Only the key column of the target is read, so the anti-join's
+        target side is as narrow as possible; adaptive execution broadcasts it
+        when it is measured small. With ``returning`` the appended rows are
+        staged first and returned.
         """
         spec = TABLES[name]
         key = key or spec.key
@@ -149,7 +156,22 @@ class Warehouse:
             rows = rows.where(F.col(k).isNotNull())
         if self.exists(name):
             rows = rows.join(self.read(name).select(*key), list(key), "left_anti")
-        rows.select(*spec.schema.fieldNames()).write.mode("append").parquet(self.path(name))
+        rows = rows.select(*spec.schema.fieldNames())
+        if not returning:
+            rows.write.mode("append").parquet(self.path(name))
+            return None
+        staged, _ = self.stage(rows, f"append-{name}")
+        staged.write.mode("append").parquet(self.path(name))
+        return staged
+
+    def append_first(self, name: str, batch: DataFrame, order: list[str]) -> DataFrame:
+        """Append a batch that may repeat keys: per key the first row by ``order`` wins.
+
+        Keys the table already holds are skipped. Returns the rows appended.
+        """
+        key = list(TABLES[name].key)
+        firsts = keep_first(batch, key, order)
+        return self.append_new(name, firsts, returning=True)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a derived table (a view) with ``df``."""
@@ -201,11 +223,21 @@ class Warehouse:
         return incidents.join(keys, "incident_id", "left_anti")
 
     def load_staged(self, staged: DataFrame) -> None:
-        """Append dimensions, then the fact, from staged new incidents."""
-        self.append_new("dim_date", star.dim_date(staged))
-        self.append_new("dim_location", star.dim_location(staged))
-        self.append_new("dim_vehicle", star.dim_vehicle(staged))
-        self.append_new("dim_contributing_factor", star.dim_contributing_factor(staged))
+        """Append the four dimensions, then the fact, from staged new incidents.
+
+        The dimension appends are independent Spark jobs submitted together, so
+        small batches keep the cluster busy; the fact is written only after all
+        of them have committed.
+        """
+        dims = {
+            "dim_date": star.dim_date(staged),
+            "dim_location": star.dim_location(staged),
+            "dim_vehicle": star.dim_vehicle(staged),
+            "dim_contributing_factor": star.dim_contributing_factor(staged),
+        }
+        with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+            for done in [pool.submit(self.append_new, name, df) for name, df in dims.items()]:
+                done.result()
         self.append_new("fact_incidents", star.fact_incidents(staged))
 
     def load_incidents(self, incidents: DataFrame, label: str = "incidents") -> None:

@@ -14,37 +14,29 @@ so a failed page fails alone and nothing is shuffled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashstar.schemas import RAW_FIELDS, RAW_SCHEMA
 
-_ELEMENTS = T.ArrayType(T.StringType())
+_GOOD_BODY = "status = 200 AND body rlike r'\\][\\t\\n\\r ]*\\z'"
+_ELEMENTS = "from_json(body, 'array<string>')"
 
 
-def _elements(body):
-    return F.from_json(body, _ELEMENTS)
+def page_problem_sql() -> str:
+    """'http_<status>' for non-200 pages, 'malformed_body' for unparsable 200 pages, else null.
 
-
-def _is_complete_array(body):
-    # from_json ignores text after the first value, so also require the body to
-    # end with the closing bracket.
-    return _elements(body).isNotNull() & body.rlike("\\][\\t\\n\\r ]*\\z")
-
-
-def page_problem(pages: DataFrame):
-    """'http_<status>' for non-200 pages, 'malformed_body' for unparsable 200 pages, else null."""
-    status = F.col("status")
-    return F.when(status != 200, F.concat(F.lit("http_"), status.cast("string"))).when(
-        ~F.coalesce(_is_complete_array(F.col("body")), F.lit(False)), F.lit("malformed_body")
+    ``from_json`` ignores text after the first value, so a good body must also
+    end with the closing bracket.
+    """
+    return (
+        "CASE WHEN status <> 200 THEN 'http_' || CAST(status AS STRING) "
+        f"WHEN NOT coalesce({_GOOD_BODY} AND {_ELEMENTS} IS NOT NULL, false) THEN 'malformed_body' END"
     )
 
 
 def failed_feed_pages(pages: DataFrame) -> DataFrame:
     """Pages that failed: page_id, poll_id, status and the problem."""
-    return (
-        pages.select("page_id", "poll_id", "status", page_problem(pages).alias("problem"))
-        .where(F.col("problem").isNotNull())
+    return pages.selectExpr("page_id", "poll_id", "status", f"{page_problem_sql()} AS problem").where(
+        "problem IS NOT NULL"
     )
 
 
@@ -58,16 +50,13 @@ def read_feed_pages(pages: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     """
     # A page that is not 200, or whose body is not one complete array, yields a
     # null array and so no rows; the body is parsed once.
-    good_body = (F.col("status") == 200) & F.col("body").rlike("\\][\\t\\n\\r ]*\\z")
-    exploded = pages.select(
-        "page_id",
-        *keep,
-        F.posexplode(F.when(good_body, _elements(F.col("body")))).alias("_pos", "_element"),
+    exploded = pages.selectExpr(
+        "page_id", *keep, f"posexplode(CASE WHEN {_GOOD_BODY} THEN {_ELEMENTS} END) AS (_pos, _element)"
     )
-    parsed = exploded.select(
+    parsed = exploded.selectExpr(
         "page_id",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.from_json(F.col("_element"), RAW_SCHEMA).alias("_record"),
+        "CAST(_pos + 1 AS INT) AS position",
+        f"from_json(_element, '{RAW_SCHEMA.simpleString()}') AS _record",
         *keep,
     )
-    return parsed.select("page_id", "position", *[F.col(f"_record.{f}").alias(f) for f in RAW_FIELDS], *keep)
+    return parsed.selectExpr("page_id", "position", *[f"_record.{f} AS {f}" for f in RAW_FIELDS], *keep)

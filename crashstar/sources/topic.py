@@ -7,7 +7,7 @@ files with Kafka's columns), so jobs can be tested without a broker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashstar.schemas import INCIDENT_FIELDS, INCIDENT_SCHEMA, TOPIC_SCHEMA
@@ -15,24 +15,22 @@ from crashstar.schemas import INCIDENT_FIELDS, INCIDENT_SCHEMA, TOPIC_SCHEMA
 MALFORMED = "malformed_json"
 
 
-def value_text(value: Column) -> Column:
+def value_text_sql(value: str = "value") -> str:
     """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    return f"make_valid_utf8(CAST({value} AS STRING))"
 
 
-def malformed(value: Column) -> Column:
+def malformed_sql(value: str = "value") -> str:
     """True unless ``value`` is valid UTF-8 holding exactly one JSON object.
 
     ``json_object_keys`` is null for invalid JSON, for any top-level value that
     is not an object (``null``, ``[]``) and for a leading byte-order mark. Text
     after the object's closing brace also counts as malformed.
     """
-    text = value.cast("string")
+    text = f"CAST({value} AS STRING)"
     return (
-        value.isNull()
-        | ~F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        | F.json_object_keys(text).isNull()
-        | ~F.coalesce(text.rlike("\\}[\\t\\n\\r ]*\\z"), F.lit(False))
+        f"({value} IS NULL OR NOT coalesce(is_valid_utf8({text}), false) OR json_object_keys({text}) IS NULL "
+        f"OR NOT coalesce({text} rlike r'\\}}[\\t\\n\\r ]*\\z', false))"
     )
 
 
@@ -45,19 +43,21 @@ def decode_incidents(messages: DataFrame, keep: list[str] | tuple[str, ...] = ("
     JSON integers within 32 bits and null for anything else. A malformed
     message has all 22 fields null.
     """
-    bad = malformed(F.col("value"))
-    parsed = messages.select(
-        *keep,
-        F.when(bad, F.lit(MALFORMED)).alias("reason"),
-        F.when(~bad, F.from_json(F.col("value").cast("string"), INCIDENT_SCHEMA)).alias("_m"),
+    kept = [f"`{k}`" for k in keep]
+    schema = INCIDENT_SCHEMA.simpleString()
+    parsed = messages.selectExpr(
+        *kept,
+        f"CASE WHEN {malformed_sql()} THEN '{MALFORMED}' END AS reason",
+        f"CASE WHEN NOT {malformed_sql()} THEN from_json(CAST(value AS STRING), '{schema}') END AS _m",
     )
-    return parsed.select(*keep, "reason", *[F.col(f"_m.{f}").alias(f) for f in INCIDENT_FIELDS])
+    return parsed.selectExpr(*kept, "reason", *[f"_m.`{f}` AS `{f}`" for f in INCIDENT_FIELDS])
 
 
 def encode_incidents(incidents: DataFrame, keep: list[str] | tuple[str, ...] = ("incident_id",)) -> DataFrame:
     """One JSON object per incident with all 22 fields; nulls are written, not omitted."""
-    value = F.to_json(F.struct(*INCIDENT_FIELDS), {"ignoreNullFields": "false"})
-    return incidents.select(*keep, value.alias("value"))
+    fields = ", ".join(f"`{f}`" for f in INCIDENT_FIELDS)
+    value = f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS value"
+    return incidents.selectExpr(*[f"`{k}`" for k in keep], value)
 
 
 # Stream and batch I/O -------------------------------------------------------------
