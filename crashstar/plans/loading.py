@@ -146,10 +146,16 @@ def topic_incidents(classified: DataFrame) -> DataFrame:
 
 
 def load_topic(warehouse: Warehouse, messages: DataFrame) -> None:
-    """A landed copy of the topic (or one micro-batch of it) to the warehouse."""
-    classified = classify_messages(messages)
+    """A landed copy of the topic to the warehouse.
+
+    The classified messages are staged once: both the quarantine and the
+    incidents read them, and staging keeps the optimizer from re-parsing each
+    message's JSON inside the filters that split them.
+    """
+    classified, path = warehouse.stage(classify_messages(messages), "classified")
     warehouse.append_new("topic_quarantine", topic_rejects(classified))
     warehouse.load_incidents(topic_incidents(classified), label="topic")
+    warehouse.release(path)
 
 
 # Flat table ---------------------------------------------------------------------------
