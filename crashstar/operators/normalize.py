@@ -125,14 +125,14 @@ def incidents_from_messages(messages: DataFrame, keep: list[str] | tuple[str, ..
 
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
-_DEFAULTED = f"""{_q.blank_default('borough', UNKNOWN)} AS d_borough, {_q.blank_default('zip_code', None)} AS d_zip,
+DEFAULTED_LOCATION_SQL = f"""{_q.blank_default('borough', UNKNOWN)} AS d_borough, {_q.blank_default('zip_code', None)} AS d_zip,
     {_q.blank_default('on_street_name', UNKNOWN)} AS d_on, {_q.blank_default('off_street_name', UNKNOWN)} AS d_off,
     {_q.blank_default('cross_street_name', UNKNOWN)} AS d_cross"""
-_LOCATION_KEY = _q.key("location", "d_borough", "d_zip", "d_on", "d_cross", "d_off")
+LOCATION_KEY_SQL = _q.key("location", "d_borough", "d_zip", "d_on", "d_cross", "d_off")
 
 INCIDENT_KEYS_SQL = f"""
-WITH d AS (SELECT *, {_DEFAULTED} FROM collision_records)
-SELECT collision_id, poll_id, fetched_at, {_q.incident_id()} AS incident_id, {_LOCATION_KEY} AS location_id FROM d
+WITH d AS (SELECT *, {DEFAULTED_LOCATION_SQL} FROM collision_records)
+SELECT collision_id, poll_id, fetched_at, {_q.incident_id()} AS incident_id, {LOCATION_KEY_SQL} AS location_id FROM d
 """
 
 
@@ -141,12 +141,12 @@ def message_select_sql(source: str) -> str:
     counts = ", ".join(f"{_q.count_or_zero(c)} AS {c}" for c in MESSAGE_COUNT_FIELDS)
     return f"""
 SELECT iid AS incident_id, substr(crash_date, 1, 10) || 'T' || strftime(ts, '%H:%M') || ':00Z' AS timestamp,
-    crash_date, crash_time, {_LOCATION_KEY} AS location_id, d_borough AS borough, d_zip AS zip_code,
+    crash_date, crash_time, {LOCATION_KEY_SQL} AS location_id, d_borough AS borough, d_zip AS zip_code,
     d_on AS on_street_name, d_off AS off_street_name, d_cross AS cross_street_name,
     {_q.key('vehicles', 'iid')} AS vehicle_type_id, {_q.VEHICLES} AS vehicle_types,
     {_q.key('factors', 'iid')} AS cont_factors_id, {_q.FACTORS} AS contributing_factors,
     {counts}, ts AS crash_ts
-FROM (SELECT *, {_DEFAULTED} FROM {source})
+FROM (SELECT *, {DEFAULTED_LOCATION_SQL} FROM {source})
 """
 
 

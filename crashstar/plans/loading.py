@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 
 from crashstar.operators import flat, star, views
 from crashstar.operators.dedup import keep_first
-from crashstar.operators.normalize import incident_id_sql, incidents_from_messages, normalize
+from crashstar.operators.normalize import (
+    DEFAULTED_LOCATION_SQL,
+    LOCATION_KEY_SQL,
+    incident_id_sql,
+    incidents_from_messages,
+    normalize,
+)
 from crashstar.functions.parsing import crash_ts_sql, lenient_reason_sql
 from crashstar.operators.validate import LENIENT, check, require_date_time
+from crashstar.functions import sql_expressions as _q
 from crashstar.functions.frames import literal_rows
 from crashstar.plans.warehouse import PROGRESS_SCHEMA, Warehouse
-from crashstar.schemas import RAW_FIELDS
+from crashstar.schemas import MESSAGE_COUNT_FIELDS, RAW_FIELDS
 from crashstar.sources.feed import failed_feed_pages, read_feed_pages
-from crashstar.sources.topic import MALFORMED, decode_incidents, value_text_sql
+from crashstar.sources.topic import MALFORMED, decode_incidents, decoded_messages_sql, value_text_sql
 
 
 def load_collision_records(warehouse: Warehouse, records: DataFrame, mode: str = LENIENT) -> None:
@@ -191,3 +198,28 @@ def refresh_views(warehouse: Warehouse, names: list[str] | None = None) -> dict[
     for name, df in chosen.items():
         warehouse.overwrite(name, df)
     return {name: warehouse.read_derived(name) for name in chosen}
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+# The topic-fed warehouse: accepted messages, the first per incident_id by
+# arrival, partition and offset, with location keys recomputed.
+
+
+def topic_incidents_cte(source: str = "incident_topic") -> str:
+    """CTEs ``classified`` (every message with its outcome reason) and ``tinc`` (incidents)."""
+    counts = ", ".join(MESSAGE_COUNT_FIELDS)
+    return f"""
+decoded AS ({decoded_messages_sql(source)}),
+timed AS (SELECT *, {_q.crash_ts()} AS ts FROM decoded),
+classified AS (SELECT * EXCLUDE (reason), coalesce(reason, {_q.lenient_reason()}) AS reason FROM timed),
+firsts AS (SELECT * FROM classified WHERE reason IS NULL AND incident_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY arrival, "partition", "offset") = 1),
+tinc AS (SELECT incident_id, ts AS crash_ts, {LOCATION_KEY_SQL} AS location_id, d_borough AS borough,
+                d_zip AS zip_code, d_on AS on_street_name, d_off AS off_street_name, d_cross AS cross_street_name,
+                coalesce(vehicle_types, []) AS vehicle_types, coalesce(contributing_factors, []) AS contributing_factors,
+                {counts}
+         FROM (SELECT *, {DEFAULTED_LOCATION_SQL} FROM firsts))
+"""
+
+
+TOPIC_FACT_SQL = f"WITH {topic_incidents_cte()} {star.fact_select_sql('tinc')}"

@@ -60,3 +60,25 @@ def read_feed_pages(pages: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
         *keep,
     )
     return parsed.selectExpr("page_id", "position", *[f"_record.{f} AS {f}" for f in RAW_FIELDS], *keep)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+_GOOD_PAGE_SQL = "status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'"
+
+READ_FEED_PAGES_SQL = f"""
+WITH p AS (SELECT page_id, CAST(json(body) AS JSON[]) AS els FROM feed_pages WHERE {_GOOD_PAGE_SQL}),
+e AS (SELECT page_id, unnest(els) AS el, generate_subscripts(els, 1) AS position FROM p)
+SELECT page_id, CAST(position AS INTEGER) AS position,
+    {", ".join(f"json_extract_string(el, '$.{f}') AS {f}" for f in RAW_FIELDS)}
+FROM e
+"""
+
+FAILED_FEED_PAGES_SQL = f"""
+SELECT * FROM (
+    SELECT page_id, poll_id, status,
+        CASE WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR)
+             WHEN NOT ({_GOOD_PAGE_SQL}) THEN 'malformed_body' END AS problem
+    FROM feed_pages)
+WHERE problem IS NOT NULL
+"""

@@ -126,3 +126,34 @@ def write_topic(
         F.lit(0).alias("timestamp_type"),
     )
     landed.write.mode("append").parquet(target)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+
+def _decoded_field_sql(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "int":
+        return f"CASE WHEN json_type(v, {path}) IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(v, {path}) AS INTEGER) END"
+    if kind == "array":
+        return f"CASE WHEN json_type(v, {path}) = 'ARRAY' THEN CAST(json_extract(v, {path}) AS VARCHAR[]) END"
+    return f"json_extract_string(v, {path})"
+
+
+def decoded_messages_sql(source: str = "incident_topic") -> str:
+    """Every message of ``source`` with partition, offset, arrival, text, reason and the 22 fields."""
+    kinds = {f.name: ("int" if f.dataType.simpleString() == "int" else "array" if f.dataType.simpleString().startswith("array") else "str") for f in INCIDENT_SCHEMA.fields}
+    fields = ", ".join(f"{_decoded_field_sql(n, k)} AS {n}" for n, k in kinds.items())
+    return f"""
+SELECT "partition", "offset", arrival, value_text, CASE WHEN bad THEN '{MALFORMED}' END AS reason, {fields}
+FROM (SELECT *, CASE WHEN NOT bad THEN value_text END AS v
+      FROM (SELECT *, CASE WHEN coalesce(json_valid(value_text), false)
+                           THEN json_type(value_text) <> 'OBJECT' ELSE true END AS bad
+            FROM (SELECT "partition", "offset", "timestamp" AS arrival, try(decode(value)) AS value_text
+                  FROM {source})))
+"""
+
+
+DECODE_INCIDENT_MESSAGES_SQL = f"""
+SELECT "partition", "offset", reason, {", ".join(INCIDENT_FIELDS)} FROM ({decoded_messages_sql()})
+"""
