@@ -143,12 +143,16 @@ def unknown_factor(spark) -> DataFrame:
 # ``INCIDENTS_CTE`` is the first-landed accepted copy of each incident, normalised,
 # as relation ``inc``; the builders' statements read it.
 
-def incidents_cte(source: str = "collision_records", name: str = "inc") -> str:
-    """CTEs ending in relation ``name``: first-landed accepted incidents of ``source``."""
+def incidents_cte(source: str = "collision_records", name: str = "inc", order: str | None = None) -> str:
+    """CTEs ending in relation ``name``: first accepted incidents of ``source`` by ``order``.
+
+    ``order`` defaults to the landing order of collision records.
+    """
+    order = order or _q.landing_order()
     return f"""
 {name}_r AS (SELECT *, {_q.crash_ts()} AS ts FROM {source}),
 {name}_a AS (SELECT *, {_q.incident_id()} AS iid FROM {name}_r WHERE {_q.lenient_reason()} IS NULL),
-{name}_f AS (SELECT * FROM {name}_a QUALIFY row_number() OVER (PARTITION BY iid ORDER BY {_q.landing_order()}) = 1),
+{name}_f AS (SELECT * FROM {name}_a QUALIFY row_number() OVER (PARTITION BY iid ORDER BY {order}) = 1),
 {name} AS ({message_select_sql(name + '_f')})
 """
 

@@ -28,7 +28,7 @@ from crashstar.functions import sql_expressions as _q
 from crashstar.functions.frames import literal_rows
 from crashstar.plans.warehouse import PROGRESS_SCHEMA, Warehouse
 from crashstar.schemas import MESSAGE_COUNT_FIELDS, RAW_FIELDS
-from crashstar.sources.feed import failed_feed_pages, read_feed_pages
+from crashstar.sources.feed import READ_FEED_PAGES_SQL, failed_feed_pages, read_feed_pages
 from crashstar.sources.topic import MALFORMED, decode_incidents, decoded_messages_sql, value_text_sql
 
 
@@ -223,3 +223,10 @@ tinc AS (SELECT incident_id, ts AS crash_ts, {LOCATION_KEY_SQL} AS location_id,
 
 
 TOPIC_FACT_SQL = f"WITH {topic_incidents_cte()} {star.fact_select_sql('tinc')}"
+
+
+FEED_FACT_SQL = f"""
+WITH recs AS (SELECT r.*, p.requested_at FROM ({READ_FEED_PAGES_SQL}) AS r JOIN feed_pages AS p USING (page_id)),
+{star.incidents_cte('recs', 'inc', 'requested_at, page_id, position')}
+{star.fact_select_sql('inc')}
+"""
