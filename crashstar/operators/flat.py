@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from crashstar.functions.parsing import any_script_int_sql, coordinate_sql, crash_ts_sql, plain_decimal_sql, plain_double_sql
+from crashstar.functions import sql_expressions as _q
+from crashstar.functions.parsing import (
+    any_script_int_sql,
+    coordinate_sql,
+    crash_ts_sql,
+    decimal_digit_table,
+    plain_decimal_sql,
+    plain_double_sql,
+    python_whitespace_class,
+)
 from crashstar.operators.dedup import keep_first
 from crashstar.schemas import RAW_FIELDS
 
@@ -113,3 +122,64 @@ def traffic_incidents(records: DataFrame, load_time: str = "localtimestamp()") -
         f"{load_time} AS created_at",
     )
     return rows, rejects
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+
+def _duck_trim(c: str) -> str:
+    ws = python_whitespace_class()
+    return f"regexp_replace({c}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def _duck_persons(c: str) -> str:
+    src, dst = decimal_digit_table()
+    ws = python_whitespace_class()
+    ok = f"regexp_full_match({c}, '{ws}*[+-]?\\p{{Nd}}+{ws}*')"
+    value = f"try_cast({_duck_trim(f'translate({c}, {chr(39)}{src}{chr(39)}, {chr(39)}{dst}{chr(39)})')} AS INTEGER)"
+    return f"(CASE WHEN {c} IS NULL THEN 0 WHEN {ok} THEN {value} END)"
+
+
+def _duck_plain(c: str) -> str:
+    ws = python_whitespace_class()
+    return f"regexp_full_match({c}, '{ws}*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+){ws}*')"
+
+
+_DUCK_NUMBERS_OK = (
+    f"{_duck_persons('number_of_persons_injured')} IS NOT NULL AND {_duck_persons('number_of_persons_killed')} IS NOT NULL "
+    f"AND (latitude IS NULL OR {_duck_plain('latitude')}) AND (longitude IS NULL OR {_duck_plain('longitude')})"
+)
+
+
+def _duck_coordinate(c: str) -> str:
+    wide = f"try_cast({_duck_trim(c)} AS DECIMAL(38,20))"
+    return f"try_cast(round(CASE WHEN {_duck_plain(c)} THEN {wide} END, 6) AS DECIMAL(9,6))"
+
+
+FLATTEN_INCIDENTS_SQL = f"""
+SELECT coalesce(crash_date, '') || 'T' || coalesce(crash_time, '00:00') || ':00Z' AS timestamp,
+    coalesce(crash_date, '') AS crash_date, coalesce(crash_time, '00:00') AS crash_time,
+    coalesce(borough, 'UNKNOWN') AS borough,
+    CASE WHEN {_duck_plain('latitude')} THEN try_cast({_duck_trim('latitude')} AS DOUBLE) END AS latitude,
+    CASE WHEN {_duck_plain('longitude')} THEN try_cast({_duck_trim('longitude')} AS DOUBLE) END AS longitude,
+    coalesce(on_street_name, 'UNKNOWN') AS street_name,
+    {_duck_persons('number_of_persons_injured')} AS injured_persons,
+    {_duck_persons('number_of_persons_killed')} AS killed_persons,
+    coalesce(vehicle_type_code1, 'UNKNOWN') AS vehicle_type
+FROM collision_records WHERE {_DUCK_NUMBERS_OK}
+"""
+
+_DUCK_TS = _q.crash_ts("coalesce(crash_date, '')", "coalesce(crash_time, '00:00')")
+
+CHECK_COLUMN_LIMITS_SQL = f"""
+SELECT collision_id, poll_id, fetched_at,
+    CASE WHEN NOT ({_DUCK_NUMBERS_OK}) THEN 'bad_number'
+         WHEN {_DUCK_TS} IS NULL THEN 'bad_timestamp'
+         WHEN length(coalesce(borough, 'UNKNOWN')) > 50 THEN 'too_long:borough'
+         WHEN length(coalesce(on_street_name, 'UNKNOWN')) > 100 THEN 'too_long:street_name'
+         WHEN length(coalesce(vehicle_type_code1, 'UNKNOWN')) > 50 THEN 'too_long:vehicle_type'
+         WHEN latitude IS NOT NULL AND {_duck_coordinate('latitude')} IS NULL THEN 'out_of_range:latitude'
+         WHEN longitude IS NOT NULL AND {_duck_coordinate('longitude')} IS NULL THEN 'out_of_range:longitude'
+    END AS reason
+FROM collision_records
+"""
