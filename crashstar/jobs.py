@@ -134,18 +134,22 @@ def build_fact_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension: one row per distinct crash minute of the first-landed incidents."""
     return star.dim_date(_incidents(spark, folder))
 
 
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Location dimension: one row per distinct defaulted borough, zip and street triple."""
     return star.dim_location(_incidents(spark, folder))
 
 
 def build_dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle dimension: one row per vehicle of each incident with its 1-based position."""
     return star.dim_vehicle(_incidents(spark, folder))
 
 
 def build_dim_contributing_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor dimension: distinct descriptions by position plus the UNKNOWN member."""
     return star.dim_contributing_factor(_incidents(spark, folder))
 
 
@@ -192,6 +196,7 @@ def _loaded(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def incident_star_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact joined to its date and location dimensions, from a fresh load."""
     wh = _loaded(spark, folder)
     d = wh.dims()
     return views.star_view(wh.fact(), d["dim_date"], d["dim_location"])
@@ -216,11 +221,13 @@ def vehicle_type_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vehicle_type_incidents_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and deaths per vehicle type and position over every vehicle, from a fresh load."""
     wh = _loaded(spark, folder)
     return views.vehicle_type_incidents_all(wh.fact(), wh.read("dim_vehicle"))
 
 
 def approx_top_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten streets by persons injured (nulls as 0) in one pass over the fact, from a fresh load."""
     wh = _loaded(spark, folder)
     return views.approx_top_streets(wh.fact(), wh.read("dim_location"))
 
@@ -246,10 +253,12 @@ def load_traffic_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of 28 raw fields per record of every good landed feed page."""
     return feed.read_feed_pages(tables.feed_pages(spark, folder))
 
 
 def failed_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed requests that failed: non-200 responses and unparsable bodies."""
     return feed.failed_feed_pages(tables.feed_pages(spark, folder))
 
 
@@ -278,10 +287,12 @@ def feed_pages_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_incident_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages decoded into the 22 incident fields, malformed ones flagged."""
     return topic.decode_incidents(tables.incident_topic(spark, folder))
 
 
 def encode_incident_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted record as the JSON text of its incident message, nulls written."""
     return topic.encode_incidents(normalize.normalize_incidents(_records(spark, folder)))
 
 
@@ -308,28 +319,34 @@ def run_topic_stream(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def stream_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed topic into a new warehouse; returns the fact table."""
     return run_topic_stream(spark, folder).fact()
 
 
 def stream_borough_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running casualties per borough and month kept by the topic stream."""
     return topic_stream.borough_month_report(run_topic_stream(spark, folder))
 
 
 def stream_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per outcome (loaded, duplicate, malformed, rejected) kept by the topic stream."""
     return topic_stream.ingest_counts_report(run_topic_stream(spark, folder))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message the topic stream rejected, with its place and reason."""
     return run_topic_stream(spark, folder).read("topic_quarantine")
 
 
 def stream_dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle rows appended per micro-batch by the stateless vehicle stream."""
     wh = new_warehouse(spark, "stream-vehicle")
     topic_stream.start_dim_vehicle_stream(_topic_stream(spark, folder), wh, f"{wh.root}/_checkpoint").awaitTermination()
     return wh.read("dim_vehicle")
 
 
 def stream_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Crash minutes emitted once across batches by the deduplicating date stream."""
     wh = new_warehouse(spark, "stream-date")
     target = wh.path("dim_date_stream")
     topic_stream.start_dim_date_stream(_topic_stream(spark, folder), target, f"{wh.root}/_checkpoint").awaitTermination()
@@ -337,6 +354,7 @@ def stream_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dim_contributing_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor pairs emitted once across batches by the deduplicating factor stream."""
     wh = new_warehouse(spark, "stream-factor")
     target = wh.path("dim_factor_stream")
     topic_stream.start_dim_factor_stream(_topic_stream(spark, folder), target, f"{wh.root}/_checkpoint").awaitTermination()
@@ -344,6 +362,7 @@ def stream_dim_contributing_factor(spark: SparkSession, folder: str) -> DataFram
 
 
 def stream_dim_date_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension from the stream whose dedup memory is bounded by arrival time."""
     wh = new_warehouse(spark, "stream-date-bounded")
     q = topic_stream.start_dim_date_bounded_stream(_topic_stream(spark, folder), wh, f"{wh.root}/_checkpoint")
     q.awaitTermination()
@@ -359,4 +378,5 @@ def page_users(spark: SparkSession, folder: str, number: int = 2) -> DataFrame:
 
 
 def count_user_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of admin users and of twenty-row pages."""
     return paging.page_count(tables.app_users(spark, folder))
