@@ -1,18 +1,29 @@
-"""Cutting lineage in storage that all executors share."""
+"""Storage that all executors share: for cutting lineage and for a job's own files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's checkpoint folder, so that lost executors cost no earlier stage.
 
-    The folder is the one ``spark.checkpoint.dir`` names. Only a session without
-    that setting gets a folder beside its tables.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, the one that ``spark.checkpoint.dir`` names.
+
+    Only a session without that setting gets a folder beside its tables.
     """
-    spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         beside = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", beside))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in shared storage, so that lost executors cost no earlier stage."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in shared storage that nothing uses yet."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -135,10 +135,27 @@ def score_texts(documents: DataFrame, net: ByteNet) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
 
 
-def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality of every document, learned from the labels outside the held-out quarter."""
+def accepted(documents: DataFrame, net: ByteNet, threshold: float = ACCEPT) -> DataFrame:
+    """The rows of ``documents``, unchanged, whose text scores ``threshold`` or more."""
+    flat = net.flat()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ByteNet(flat)
+        for b in batches:
+            scores = [own.score(texts) for _, _, texts in pieces(b.column(b.schema.get_field_index("text")), 1 << 18)]
+            yield b.filter(pa.array(np.concatenate(scores or [np.zeros(0)]) >= threshold))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
+def train_on_tables(spark: SparkSession, sf_dir: str) -> ByteNet:
+    """Fit on the labelled documents outside the held-out quarter."""
     documents, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
-    net = train(labelled_sample(documents, labels, "quality", remainder("doc_id", 4) != 2, SAMPLE_PER_CLASS))
-    return score_texts(documents, net).select(
+    return train(labelled_sample(documents, labels, "quality", remainder("doc_id", 4) != 2, SAMPLE_PER_CLASS))
+
+
+def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, and whether its label was held out."""
+    return score_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), train_on_tables(spark, sf_dir)).select(
         "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted")
     )
