@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, the one that ``spark.checkpoint.dir`` names.
@@ -19,9 +21,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in shared storage, so that lost executors cost no earlier stage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept in shared storage, so that lost executors cost no earlier stage.
+
+    What was shuffled on the way is deleted at once; nothing will read it again.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a frame follows the setting under which it is made
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -21,8 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -177,7 +175,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
                 held, size = [], 0
         yield from _stretches(held)
 
-    return contexts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "doc_id long, start long, stop long")
+    return cut(contexts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "doc_id long, start long, stop long"))
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
