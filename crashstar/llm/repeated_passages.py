@@ -23,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashstar.llm import bloom
 from crashstar.llm.lineage import cut
-from crashstar.llm.text_arrays import Texts, pieces
+from crashstar.llm.text_arrays import Texts, mix, pieces
 
 #: Bytes of a window, and of the q-grams that anchor it.
 LENGTH, GRAM = 50, 16
@@ -127,7 +128,11 @@ def _bucket_rows(documents: DataFrame) -> DataFrame:
 
 
 def _context_rows(documents: DataFrame, shared: bloom.BloomFilter, split: np.ndarray) -> DataFrame:
-    """(bucket, doc_id, first, context) for the anchors that other documents may share."""
+    """(bucket, doc_id, first, stop, context) for the anchors that other documents may share.
+
+    Where a smaller document of the same piece has the same bytes, the row is
+    settled: it goes to any bucket, without its context.
+    """
     known = documents.sparkSession.sparkContext.broadcast((shared.segments, np.sort(split)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,17 +149,24 @@ def _context_rows(documents: DataFrame, shared: bloom.BloomFilter, split: np.nda
                     each = np.repeat(first[single], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                     gram = np.concatenate([gram[~single], texts.hashes(each, each + LENGTH)])
                     first, last = np.concatenate([first[~single], each]), np.concatenate([last[~single], each])
-                size = last - first + LENGTH
+                stop, owner = last + LENGTH, texts.text_of(first)
+                doc = ids[start + owner].astype(np.int64)
+                order = np.lexsort([doc, texts.hashes(first, stop), gram])
+                same = (np.diff(gram[order]) == 0) & (np.diff(texts.hashes(first, stop)[order]) == 0)
+                new = np.concatenate([[True], ~same])[: len(order)]
+                done = np.zeros(len(first), bool)
+                done[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else False
+                size = np.where(done, 0, stop - first)
                 offsets = np.concatenate([[0], np.cumsum(size)])
                 data = texts.data[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], size)]
-                owner = texts.text_of(first)
                 context = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+                bucket = np.where(done, mix(doc.view(np.uint64) + first.astype(np.uint64)), gram)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(ids[start + owner].astype(np.int64)), pa.array(first - texts.offsets[owner]), context],
-                    ["bucket", "doc_id", "first", "context"],
+                    [pa.array(bucket.view(np.int64)), pa.array(doc), pa.array(first - texts.offsets[owner]), pa.array(stop - texts.offsets[owner]), context],
+                    ["bucket", "doc_id", "first", "stop", "context"],
                 )
 
-    return documents.mapInArrow(run, "bucket long, doc_id long, first long, context binary")
+    return documents.mapInArrow(run, "bucket long, doc_id long, first long, stop long, context binary")
 
 
 def repeated_stretches(documents: DataFrame) -> DataFrame:
@@ -170,7 +182,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         for b in _whole_buckets(batches):
             held.append(b)
             size += b.nbytes
-            if size >= 1 << 24:
+            if size >= 1 << 21:
                 yield from _stretches(held)
                 held, size = [], 0
         yield from _stretches(held)
@@ -198,6 +210,12 @@ def _stretches(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     if tables:
         t = pa.concat_tables(tables).combine_chunks()
         column = lambda name: t.column(name).to_numpy()
+        done = pc.equal(pc.binary_length(t.column("context")), 0)
+        settled = t.filter(done)
+        yield pa.RecordBatch.from_arrays([settled.column(c).combine_chunks() for c in ("doc_id", "first", "stop")], ["doc_id", "start", "stop"])
+        t = t.filter(pc.invert(done)).combine_chunks()
+        if not t.num_rows:
+            return
         whole = next(pieces(t.column("context"), 1 << 62))[2]
         doc, start, stop = repeated(column("bucket"), column("doc_id"), column("first"), whole)
         yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(stop)], ["doc_id", "start", "stop"])
