@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,21 +22,33 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in shared storage, so that lost executors cost no earlier stage.
-
-    What was shuffled on the way is deleted at once; nothing will read it again.
-    """
-    spark = df.sparkSession
-    shared_folder(spark)
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Frames made here delete what they shuffled as soon as they have run."""
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:
-        return df.select("*").checkpoint()  # a frame follows the setting under which it is made
+        yield
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in shared storage, so that lost executors cost no earlier stage."""
+    shared_folder(df.sparkSession)
+    with _dropping_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """As :func:`cut`, in a Parquet table: several times smaller for many narrow rows. The table stays until the folder is cleaned."""
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    with _dropping_shuffles(spark):
+        df.select("*").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing uses yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
