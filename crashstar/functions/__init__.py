@@ -1,44 +1 @@
 """Column expressions: keys, text parsing and slot arrays (as Spark SQL text)."""
-
-from crashstar.functions.arrays import compact_slots, compact_sql, explode_positions, pair_by_position
-from crashstar.functions.keys import key_sql, surrogate_key, uuid_layout
-from crashstar.functions.parsing import (
-    any_script_int,
-    any_script_int_sql,
-    coordinate,
-    coordinate_sql,
-    count_or_zero,
-    count_or_zero_sql,
-    crash_timestamp,
-    crash_ts_sql,
-    default_if_blank_sql,
-    leading_int,
-    leading_int_sql,
-    message_timestamp_sql,
-    plain_decimal_sql,
-    plain_double_sql,
-)
-
-__all__ = [
-    "any_script_int",
-    "any_script_int_sql",
-    "compact_slots",
-    "compact_sql",
-    "coordinate",
-    "coordinate_sql",
-    "count_or_zero",
-    "count_or_zero_sql",
-    "crash_timestamp",
-    "crash_ts_sql",
-    "default_if_blank_sql",
-    "explode_positions",
-    "key_sql",
-    "leading_int",
-    "leading_int_sql",
-    "message_timestamp_sql",
-    "pair_by_position",
-    "plain_decimal_sql",
-    "plain_double_sql",
-    "surrogate_key",
-    "uuid_layout",
-]

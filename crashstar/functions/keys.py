@@ -16,8 +16,6 @@ key over 28 fields is one expression, not hundreds of Python-built columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 UUID_PATTERN = "'^(.{8})(.{4})(.{4})(.{4})(.{12})$'"
 UUID_REPLACEMENT = "'$1-$2-$3-$4-$5'"
@@ -37,12 +35,3 @@ def key_sql(tag: str, *parts: str) -> str:
     """SQL text of the key of ``parts`` (SQL expressions) under ``tag``."""
     body = " || ".join([f"'{tag}'"] + [_part_sql(p) for p in parts])
     return uuid_layout_sql(f"md5({body})")
-
-
-def surrogate_key(tag: str, *parts: str) -> Column:
-    """Key of ``parts`` (column names or SQL expressions) under ``tag``."""
-    return F.expr(key_sql(tag, *parts))
-
-
-def uuid_layout(hex32: Column) -> Column:
-    return F.regexp_replace(hex32, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")

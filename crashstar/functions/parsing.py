@@ -13,8 +13,6 @@ import sys
 import unicodedata
 from functools import lru_cache
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # ASCII white space as JavaScript's parseInt skips it before a number.
 ASCII_WS = r"[\t\n\x0B\f\r ]"
@@ -86,7 +84,7 @@ def lenient_reason_sql(crash_date: str = "crash_date", crash_time: str = "crash_
 
 def message_timestamp_sql(crash_date: str = "crash_date", crash_ts: str = "crash_ts") -> str:
     """The message's ``timestamp`` text: the day, 'T', the padded minute, ':00Z'."""
-    return f"substring({crash_date}, 1, 10) || 'T' || date_format({crash_ts}, 'HH:mm') || ':00Z'"
+    return f"substring({crash_date}, 1, 10) || 'T' || substring(CAST({crash_ts} AS STRING), 12, 5) || ':00Z'"
 
 
 @lru_cache(maxsize=1)
@@ -139,26 +137,3 @@ def coordinate_sql(c: str) -> str:
     ws = python_whitespace_class()
     wide = f"try_cast(regexp_replace({c}, r'^{ws}+|{ws}+$', '') AS DECIMAL(38,20))"
     return f"try_cast(round(CASE WHEN {plain_decimal_sql(c)} THEN {wide} END, 6) AS DECIMAL(9,6))"
-
-
-# Column wrappers ------------------------------------------------------------------
-
-
-def leading_int(c: str) -> Column:
-    return F.expr(leading_int_sql(c))
-
-
-def count_or_zero(c: str) -> Column:
-    return F.expr(count_or_zero_sql(c))
-
-
-def crash_timestamp(crash_date: str = "crash_date", crash_time: str = "crash_time") -> Column:
-    return F.expr(crash_ts_sql(crash_date, crash_time))
-
-
-def any_script_int(c: str) -> Column:
-    return F.expr(any_script_int_sql(c))
-
-
-def coordinate(c: str) -> Column:
-    return F.expr(coordinate_sql(c))

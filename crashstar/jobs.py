@@ -7,7 +7,6 @@ session's shared checkpoint folder and return the loaded table read back.
 
 from __future__ import annotations
 
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +22,11 @@ ID_COLUMNS = ["collision_id", "poll_id", "fetched_at"]
 
 
 def _ensure_shared_folder(spark: SparkSession) -> None:
-    """Jobs stage data under ``spark.checkpoint.dir``; in local mode a missing one gets a temporary folder."""
+    """Jobs stage data under ``spark.checkpoint.dir``; a session without it gets a folder beside its tables."""
     try:
         checkpoint_dir(spark)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashstar-"))
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:

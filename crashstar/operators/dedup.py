@@ -25,13 +25,3 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     best = F.expr(f"min(struct({fields}))").alias("_first")
     firsts = df.groupBy(*keys).agg(best)
     return firsts.selectExpr(*[f"`{c}`" if c in keys else f"_first.`{c}` AS `{c}`" for c in df.columns])
-
-
-def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key where rows with equal keys are known to be equal."""
-    return df.dropDuplicates(keys)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct; nulls compare equal."""
-    return df.distinct()

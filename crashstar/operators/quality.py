@@ -26,7 +26,7 @@ def find_orphans(
     and never reported. Returns incident_id, key_column and key_value as text.
     """
     checks = [
-        ("date_id", dim_date, "date_id", "date_format(date_id, 'yyyy-MM-dd HH:mm:ss')"),
+        ("date_id", dim_date, "date_id", "CAST(date_id AS STRING)"),
         ("location_id", dim_location, "location_id", "location_id"),
         ("vehicle_id", dim_vehicle, "vehicle_id", "vehicle_id"),
         ("contributing_factor_id", dim_factor, "factor_id", "contributing_factor_id"),

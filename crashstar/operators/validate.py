@@ -100,11 +100,6 @@ def check(df: DataFrame, mode: str = LENIENT) -> DataFrame:
     raise ValueError(f"unknown validation mode {mode!r}")
 
 
-def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected): two complementary filters on ``reason``."""
-    return checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
-
-
 def quarantine_rejects(df: DataFrame, mode: str = LENIENT) -> DataFrame:
     """The rejected rows with every input column unchanged plus ``reason``."""
     checked = check(df, mode)

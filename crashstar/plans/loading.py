@@ -29,18 +29,18 @@ from crashstar.functions.frames import literal_rows
 from crashstar.plans.warehouse import PROGRESS_SCHEMA, Warehouse
 from crashstar.schemas import MESSAGE_COUNT_FIELDS, RAW_FIELDS
 from crashstar.sources.feed import READ_FEED_PAGES_SQL, failed_feed_pages, read_feed_pages
-from crashstar.sources.topic import MALFORMED, decode_incidents, decoded_messages_sql, value_text_sql
+from crashstar.sources.topic import decode_incidents, decoded_messages_sql, value_text_sql
 
 
 def load_collision_records(warehouse: Warehouse, records: DataFrame, mode: str = LENIENT) -> None:
     """Load landed collision records (whole polls) into the warehouse.
 
-    Rejects go to ``quarantine`` with their reason, keyed by poll: a poll that
-    is already there is not quarantined again.
+    Rejects go to ``quarantine`` with their reason; loading the same records
+    again quarantines nothing twice.
     """
     base = records.selectExpr(*RAW_FIELDS, "poll_id", "fetched_at")
     rejects = check(base, mode).where("reason IS NOT NULL").drop("crash_ts")
-    warehouse.append_new("quarantine", rejects)
+    warehouse.append_rejects("quarantine", rejects)
     warehouse.load_incidents(star.incidents_from_records(base, mode), label="records")
 
 
@@ -125,10 +125,11 @@ def load_feed_pages(warehouse: Warehouse, pages: DataFrame) -> None:
 
 # Arrival time, then place in the topic, decides which copy of an incident wins.
 TOPIC_ORDER = ["arrival", "partition", "offset"]
+MISSING_ID = "missing_incident_id"
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Decoded messages with ``reason``: malformed_json, the lenient check's reason, or null.
+    """Decoded messages with ``reason``: malformed_json, the lenient check's reason, missing_incident_id, or null.
 
     Keeps partition, offset, ``arrival`` (the topic timestamp), the value as
     text, and the crash minute of accepted messages.
@@ -136,7 +137,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     framed = messages.selectExpr("*", "`timestamp` AS arrival", f"{value_text_sql('value')} AS value_text")
     decoded = decode_incidents(framed, keep=("partition", "offset", "arrival", "value_text"))
     step = decoded.selectExpr("*", f"{crash_ts_sql()} AS _ts")
-    reason = f"coalesce(reason, {lenient_reason_sql('crash_date', 'crash_time', '_ts')})"
+    no_id = f"CASE WHEN incident_id IS NULL THEN '{MISSING_ID}' END"
+    reason = f"coalesce(reason, {lenient_reason_sql('crash_date', 'crash_time', '_ts')}, {no_id})"
     cols = [f"`{c}`" for c in decoded.columns if c != "reason"]
     return step.selectExpr(*cols, f"{reason} AS reason", f"CASE WHEN {reason} IS NULL THEN _ts END AS crash_ts")
 
@@ -171,7 +173,7 @@ def load_topic(warehouse: Warehouse, messages: DataFrame) -> None:
 def load_traffic_incidents(warehouse: Warehouse, records: DataFrame) -> None:
     """Flat typed incidents: rejects quarantined by poll, then one row per id, first write winning."""
     rows, rejects = flat.traffic_incidents(records.selectExpr(*RAW_FIELDS, "poll_id", "fetched_at"))
-    warehouse.append_new("traffic_quarantine", rejects)
+    warehouse.append_rejects("traffic_quarantine", rejects)
     warehouse.append_new("traffic_incidents", rows)
 
 
@@ -211,7 +213,8 @@ def topic_incidents_cte(source: str = "incident_topic") -> str:
     return f"""
 decoded AS ({decoded_messages_sql(source)}),
 timed AS (SELECT *, {_q.crash_ts()} AS ts FROM decoded),
-classified AS (SELECT * EXCLUDE (reason), coalesce(reason, {_q.lenient_reason()}) AS reason FROM timed),
+classified AS (SELECT * EXCLUDE (reason), coalesce(reason, {_q.lenient_reason()},
+               CASE WHEN incident_id IS NULL THEN '{MISSING_ID}' END) AS reason FROM timed),
 firsts AS (SELECT * FROM classified WHERE reason IS NULL AND incident_id IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY arrival, "partition", "offset") = 1),
 tinc AS (SELECT incident_id, ts AS crash_ts, {LOCATION_KEY_SQL} AS location_id, d_borough AS borough,

@@ -76,8 +76,8 @@ TABLES: dict[str, TableSpec] = {
     "dim_vehicle": TableSpec(S.DIM_VEHICLE_SCHEMA, ("vehicle_id",)),
     "dim_contributing_factor": TableSpec(S.DIM_FACTOR_SCHEMA, ("factor_id",)),
     "traffic_incidents": TableSpec(S.TRAFFIC_INCIDENTS_SCHEMA, ("id",)),
-    # Quarantines are keyed by their unit of replay: a whole poll for landed
-    # records, a record's place for pages and topic messages.
+    # Pages and topic messages are quarantined by their place. Landed records have
+    # none: their poll only narrows down which held rows to compare.
     "quarantine": TableSpec(QUARANTINE_SCHEMA, ("poll_id",)),
     "traffic_quarantine": TableSpec(QUARANTINE_SCHEMA, ("poll_id",)),
     "feed_quarantine": TableSpec(FEED_QUARANTINE_SCHEMA, ("page_id", "position")),
@@ -144,18 +144,14 @@ class Warehouse:
 
         ``batch`` must already be unique on the key (builders guarantee it;
         ``append_first`` makes it so). Rows with a null key part are never
-        written. Only the key column of the target is read, so the anti-join's
-        target side is as narrow as possible; adaptive execution broadcasts it
-        when it is measured small. With ``returning`` the appended rows are
-        staged first and returned.
+        written. With ``returning`` the appended rows are staged first and returned.
         """
         spec = TABLES[name]
         key = key or spec.key
         rows = batch.select(*spec.schema.fieldNames())
         for k in key:
             rows = rows.where(F.col(k).isNotNull())
-        if self.exists(name):
-            rows = rows.join(self.read(name).select(*key), list(key), "left_anti")
+        rows = self._without_held(name, rows, list(key))
         rows = rows.select(*spec.schema.fieldNames())
         if not returning:
             rows.write.mode("append").parquet(self.path(name))
@@ -164,6 +160,30 @@ class Warehouse:
         staged.write.mode("append").parquet(self.path(name))
         return staged
 
+    def _without_held(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """``rows`` whose key ``name`` lacks.
+
+        The keys already held are found first, by a semi-join whose small side is
+        the batch. So a small batch is sent to the target's key column, which
+        is neither shuffled nor sorted however large it has grown.
+        """
+        if not self.exists(name):
+            return rows
+        held = self.read(name).select(*key).join(rows.select(*key), key, "left_semi")
+        return rows.join(held, key, "left_anti")
+
+    def append_rejects(self, name: str, rejects: DataFrame) -> None:
+        """Quarantine rejected records of landed polls.
+
+        Rows that ``name`` already holds for these polls are not added again, so a
+        reload adds nothing; later rejects of a known poll and equal rows are kept.
+        """
+        rejects = rejects.select(*TABLES[name].schema.fieldNames())
+        if self.exists(name):
+            held = self.read(name).join(rejects.select("poll_id").distinct(), "poll_id", "left_semi")
+            rejects = rejects.exceptAll(held.select(*rejects.columns))
+        rejects.write.mode("append").parquet(self.path(name))
+
     def append_first(self, name: str, batch: DataFrame, order: list[str]) -> DataFrame:
         """Append a batch that may repeat keys: per key the first row by ``order`` wins.
 
@@ -196,18 +216,21 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path), path
 
     def stage_once(self, df: DataFrame, path: str) -> DataFrame:
-        """Stage ``df`` at ``path`` unless a complete copy is already there.
+        """Stage ``df`` below ``path`` unless a complete copy is already there.
 
         Used for replays: a micro-batch re-run after a crash reuses the set it
         froze the first time instead of recomputing it against tables it has
         since changed.
         """
-        if not self.path_exists(f"{path}/_SUCCESS"):
-            if self.path_exists(path):
-                raise RuntimeError(f"incomplete staging folder {path}; remove it to re-run")
-            self._made.append(path)
-            df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        fs, pattern = self._fs(f"{path}/*/_SUCCESS")
+        complete = sorted(found.getPath().getParent().toString() for found in fs.globStatus(pattern) or [])
+        if complete:
+            return self.spark.read.schema(df.schema).parquet(complete[0])
+        # An attempt that a crash cut short stays where it is; this one gets its own folder.
+        attempt = f"{path}/{uuid.uuid4().hex[:12]}"
+        self._made.append(path)
+        df.write.mode("errorifexists").parquet(attempt)
+        return self.spark.read.schema(df.schema).parquet(attempt)
 
     def release(self, path: str) -> None:
         """Remove a staging folder made in this run."""
@@ -217,10 +240,7 @@ class Warehouse:
 
     def new_incidents(self, incidents: DataFrame) -> DataFrame:
         """Incidents whose key the fact does not hold yet."""
-        if not self.exists("fact_incidents"):
-            return incidents
-        keys = self.read("fact_incidents").select("incident_id")
-        return incidents.join(keys, "incident_id", "left_anti")
+        return self._without_held("fact_incidents", incidents, ["incident_id"])
 
     def load_staged(self, staged: DataFrame) -> None:
         """Append the four dimensions, then the fact, from staged new incidents.

@@ -47,15 +47,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_dir(spark)
-
-
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/crashstar/{label}-{uuid.uuid4().hex[:12]}"

@@ -16,16 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crashstar.schemas import RAW_FIELDS, RAW_SCHEMA
+from crashstar.sources.topic import one_value_sql
 
-_GOOD_BODY = "status = 200 AND body rlike r'\\][\\t\\n\\r ]*\\z'"
+_GOOD_BODY = f"status = 200 AND body rlike r'\\][\\t\\n\\r ]*\\z' AND {one_value_sql('body')}"
 _ELEMENTS = "from_json(body, 'array<string>')"
 
 
 def page_problem_sql() -> str:
     """'http_<status>' for non-200 pages, 'malformed_body' for unparsable 200 pages, else null.
 
-    ``from_json`` ignores text after the first value, so a good body must also
-    end with the closing bracket.
+    A good body ends with the closing bracket of its one array.
     """
     return (
         "CASE WHEN status <> 200 THEN 'http_' || CAST(status AS STRING) "

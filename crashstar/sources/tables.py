@@ -34,31 +34,18 @@ SPREAD_KEYS = {
 }
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan that has fewer partitions than the session has cores.
-
-    A small landing file (one Parquet row group) is read by a single task,
-    which would leave the per-row parsing on one core. Such a scan is hash
-    partitioned on ``keys`` over ``defaultParallelism`` partitions (hashing
-    needs no sort, unlike round-robin). Large inputs already split into at
-    least that many partitions and are returned unchanged, so on a cluster this
-    adds no shuffle where the data is big.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read landed table ``name`` from ``folder`` with its declared schema.
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read landed table ``name`` from ``folder`` with its declared schema."""
+    ``partitions`` spreads the rows evenly over so many partitions, for files
+    whose few row groups would leave most cores idle; by default the scan stays
+    as the files give it.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(folder, name))
-    if spread_small and name in SPREAD_KEYS:
-        return spread(df, SPREAD_KEYS[name])
-    return df
+    return df.repartition(partitions, *SPREAD_KEYS[name]) if partitions else df
 
 
 def collision_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,16 @@ def value_text_sql(value: str = "value") -> str:
     return f"make_valid_utf8(CAST({value} AS STRING))"
 
 
+def one_value_sql(text: str) -> str:
+    """True if ``text`` is one JSON value and nothing after it.
+
+    Spark's parser ignores what follows the first value. Here the text is put into
+    an object before a mark that it can't contain, which is found only if the
+    text ends where its value does.
+    """
+    return f"""from_json(concat('{{"v":', {text}, ',"end":"', md5({text}), '"}}'), 'end string').end = md5({text})"""
+
+
 def malformed_sql(value: str = "value") -> str:
     """True unless ``value`` is valid UTF-8 holding exactly one JSON object.
 
@@ -30,7 +40,7 @@ def malformed_sql(value: str = "value") -> str:
     text = f"CAST({value} AS STRING)"
     return (
         f"({value} IS NULL OR NOT coalesce(is_valid_utf8({text}), false) OR json_object_keys({text}) IS NULL "
-        f"OR NOT coalesce({text} rlike r'\\}}[\\t\\n\\r ]*\\z', false))"
+        f"OR NOT coalesce({text} rlike r'\\}}[\\t\\n\\r ]*\\z' AND {one_value_sql(text)}, false))"
     )
 
 

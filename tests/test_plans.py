@@ -5,6 +5,7 @@ import pytest
 from crashstar import jobs
 from crashstar.operators import star, views
 from crashstar.plans import loading
+from crashstar.plans.warehouse import Warehouse
 from crashstar.sources import tables
 
 
@@ -35,14 +36,14 @@ def test_no_python_or_cartesian_operators(spark, small, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):
-    # A large input is not spread, so only the referenced columns are read.
-    records = tables.read_table(spark, small, "collision_records", spread_small=False)
+    # Only the referenced columns are read.
+    records = tables.read_table(spark, small, "collision_records")
     increment = records.where("poll_id BETWEEN 100 AND 200").select("poll_id", "crash_date")
     text = plan_text(increment)
     assert "PushedFilters: [IsNotNull(poll_id), GreaterThanOrEqual(poll_id,100), LessThanOrEqual(poll_id,200)]" in text
     assert "ReadSchema: struct<crash_date:string,poll_id:bigint>" in text
-    # A spread small scan still pushes the filter below its repartition.
-    spread = tables.collision_records(spark, small).where("poll_id BETWEEN 100 AND 200")
+    # A scan that is spread pushes the filter below its repartition.
+    spread = tables.read_table(spark, small, "collision_records", partitions=8).where("poll_id BETWEEN 100 AND 200")
     assert "GreaterThanOrEqual(poll_id,100)" in plan_text(spread)
 
 
@@ -57,3 +58,12 @@ def test_views_read_only_needed_columns(spark, small):
 def test_dedup_combines_before_the_shuffle(spark, small):
     text = plan_text(star.incidents_from_records(tables.collision_records(spark, small)))
     assert "partial_min" in text
+
+
+def test_small_append_does_not_shuffle_the_target(spark, scratch):
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    held = spark.range(200_000).selectExpr("CAST(id AS STRING) AS vehicle_id", "'Sedan' AS vehicle_type", "1 AS vehicle_position", "'i' AS incident_id")
+    warehouse.append_new("dim_vehicle", held)
+    batch = held.where("vehicle_id IN ('5', '7')")
+    plan = plan_text(warehouse._without_held("dim_vehicle", batch, ["vehicle_id"]))
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
