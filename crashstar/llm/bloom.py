@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashstar.llm.lineage import cut
 from crashstar.llm.text_arrays import mix
 
 SEGMENT_BITS = 22
@@ -70,6 +71,6 @@ def build(keys: DataFrame, column: str, size_log2: int) -> BloomFilter:
 
     routed = keys.where(F.col(column).isNotNull()).select(F.col(column).alias("key"), F.shiftrightunsigned(column, 64 - parts).alias("segment"))
     segments = np.zeros((1 << parts, 1 << (SEGMENT_BITS - 3)), np.uint8)
-    for row in routed.repartition("segment").mapInArrow(run, "segment long, bits binary").toLocalIterator():
+    for row in cut(routed.repartition("segment").mapInArrow(run, "segment long, bits binary")).toLocalIterator():
         segments[row.segment] |= np.frombuffer(bytes(row.bits), np.uint8)
     return BloomFilter(segments)
