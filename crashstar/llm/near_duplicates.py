@@ -5,7 +5,7 @@
 2. Signatures that agree in a band meet in a bucket. A bucket of n documents
    gives n - 1 pairs, each member with the bucket's leader, never all pairs.
 3. Pairs are confirmed on their full sets, and links are merged to components.
-   Buckets that still hold several components choose another leader and try
+   Buckets that still hold several components choose further leaders and try
    again, for documents whose only link was not to the first leader.
 """
 
@@ -25,6 +25,8 @@ from crashstar.llm.text_arrays import mix, pieces
 WIDTH, MIN_PERCENT = 5, 80
 #: How often buckets choose a leader.
 ROUNDS = 3
+#: Leaders that a bucket has in every round after the first.
+LATER_LEADERS = 6
 
 
 def describe(documents: DataFrame, width: int) -> DataFrame:
@@ -90,15 +92,21 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(buckets: DataFrame, labels: DataFrame | None, salt: int) -> DataFrame:
-    """(a, b), a < b: each member of a bucket with its leader, unless they are already in one component."""
+    """(a, b), a < b: each member of a bucket with its leaders, unless they are already in one component.
+
+    The first leader is the smallest document, later ones are drawn at random.
+    """
     if labels is not None:
         buckets = buckets.join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     else:
         buckets = buckets.withColumn("component_id", F.col("doc_id"))
-    rank = F.col("doc_id") if not salt else F.xxhash64("doc_id", "bucket", F.lit(salt))
-    leaders = buckets.groupBy("bucket").agg(
-        F.min(F.struct(rank.alias("rank"), "doc_id", "component_id")).alias("first"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
-    ).where("low < high").select("bucket", F.col("first.doc_id").alias("leader"), F.col("first.component_id").alias("led"))
+    ranks = [F.xxhash64("doc_id", "bucket", F.lit(salt), F.lit(k)) for k in range(LATER_LEADERS)] if salt else [F.col("doc_id")]
+    firsts = F.array(*[F.min(F.struct(rank.alias("rank"), "doc_id", "component_id")) for rank in ranks])
+    leaders = (
+        buckets.groupBy("bucket").agg(firsts.alias("firsts"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        .where("low < high").select("bucket", F.explode("firsts").alias("first"))
+        .select("bucket", F.col("first.doc_id").alias("leader"), F.col("first.component_id").alias("led"))
+    )
     return (
         buckets.join(leaders, "bucket").where("component_id <> led")
         .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
