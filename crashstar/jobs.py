@@ -7,11 +7,10 @@ session's shared checkpoint folder and return the loaded table read back.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashstar.operators import flat, normalize, paging, quality, star, validate, views
+from crashstar.operators import flat, normalize, paging, quality, reports, star, validate, views
 from crashstar.plans import loading
 from crashstar.plans.warehouse import Warehouse
 from crashstar.session import checkpoint_dir, new_work_dir
@@ -29,11 +28,11 @@ def _ensure_shared_folder(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
 
 
-def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A new, empty warehouse under the shared checkpoint folder."""
+def new_warehouse(spark: SparkSession, label: str, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, or a new, empty one under the shared checkpoint folder."""
     _ensure_shared_folder(spark)
     # Tables are created by their first append; reads of a missing table are empty.
-    return Warehouse(spark, new_work_dir(spark, label))
+    return Warehouse(spark, root or new_work_dir(spark, label))
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +89,21 @@ def repolled_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repolled_collisions(_records(spark, folder))
 
 
+def quarantine_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects per validator, reason and month of landing, with their share of all records."""
+    return quality.quarantine_reason_trend(_records(spark, folder))
+
+
+def late_crash_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that landed more than a day after the crash, by the past month they change."""
+    return reports.late_crash_report(_records(spark, folder))
+
+
+def crash_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and casualties per cell of a hundredth of a degree."""
+    return reports.crash_hotspots(_records(spark, folder))
+
+
 # Normalisation --------------------------------------------------------------------
 
 
@@ -158,9 +172,9 @@ def vehicle_factor_pairs(spark: SparkSession, folder: str) -> DataFrame:
 # Warehouse loads -----------------------------------------------------------------------
 
 
-def load_warehouse(spark: SparkSession, folder: str, mode: str = validate.LENIENT) -> Warehouse:
-    """Batch-load the landed collision records into a new warehouse and return it."""
-    wh = new_warehouse(spark, f"warehouse-{mode}")
+def load_warehouse(spark: SparkSession, folder: str, mode: str = validate.LENIENT, root: str | None = None) -> Warehouse:
+    """Batch-load the landed collision records into the warehouse at ``root`` (default: a new one) and return it."""
+    wh = new_warehouse(spark, f"warehouse-{mode}", root)
     loading.load_collision_records(wh, _records(spark, folder), mode)
     return wh
 
@@ -179,6 +193,13 @@ def batch_load_warehouse_strict(spark: SparkSession, folder: str) -> DataFrame:
 QUARTER_OF_POLLS = 13 * 7 * 144
 
 
+def load_next_increments(spark: SparkSession, folder: str, root: str, max_increments: int | None = None) -> DataFrame:
+    """Scheduled run: load the polls that the warehouse at ``root`` has not seen yet; returns its fact table."""
+    wh = new_warehouse(spark, "scheduled", root)
+    loading.load_increments(wh, _records(spark, folder), QUARTER_OF_POLLS, max_increments)
+    return wh.fact()
+
+
 def incremental_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load poll increments, stopping after two and resuming from recorded progress."""
     wh = new_warehouse(spark, "incremental")
@@ -335,35 +356,26 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return run_topic_stream(spark, folder).read("topic_quarantine")
 
 
+def _stream_dimension(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    wh = new_warehouse(spark, f"stream-{table}")
+    source = _topic_stream(spark, folder)
+    topic_stream.start_dimension_stream(source, wh, f"{wh.root}/_checkpoint", table).awaitTermination()
+    return wh.read(table)
+
+
 def stream_dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
-    """Vehicle rows appended per micro-batch by the stateless vehicle stream."""
-    wh = new_warehouse(spark, "stream-vehicle")
-    topic_stream.start_dim_vehicle_stream(_topic_stream(spark, folder), wh, f"{wh.root}/_checkpoint").awaitTermination()
-    return wh.read("dim_vehicle")
+    """Vehicle rows of every incident's first message, appended per micro-batch."""
+    return _stream_dimension(spark, folder, "dim_vehicle")
 
 
 def stream_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Crash minutes emitted once across batches by the deduplicating date stream."""
-    wh = new_warehouse(spark, "stream-date")
-    target = wh.path("dim_date_stream")
-    topic_stream.start_dim_date_stream(_topic_stream(spark, folder), target, f"{wh.root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(target)
+    """Crash minutes, each emitted once across batches and restarts, without state in the stream."""
+    return _stream_dimension(spark, folder, "dim_date")
 
 
 def stream_dim_contributing_factor(spark: SparkSession, folder: str) -> DataFrame:
-    """Factor pairs emitted once across batches by the deduplicating factor stream."""
-    wh = new_warehouse(spark, "stream-factor")
-    target = wh.path("dim_factor_stream")
-    topic_stream.start_dim_factor_stream(_topic_stream(spark, folder), target, f"{wh.root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(target)
-
-
-def stream_dim_date_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Date dimension from the stream whose dedup memory is bounded by arrival time."""
-    wh = new_warehouse(spark, "stream-date-bounded")
-    q = topic_stream.start_dim_date_bounded_stream(_topic_stream(spark, folder), wh, f"{wh.root}/_checkpoint")
-    q.awaitTermination()
-    return wh.read("dim_date")
+    """Factor descriptions by position, each emitted once across batches and restarts."""
+    return _stream_dimension(spark, folder, "dim_contributing_factor")
 
 
 # Admin user list -----------------------------------------------------------------------

@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashstar.functions import sql_expressions as _q
-from crashstar.functions.parsing import crash_ts_sql
-from crashstar.operators.validate import STRICT_REASON_SQL, outcome_sql, require_date_time, strict_reason_sql
+from crashstar.functions.keys import key_sql
+from crashstar.functions.parsing import crash_ts_sql, lenient_reason_sql
+from crashstar.operators.flat import CHECK_COLUMN_LIMITS_SQL, column_limits_reason_sql
+from crashstar.operators.validate import (
+    REQUIRE_DATE_TIME_SQL,
+    STRICT_REASON_SQL,
+    VALIDATE_STRICT_SQL,
+    outcome_sql,
+    require_date_time,
+    strict_reason_sql,
+)
 from crashstar.schemas import RAW_FIELDS
 
 
@@ -43,30 +52,21 @@ def repolled_collisions(records: DataFrame) -> DataFrame:
     """Collisions delivered more than once, and how many distinct versions arrived.
 
     Versions are distinct combinations of the 28 raw fields (nulls equal, exact
-    text). Grouping first by collision id and all fields collapses verbatim
-    repeats map-side, so a collision re-polled many times shuffles one row per
-    version and input partition, not one per delivery.
+    text), told apart by a digest. One pass: repeats within a poll collapse before
+    they are shuffled, so a hot collision sends one row per poll and version.
     """
     ids = records.where("collision_id IS NOT NULL AND collision_id <> ''")
-    per_version = ids.groupBy(*RAW_FIELDS).agg(
+    versions = ids.selectExpr("collision_id", "poll_id", "fetched_at", f"{key_sql('version', *RAW_FIELDS)} AS _version")
+    per_poll = versions.groupBy("collision_id", "poll_id", "_version").agg(
         F.expr("count(1) AS _n"), F.expr("min(fetched_at) AS _first"), F.expr("max(fetched_at) AS _last")
     )
-    agg = per_version.groupBy("collision_id").agg(
-        F.expr("sum(_n) AS deliveries"),
-        F.expr("count(1) AS versions"),
+    return per_poll.groupBy("collision_id").agg(
+        F.expr("CAST(sum(_n) AS BIGINT) AS deliveries"),
+        F.expr("count(DISTINCT poll_id) AS polls"),
+        F.expr("count(DISTINCT _version) AS versions"),
         F.expr("min(_first) AS first_fetched_at"),
         F.expr("max(_last) AS last_fetched_at"),
-    )
-    repeated = agg.where("deliveries > 1")
-    polls = ids.groupBy("collision_id").agg(F.expr("count(DISTINCT poll_id) AS polls"))
-    return repeated.join(polls, "collision_id").selectExpr(
-        "collision_id",
-        "CAST(deliveries AS BIGINT) AS deliveries",
-        "CAST(polls AS BIGINT) AS polls",
-        "CAST(versions AS BIGINT) AS versions",
-        "first_fetched_at",
-        "last_fetched_at",
-    )
+    ).where("deliveries > 1")
 
 
 def validator_agreement(records: DataFrame) -> DataFrame:
@@ -86,8 +86,39 @@ def ingest_counts(records: DataFrame) -> DataFrame:
     return checked.groupBy("poll_id", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
+def quarantine_reason_trend(records: DataFrame) -> DataFrame:
+    """Rejects per validator, reason and month of landing, with all records of that month and the share.
+
+    A reason that occurs in any month has a row for every month in which records
+    landed, so a fall to 0 shows. Only grouped counts are joined.
+    """
+    timed = records.selectExpr("*", f"{crash_ts_sql()} AS _ts")
+    reasons = f"""map('lenient', {lenient_reason_sql()}, 'strict', {strict_reason_sql('_ts')}, 'flat', {column_limits_reason_sql()})"""
+    judged = timed.selectExpr("trunc(to_date(fetched_at), 'MM') AS month", f"explode({reasons}) AS (validator, reason)")
+    counts = judged.groupBy("validator", "reason", "month").agg(F.count("*").alias("n"))
+    fetched = counts.groupBy("validator", "month").agg(F.sum("n").alias("fetched"))
+    occurring = counts.where("reason IS NOT NULL").select("validator", "reason").distinct()
+    return occurring.join(fetched, "validator").join(counts, ["validator", "reason", "month"], "left").selectExpr(
+        "validator", "reason", "month", "coalesce(n, 0) AS rejected", "fetched", "coalesce(n, 0) / fetched AS share"
+    )
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
+QUARANTINE_REASON_TREND_SQL = f"""
+WITH judged AS (
+    SELECT 'lenient' AS validator, reason, fetched_at FROM ({REQUIRE_DATE_TIME_SQL})
+    UNION ALL SELECT 'strict', reason, fetched_at FROM ({VALIDATE_STRICT_SQL})
+    UNION ALL SELECT 'flat', reason, fetched_at FROM ({CHECK_COLUMN_LIMITS_SQL})),
+monthly AS (SELECT validator, reason, CAST(date_trunc('month', fetched_at) AS DATE) AS month FROM judged),
+pairs AS (SELECT DISTINCT validator, reason FROM monthly WHERE reason IS NOT NULL),
+totals AS (SELECT validator, month, count(*) AS fetched FROM monthly GROUP BY ALL)
+SELECT p.validator, p.reason, t.month, count(m.reason) AS rejected, t.fetched, count(m.reason) / t.fetched AS share
+FROM pairs p JOIN totals t ON t.validator = p.validator
+LEFT JOIN monthly m ON m.validator = p.validator AND m.reason = p.reason AND m.month = t.month
+GROUP BY p.validator, p.reason, t.month, t.fetched
+"""
+
 INGEST_COUNTS_SQL = f"""
 WITH r AS (SELECT *, {_q.crash_ts()} AS ts FROM collision_records)
 SELECT poll_id, coalesce({_q.lenient_reason()}, 'accepted') AS outcome, count(*) AS n FROM r GROUP BY ALL

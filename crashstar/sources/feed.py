@@ -20,6 +20,9 @@ from crashstar.sources.topic import one_value_sql
 
 _GOOD_BODY = f"status = 200 AND body rlike r'\\][\\t\\n\\r ]*\\z' AND {one_value_sql('body')}"
 _ELEMENTS = "from_json(body, 'array<string>')"
+# Only a page with a string that may hold an object needs the types of its elements.
+_MAY_HOLD_TEXT = r"""body rlike r'[\[,][\t\n\r ]*"[\t\n\r ]*[{\\]'"""
+_TYPED = f"CASE WHEN {_GOOD_BODY} AND {_MAY_HOLD_TEXT} THEN from_json(body, 'array<variant>') END"
 
 
 def page_problem_sql() -> str:
@@ -45,18 +48,19 @@ def read_feed_pages(pages: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
 
     A JSON string is taken as is; a number as its JSON text; null or an absent
     key gives null; unknown keys are ignored. An element that is not an object
-    gives a row whose 28 fields are all null. ``keep`` passes page columns
-    (e.g. ``requested_at``) through.
+    gives a row whose 28 fields are all null, also if it is a string that holds an
+    object's text (unless a record of its page repeats a key). ``keep`` passes
+    page columns (e.g. ``requested_at``) through.
     """
     # A page that is not 200, or whose body is not one complete array, yields a
     # null array and so no rows; the body is parsed once.
-    exploded = pages.selectExpr(
-        "page_id", *keep, f"posexplode(CASE WHEN {_GOOD_BODY} THEN {_ELEMENTS} END) AS (_pos, _element)"
+    exploded = pages.selectExpr("*", f"transform({_TYPED}, e -> schema_of_variant(e)) AS _types").selectExpr(
+        "page_id", *keep, "_types", f"posexplode(CASE WHEN {_GOOD_BODY} THEN {_ELEMENTS} END) AS (_pos, _element)"
     )
     parsed = exploded.selectExpr(
         "page_id",
         "CAST(_pos + 1 AS INT) AS position",
-        f"from_json(_element, '{RAW_SCHEMA.simpleString()}') AS _record",
+        f"from_json(CASE WHEN get(_types, _pos) = 'STRING' THEN NULL ELSE _element END, '{RAW_SCHEMA.simpleString()}') AS _record",
         *keep,
     )
     return parsed.selectExpr("page_id", "position", *[f"_record.{f} AS {f}" for f in RAW_FIELDS], *keep)

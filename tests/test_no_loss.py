@@ -96,5 +96,12 @@ def test_late_arrivals_reach_the_bounded_date_stream(spark, scratch):
         batch = messages(spark, [incident(i, day)], first_offset=i).selectExpr("* EXCEPT (timestamp)", f"TIMESTAMP_NTZ'2024-05-01 {hour:02}:00:00' AS timestamp")
         batch.select("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type").write.mode("append").parquet(source)
         stream = topic.read_topic_stream(spark, source)
-        topic_stream.start_dim_date_bounded_stream(stream, warehouse, f"{scratch}/checkpoint").awaitTermination()
+        topic_stream.start_dimension_stream(stream, warehouse, f"{scratch}/checkpoint", "dim_date").awaitTermination()
     assert warehouse.read("dim_date").count() == 3
+
+
+def test_text_of_an_object_is_not_a_record(spark):
+    # Made up for the test: a record, a string that holds a record's text, and a number.
+    body = r'''[{"borough":"BRONX"}, "{\"borough\":\"QUEENS\"}", 3]'''
+    pages = spark.createDataFrame([(1, 1, 200, body)], "page_id long, poll_id long, status int, body string")
+    assert [(r.position, r.borough) for r in feed.read_feed_pages(pages).orderBy("position").collect()] == [(1, "BRONX"), (2, None), (3, None)]

@@ -94,3 +94,47 @@ def test_topic_backfill_is_idempotent(spark, folder):
     loading.load_topic(wh, messages)
     assert snapshot(wh, names) == first
     assert_keys_unique(wh)
+
+
+def test_scheduled_runs_resume_on_a_lasting_warehouse(spark, small, scratch):
+    root = f"{scratch}/lasting"
+    first = jobs.load_next_increments(spark, small, root, max_increments=1).count()
+    loaded = jobs.load_next_increments(spark, small, root)
+    assert 0 < first < loaded.count()
+    assert rows(loaded) == rows(jobs.batch_load_warehouse(spark, small))
+
+
+def test_strict_load_is_part_of_the_lenient_one(spark, small):
+    strict = jobs.load_warehouse(spark, small, "strict")
+    lenient_ids = jobs.batch_load_warehouse(spark, small).select("incident_id")
+    assert strict.fact().join(lenient_ids, "incident_id", "left_anti").isEmpty()
+    expected = jobs.validate_strict(spark, small).where("reason IS NOT NULL").select("reason")
+    assert rows(strict.read("quarantine").select("reason")) == rows(expected)
+
+
+def test_flat_table_reload_adds_nothing(spark, small, scratch):
+    wh = jobs.new_warehouse(spark, "flat", f"{scratch}/flat")
+    records = tables.collision_records(spark, small)
+    loading.load_traffic_incidents(wh, records)
+    before = wh.read("traffic_incidents").count(), wh.read("traffic_quarantine").count()
+    loading.load_traffic_incidents(wh, records)
+    assert before == (wh.read("traffic_incidents").count(), wh.read("traffic_quarantine").count())
+    assert before[0] > 0
+
+
+def test_every_feed_record_is_published_or_quarantined(spark, small):
+    published = jobs.feed_to_topic(spark, small).select("page_id", "position")
+    rejected = loading.feed_records(tables.feed_pages(spark, small)).where("reason IS NOT NULL").select("page_id", "position")
+    assert rows(published) + rows(rejected) == rows(jobs.read_feed_pages(spark, small).select("page_id", "position"))
+
+
+def test_refreshed_views_follow_the_warehouse(spark, small, scratch):
+    root = f"{scratch}/views"
+    jobs.load_next_increments(spark, small, root, max_increments=1)
+    wh = jobs.new_warehouse(spark, "views", root)
+    loading.refresh_views(wh)
+    jobs.load_next_increments(spark, small, root)
+    refreshed = loading.refresh_views(wh)
+    expected = loading.compute_views(jobs.load_warehouse(spark, small))
+    for name, view in refreshed.items():
+        assert rows(view) == rows(expected[name]), name
