@@ -10,6 +10,7 @@ from crashstar.operators import flat, normalize, star, validate, views
 from crashstar.functions.arrays import pair_by_position
 from crashstar.schemas import COLLISION_RECORDS_SCHEMA, COUNT_FIELDS, RAW_FIELDS
 from crashstar.sources import topic
+from crashstar.operators.reports import degrees_sql
 
 
 def record(**changes):
@@ -191,3 +192,10 @@ def test_pairs_follow_the_shorter_list(spark):
     df = spark.createDataFrame([("i", ["Sedan", "Bus", "Van"], ["Glare", "Unspecified"])], "incident_id string, vehicle_types array<string>, contributing_factors array<string>")
     got = [tuple(r) for r in pair_by_position(df, "vehicle_types", "contributing_factors", "vehicle_type", "factor_description", "incident_id").collect()]
     assert got == [("i", 1, "Sedan", "Glare"), ("i", 2, "Bus", "Unspecified")]
+
+
+def test_degrees_keep_their_cell_and_limit(spark):
+    corners = {"-74.001": "-74.01", "40.70": "40.70", "+007": "7.00", "-0.00" + "0" * 40 + "1": "-0.01", "90.0000001": None, "1.": None, ".5": None, "4 ": None}
+    frame = spark.createDataFrame([(c,) for c in corners], "c string")
+    found = frame.selectExpr("c", f"CAST(CAST(floor({degrees_sql('c', 90)}, 2) AS DECIMAL(5,2)) AS STRING) AS corner").collect()
+    assert dict(map(tuple, found)) == corners
