@@ -1,10 +1,10 @@
 """Toxicity from two class-conditional Kneser-Ney models.
 
 One bigram model is learned from toxic texts and one from ordinary texts. Both
-discount their counts and back off to the same continuation counts, gathered
-from both classes, so that rare expressions say the same in either model and
-only words typical of a class tell the two apart. A text's score compares the
-length-normalised log-likelihoods under the two models.
+discount their counts and back off to the same estimates, gathered from both
+classes, so that rare expressions say nearly the same in either model and the
+more often a class uses an expression, the more it tells the two apart. A text's
+score compares the length-normalised log-likelihoods under the two models.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from crashstar.llm.text_arrays import LETTERS, Texts, mix, pieces
 #: Most labelled texts of each class that the models are fitted on.
 SAMPLE_PER_CLASS = 1500
 DISCOUNT = 0.75
-#: A word or pair that follows fewer different words than this is rare: neither model
-#: counts it, both use the shared backoff. Copies of one text don't make its words common.
-RARE_BELOW = 30
+#: Observations that the shared backoff is worth for each expression, besides what discounting leaves
+#: to it. They keep an expression met once from telling the classes apart as one met often does.
+STRENGTH = 0.5
 TOXIC = 0.7
 #: Log ratio from which an expression is typical of a class. Below it both models share one
 #: estimate, else the language or subject of the labelled texts would count as toxic.
@@ -75,31 +75,39 @@ class Models:
         return 1 / (1 + np.exp(-np.clip(self.line[0] * self.gaps(texts) + self.line[1], -30, 30)))
 
 
-def _counts(keys: np.ndarray, before: np.ndarray, toxic: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Ordinary and toxic counts of the sorted keys ``among``; 0 for rare ones."""
-    at = np.searchsorted(among, keys)
-    _, first = np.unique(mix(before) ^ keys, return_index=True)
-    follows = np.bincount(at[first], minlength=len(among))
-    found = np.stack([np.bincount(at[~toxic], minlength=len(among)), np.bincount(at[toxic], minlength=len(among))])
-    return np.where(follows < RARE_BELOW, 0, found).astype(np.float64)
+def _counts(among: np.ndarray, keys: np.ndarray, owner: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """In how many ordinary and toxic texts each of the sorted keys ``among`` occurs."""
+    found = np.unique(np.searchsorted(among, keys) * len(label) + owner)
+    toxic = label[found % max(1, len(label))] == 1
+    return np.stack([np.bincount(found[of] // max(1, len(label)), minlength=len(among)) for of in (~toxic, toxic)]).astype(np.float64)
+
+
+def _smoothed(counts: np.ndarray, history: np.ndarray, backoff: np.ndarray, strength: float) -> np.ndarray:
+    """Kneser-Ney estimate of each expression after its history; the backoff alone after a history without counts."""
+    after = lambda x: np.bincount(history, x)[history]
+    total, extra = after(counts), strength * after(np.ones(len(counts)))
+    found = np.maximum(counts - DISCOUNT, 0) + (after(np.minimum(counts, DISCOUNT)) + extra) * backoff
+    return np.where(total > 0, found / np.maximum(1, total + extra), backoff)
 
 
 def fit_models(texts: Texts, label: np.ndarray) -> Models:
+    """Models of the distinct texts: copies of one don't make its expressions common."""
+    label = np.asarray(label)
+    _, originals = np.unique(texts.hashes(texts.offsets[:-1], texts.offsets[1:]), return_index=True)
     owner, word, before, pair = _ngrams(texts)
-    toxic = np.asarray(label)[owner] == 1
-    words, first = np.unique(word, return_index=True)
-    pairs, pair_first = np.unique(pair, return_index=True)
-    # Shared: after how many different words a word was met, in either class; one more for all unseen words.
-    shared = np.bincount(np.searchsorted(words, word[pair_first]), minlength=len(words)) / (len(pairs) + 1)
-    per_word = _counts(word, before, toxic, words)
-    p_word = _discounted(per_word, per_word.sum(axis=1, keepdims=True)) + _spare(per_word) * shared
-    per_pair = _counts(pair, np.roll(before, 1), toxic, pairs)
-    seen = per_pair.any(axis=0)
-    pairs, pair_first, per_pair = pairs[seen], pair_first[seen], per_pair[:, seen]
-    _, h = np.unique(before[pair_first], return_inverse=True)
-    per_history = np.stack([np.bincount(h, c, h.max(initial=-1) + 1) for c in per_pair])
-    spare = np.bincount(h, np.minimum(per_pair, DISCOUNT).sum(axis=0)) / np.maximum(1, per_history.sum(axis=0))
-    p_pair = _discounted(per_pair, per_history[:, h]) + spare[h] * p_word[:, np.searchsorted(words, word[pair_first])]
+    own = np.isin(owner, originals)
+    owner, word, before, pair = owner[own], word[own], before[own], pair[own]
+    words, (pairs, pair_first) = np.unique(word), np.unique(pair, return_index=True)
+    last, (_, history) = np.searchsorted(words, word[pair_first]), np.unique(before[pair_first], return_inverse=True)
+    none = np.zeros(len(words), np.int64)
+    per_word, per_pair = _counts(words, word, owner, label), _counts(pairs, pair, owner, label)
+    # After how many different words a word was met, in either class; one more for all unseen words.
+    follows = np.bincount(last, minlength=len(words)) / (len(pairs) + 1)
+    shared_word = _smoothed(per_word.sum(axis=0), none, follows, 0)
+    p_word = np.stack([_smoothed(c, none, shared_word, STRENGTH) for c in per_word])
+    shared_pair = _smoothed(per_pair.sum(axis=0), history, shared_word[last], 0)
+    # A rare pair says as much about the class as its last word does.
+    p_pair = np.stack([_smoothed(c, history, shared_pair * (p / shared_word)[last], STRENGTH) for c, p in zip(per_pair, p_word)])
 
     def gap(p: np.ndarray) -> np.ndarray:
         found = np.log(p[1]) - np.log(p[0])
@@ -108,16 +116,6 @@ def fit_models(texts: Texts, label: np.ndarray) -> Models:
     return Models(pairs, gap(p_pair), words, gap(p_word), np.array([1.0, 0.0]))
 
 
-def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(1, totals)
-
-
-def _spare(counts: np.ndarray) -> np.ndarray:
-    """What discounting leaves of each class for the backoff; all of a class without counts."""
-    total = counts.sum(axis=1, keepdims=True)
-    return np.where(total > 0, np.minimum(counts, DISCOUNT).sum(axis=1, keepdims=True) / np.maximum(1, total), 1.0)
-
-
 def calibrate(gaps: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Slope and offset of the logistic curve from gaps to probabilities; both classes weigh the same."""
     label = np.asarray(label, np.float64)

@@ -77,6 +77,24 @@ def test_toxicity_models():
     assert scores[0] > 0.7 > scores[1] and 0 <= scores[2] <= 1
 
 
+def test_toxicity_from_few_texts():
+    # The insults and the texts around them are made up for this test.
+    def text(k, extra=()):
+        drawn = np.random.default_rng(k)
+        words = [f"w{i}" for i in drawn.integers(0, 300, 60)]
+        for insult in extra:
+            words.insert(drawn.integers(0, 60), insult)
+        return " ".join(words)
+
+    toxic = [text(k, ["blargface", "snorkwit"][k % 2 :][:1]) for k in range(24)]
+    models = toxicity.fit(toxic + [text(k) for k in range(100, 300)], np.array([1] * 24 + [0] * 200))
+    insulting, plain = (models.gaps(Texts.of([text(k, extra) for k in range(500, 560)])) for extra in (["blargface", "snorkwit"], []))
+    assert np.mean(insulting > np.quantile(plain, 0.9)) > 0.8
+    word = lambda models: models.word_gap[np.searchsorted(models.words, Texts.of(["blargface"]).hashes(np.array([0]), np.array([9])))]
+    copied = toxicity.fit_models(Texts.of(["a blargface b"] * 50 + ["c d e"]), np.array([1] * 50 + [0]))
+    assert word(copied) == word(toxicity.fit_models(Texts.of(["a blargface b", "c d e"]), np.array([1, 0])))
+
+
 def test_near_duplicates(documents, texts):
     found = by_id(near_duplicates.find_groups(documents, width=2))
     sets = []
