@@ -7,6 +7,8 @@
 3. Pairs are confirmed on their full sets, and links are merged to components.
    Buckets that still hold several components choose further leaders and try
    again, for documents whose only link was not to the first leader.
+4. Documents of buckets that hold several components even then are joined on
+   their rarest shingles, which finds every link that the leaders missed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashstar.llm import minhash
@@ -23,10 +25,12 @@ from crashstar.llm.lineage import cut
 from crashstar.llm.text_arrays import mix, pieces
 
 WIDTH, MIN_PERCENT = 5, 80
-#: How often buckets choose a leader.
+#: How often buckets choose leaders before the exact join.
 ROUNDS = 3
 #: Leaders that a bucket has in every round after the first.
 LATER_LEADERS = 6
+#: About how many texts with one shingle the exact join compares with the others at a time.
+SLICE = 64
 
 
 def describe(documents: DataFrame, width: int) -> DataFrame:
@@ -91,15 +95,19 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add ``component_id``; a document without links is its own component."""
+    if labels is None:
+        return rows.withColumn("component_id", F.col("doc_id"))
+    return rows.join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def _leader_pairs(buckets: DataFrame, labels: DataFrame | None, salt: int) -> DataFrame:
     """(a, b), a < b: each member of a bucket with its leaders, unless they are already in one component.
 
     The first leader is the smallest document, later ones are drawn at random.
     """
-    if labels is not None:
-        buckets = buckets.join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    else:
-        buckets = buckets.withColumn("component_id", F.col("doc_id"))
+    buckets = _labelled(buckets, labels)
     ranks = [F.xxhash64("doc_id", "bucket", F.lit(salt), F.lit(k)) for k in range(LATER_LEADERS)] if salt else [F.col("doc_id")]
     firsts = F.array(*[F.min(F.struct(rank.alias("rank"), "doc_id", "component_id")) for rank in ranks])
     leaders = (
@@ -113,6 +121,37 @@ def _leader_pairs(buckets: DataFrame, labels: DataFrame | None, salt: int) -> Da
     )
 
 
+def _remaining_pairs(buckets: DataFrame, labels: DataFrame | None, sets: DataFrame, min_percent: int) -> DataFrame:
+    """(a, b), a < b: all pairs of different components that can be similar enough, among documents of buckets with several components.
+
+    Every set is put in one order, rarest shingle first. Two sets that are similar
+    enough share a shingle so early that enough others can still follow in both;
+    in the smaller set that is within a shorter stretch than in the larger one.
+    """
+    buckets = _labelled(buckets, labels)
+    mixed = buckets.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+    open_ids = buckets.join(mixed.select("bucket"), "bucket").select("doc_id", "component_id").distinct()
+    texts = sets.withColumn("text", F.monotonically_increasing_id())
+    placed = texts.join(open_ids, "doc_id").select("doc_id", "text", "component_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # Shingles of a single text come first in its order; no other text shares them.
+    common = placed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("text")
+    ranked = placed.join(common, "shingle").select(
+        "*", (F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "shingle")) - 1).alias("before")
+    )
+    early = cut(ranked.where(f"100 * before <= {100 - min_percent} * n").withColumn("slices", F.ceil(F.col("texts") / SLICE).cast("int")))
+    smaller = early.where(f"{100 + min_percent} * before <= {100 - min_percent} * n").select(
+        "shingle", F.pmod(F.xxhash64("doc_id"), "slices").cast("int").alias("slice"),
+        F.col("doc_id").alias("x"), F.col("component_id").alias("of_x"), F.col("n").alias("n_x"), F.col("before").alias("before_x"),
+    )
+    larger = early.select("shingle", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "doc_id", "component_id", "n", "before")
+    fits = f"{100 + min_percent} * least(n - before, n_x - before_x) >= {min_percent} * (n + n_x)"
+    return (
+        larger.join(smaller, ["shingle", "slice"]).where("component_id <> of_x AND (n_x < n OR n_x = n AND x < doc_id)").where(fits)
+        .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
@@ -140,10 +179,11 @@ def find_groups(documents: DataFrame, width: int = WIDTH, min_percent: int = MIN
     buckets = cut(all_buckets.join(shared.select("bucket"), "bucket"))
     sets = cut(full_sets(documents.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), width))
     labels = None
-    for salt in range(rounds):
-        found = cut(_confirmed(_leader_pairs(buckets, labels, salt), sets, min_percent))
+    for salt in range(rounds + 1):
+        pairs = _leader_pairs(buckets, labels, salt) if salt < rounds else _remaining_pairs(buckets, labels, sets, min_percent)
+        found = cut(_confirmed(pairs, sets, min_percent))
         if found.isEmpty():
-            break
+            continue
         if labels is not None:
             found = found.unionAll(labels.where("component_id < doc_id").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b")))
         labels = cut(components(found))

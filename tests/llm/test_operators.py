@@ -110,6 +110,17 @@ def test_near_duplicates(documents, texts):
     assert [(found[i].n_shingles, found[i].component_id, found[i].kept) for i in found] == [(len(sets[i]), group[i], group[i] == i) for i in found]
 
 
+@pytest.mark.parametrize("rounds", [0, near_duplicates.ROUNDS])
+def test_near_copies_within_a_template(spark, rounds, monkeypatch):
+    """Texts from one template are 77 % alike and stay apart; only the copy of one of them is linked."""
+    monkeypatch.setattr(near_duplicates, "SLICE", 8)
+    shared = " ".join(f"shared{i}" for i in range(201))
+    rows = [(k, " ".join([shared, *(f"own{k}x{i}" for i in range(30))])) for k in range(60)]
+    rows += [(60, rows[59][1] + " more words at its end"), (60, "another text of that id"), (61, "another text of that id now")]
+    found = near_duplicates.find_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=2, rounds=rounds)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(k, min(k, 59)) for k in range(62)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(30).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component_id for r in near_duplicates.components(links).collect()} == {0}
