@@ -53,8 +53,8 @@ def set_bits(segment: np.ndarray, keys: np.ndarray) -> None:
         segment[place] = True
 
 
-def build(keys: DataFrame, column: str, size_log2: int) -> BloomFilter:
-    """A filter of ``2**size_log2`` bits over a long column. Null keys are left out."""
+def build_segments(keys: DataFrame, column: str, size_log2: int) -> DataFrame:
+    """(segment, bits) of a filter of ``2**size_log2`` bits over a long column; segments without keys have no row. Null keys are left out."""
     parts = size_log2 - SEGMENT_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,12 @@ def build(keys: DataFrame, column: str, size_log2: int) -> BloomFilter:
             yield pa.RecordBatch.from_pydict({"segment": pa.array([segment]), "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
     routed = keys.where(F.col(column).isNotNull()).select(F.col(column).alias("key"), F.shiftrightunsigned(column, 64 - parts).alias("segment"))
-    segments = np.zeros((1 << parts, 1 << (SEGMENT_BITS - 3)), np.uint8)
-    for row in cut(routed.repartition("segment").mapInArrow(run, "segment long, bits binary")).toLocalIterator():
+    return cut(routed.repartition("segment").mapInArrow(run, "segment long, bits binary"))
+
+
+def build(keys: DataFrame, column: str, size_log2: int) -> BloomFilter:
+    """As :func:`build_segments`, gathered into one filter."""
+    segments = np.zeros((1 << (size_log2 - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), np.uint8)
+    for row in build_segments(keys, column, size_log2).toLocalIterator():
         segments[row.segment] |= np.frombuffer(bytes(row.bits), np.uint8)
     return BloomFilter(segments)

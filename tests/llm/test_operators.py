@@ -154,7 +154,6 @@ def test_repeated_passages(documents, texts, split_from, monkeypatch):
 
 def test_language_model(documents, texts, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
-    monkeypatch.setattr(language_model, "FILTER_LOG2", 23)
     found = by_id(language_model.score_texts(documents, documents.where("doc_id <> 6")))
     tokens = [[*SPACED.findall(lower(t)), None] for t in texts]
     counts = Counter(w for i, words in enumerate(tokens) if i != 6 for w in words)
@@ -165,6 +164,16 @@ def test_language_model(documents, texts, monkeypatch):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_language_filter_grows_and_splits(spark, documents, monkeypatch):
+    few, many = (spark.range(n).selectExpr("id AS ngram", "1L AS n") for n in (1000, 4_000_000))
+    assert language_model.filter_log2(few) < language_model.filter_log2(many) == 26
+    held = by_id(language_model.score_texts(documents, documents))
+    monkeypatch.setattr(language_model, "BROADCAST_LOG2", 0)
+    monkeypatch.setattr(language_model, "BITS_PER_KEY", 1 << 14)
+    split = by_id(language_model.score_texts(documents, documents))
+    assert split.keys() == held.keys() and all(split[i].score == pytest.approx(held[i].score) for i in held)
+
+
 def test_decontamination(spark, documents, texts):
     items = [(1, " ".join(texts[6].split()[20:45])), (2, "É è ü"), (3, "ONE"), (4, None), (5, "not there at all"), (6, "")]
     found = by_id(decontamination.find_contamination(documents, spark.createDataFrame(items, "item_id long, text string")))
