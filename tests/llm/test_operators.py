@@ -164,6 +164,12 @@ def test_language_model(documents, texts, monkeypatch):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    training, asked = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (["red fox", "blue owl"], ["red fox", "red owl"]))
+    found = by_id(language_model.score_texts(asked, training))
+    assert found[0].base_score == pytest.approx(found[1].base_score) and found[0].score > found[1].score + 0.1
+
+
 def test_language_filter_grows_and_splits(spark, documents, monkeypatch):
     few, many = (spark.range(n).selectExpr("id AS ngram", "1L AS n") for n in (1000, 4_000_000))
     assert language_model.filter_log2(few) < language_model.filter_log2(many) == 26
