@@ -75,8 +75,9 @@ def _share(texts: Texts, member: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def _mean_word(texts: Texts) -> np.ndarray:
-    owner, starts, ends = texts.words()
-    return texts.count(owner, (ends - starts).astype(float)) / np.maximum(1, texts.count(owner))
+    """Characters per word, in any script."""
+    owner, _, _ = texts.words()
+    return texts.count(texts.text_of(np.flatnonzero(SPACED[texts.data] & _CHARACTER_STARTS[texts.data]))) / np.maximum(1, texts.count(owner))
 
 
 def _repeated_line_share(texts: Texts) -> np.ndarray:

@@ -58,6 +58,11 @@ def test_rule_order_changes_no_verdict(texts):
     assert (quality_rules.cascade(all_texts, alive, names) == quality_rules.cascade(all_texts, alive, names[::-1])).all()
 
 
+def test_word_length_counts_characters():
+    texts = Texts.of(["საქართველო მდებარეობს", "word " * 9, "x" * 16, "a b", ""])
+    assert quality_rules.RULES["word_length"](texts).tolist() == [False, False, True, True, True]
+
+
 def test_quality_net_learns_and_scores_whole_texts(documents):
     good, bad = ["plain words in a row " * 5] * 20, ["plain words ### $$$ in a row " * 5] * 20
     net = quality_cnn.fit(good + bad, np.array([1] * 20 + [0] * 20), epochs=20)
