@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashstar.operators import flat, normalize, paging, quality, reports, star, validate, views
-from crashstar.plans import loading
+from crashstar.operators import flat, history, normalize, paging, quality, reports, star, validate, views
+from crashstar.plans import loading, maintenance, scheduled
 from crashstar.plans.warehouse import Warehouse
 from crashstar.session import checkpoint_dir, new_work_dir
 from crashstar.sources import feed, tables, topic
@@ -89,6 +89,11 @@ def repolled_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repolled_collisions(_records(spark, folder))
 
 
+def incident_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every incident across re-polls, with validity times and changed fields."""
+    return history.incident_history(_records(spark, folder))
+
+
 def quarantine_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects per validator, reason and month of landing, with their share of all records."""
     return quality.quarantine_reason_trend(_records(spark, folder))
@@ -267,9 +272,48 @@ def load_traffic_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("traffic_incidents")
 
 
+# Warehouse upkeep -----------------------------------------------------------------------
+
+
+def correct_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed records, then bring every incident up to date with its last copy; returns the fact table."""
+    wh = _loaded(spark, folder)
+    maintenance.correct_incidents(wh, _records(spark, folder))
+    return wh.fact()
+
+
+def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed records, then those rejects whose date or time is merely written in another way; returns the latter's facts."""
+    return maintenance.repair_quarantine(_loaded(spark, folder))
+
+
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed records in increments, then merge the tables' small files; returns rows and files per table."""
+    wh = new_warehouse(spark, "compacted")
+    loading.load_increments(wh, _records(spark, folder), QUARTER_OF_POLLS)
+    return maintenance.compact(wh)
+
+
 # Feed pages -----------------------------------------------------------------------------
 
 
+def scheduled_feed_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One scheduled run for each quarter of landed pages, on one lasting warehouse; returns the run log."""
+    pages = tables.feed_pages(spark, folder)
+    root = new_warehouse(spark, "scheduled-feed", root).root
+    for quarter in scheduled.quarters(pages):
+        landed = pages.where(F.col("requested_at") < F.add_months(F.lit(quarter), 3).cast("timestamp_ntz"))
+        scheduled.load_new_pages(new_warehouse(spark, "scheduled-feed", root), landed, quarter)
+    return new_warehouse(spark, "scheduled-feed", root).read("load_log")
+
+
+def feed_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed page how many records it shares with the page before, and how many incidents it brings."""
+    records = feed.read_feed_pages(tables.feed_pages(spark, folder), keep=["poll_id", "requested_at"])
+    found, _ = new_warehouse(spark, "feed-gaps").stage(history.page_incidents(records), "page-incidents")
+    return history.feed_gaps(found)
+
+
 def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row of 28 raw fields per record of every good landed feed page."""
     return feed.read_feed_pages(tables.feed_pages(spark, folder))

@@ -20,8 +20,23 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     Rows equal in all columns are interchangeable, so the result is
     deterministic. Column order of ``df`` is preserved.
     """
+    firsts = df.groupBy(*keys).agg(F.expr(f"min({_ordered(df, keys, order)})").alias("_first"))
+    return _unpacked(firsts, "_first", keys, df.columns)
+
+
+def keep_last_of_changed(df: DataFrame, keys: list[str], order: list[str], content: list[str]) -> DataFrame:
+    """The last row by ``order`` of each key whose rows differ in ``content`` (SQL expressions)."""
+    digest = f"md5(to_json(struct({', '.join(content)})))"
+    lasts = df.withColumn("_content", F.expr(digest)).groupBy(*keys).agg(
+        F.expr(f"max({_ordered(df, keys, order)})").alias("_last"), F.expr("min(_content) < max(_content)").alias("_changed")
+    )
+    return _unpacked(lasts.where("_changed"), "_last", keys, df.columns)
+
+
+def _ordered(df: DataFrame, keys: list[str], order: list[str]) -> str:
     rest = [c for c in df.columns if c not in keys and c not in order]
-    fields = ", ".join(f"`{c}`" for c in order + rest)
-    best = F.expr(f"min(struct({fields}))").alias("_first")
-    firsts = df.groupBy(*keys).agg(best)
-    return firsts.selectExpr(*[f"`{c}`" if c in keys else f"_first.`{c}` AS `{c}`" for c in df.columns])
+    return f"struct({', '.join(f'`{c}`' for c in order + rest)})"
+
+
+def _unpacked(rows: DataFrame, struct: str, keys: list[str], columns: list[str]) -> DataFrame:
+    return rows.selectExpr(*[f"`{c}`" if c in keys else f"{struct}.`{c}` AS `{c}`" for c in columns])

@@ -16,7 +16,7 @@ from crashstar.functions import sql_expressions as _q
 from crashstar.functions.arrays import explode_positions
 from crashstar.functions.frames import literal_rows
 from crashstar.functions.keys import key_sql
-from crashstar.operators.dedup import keep_first
+from crashstar.operators.dedup import keep_first, keep_last_of_changed
 from crashstar.operators.normalize import UNKNOWN, incident_id_sql, message_select_sql, normalize
 from crashstar.operators.validate import check
 from crashstar.schemas import FACT_COUNT_FIELDS, RAW_FIELDS
@@ -29,20 +29,30 @@ FACTOR_PAIR_SCHEMA = T.StructType(
 LANDING_ORDER = ["fetched_at", "poll_id", *RAW_FIELDS]
 
 
+def accepted_records(records: DataFrame, mode: str = "lenient") -> DataFrame:
+    """The raw fields, poll_id, fetched_at and incident_id of every record that passes the check."""
+    checked = check(records.selectExpr(*RAW_FIELDS, "poll_id", "fetched_at"), mode)
+    return checked.where("reason IS NULL").selectExpr(*RAW_FIELDS, "poll_id", "fetched_at", f"{incident_id_sql()} AS incident_id")
+
+
 def first_landed_records(records: DataFrame, mode: str = "lenient") -> DataFrame:
     """Accepted records, one per incident: the earliest landed copy.
 
     Earliest ``fetched_at``, then lowest ``poll_id``, then lowest raw fields in
     table order. Rejected copies play no part. Adds ``incident_id``, ``crash_ts``.
     """
-    checked = check(records.selectExpr(*RAW_FIELDS, "poll_id", "fetched_at"), mode)
-    keyed = checked.where("reason IS NULL").selectExpr(*RAW_FIELDS, "poll_id", "fetched_at", f"{incident_id_sql()} AS incident_id")
-    first = keep_first(keyed, ["incident_id"], LANDING_ORDER)
+    first = keep_first(accepted_records(records, mode), ["incident_id"], LANDING_ORDER)
     # crash_ts is a function of the raw fields, so it is recomputed after the
     # shuffle instead of being carried through it.
     return check(first, "lenient").drop("reason")
 
 
+def corrected_incidents(records: DataFrame) -> DataFrame:
+    """Incidents that were delivered with different contents, normalised from the copy that landed last."""
+    last = keep_last_of_changed(accepted_records(records), ["incident_id"], LANDING_ORDER, RAW_FIELDS)
+    return normalize(check(last, "lenient").drop("reason"))
+
+
 def dedup_collisions(records: DataFrame) -> DataFrame:
     """incident_id and the first-landed copy's collision_id, poll_id, fetched_at, crash_ts."""
     return first_landed_records(records).selectExpr("incident_id", "collision_id", "poll_id", "fetched_at", "crash_ts")

@@ -116,9 +116,10 @@ def feed_incidents(checked: DataFrame) -> DataFrame:
 def load_feed_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Polled pages to the warehouse; failed pages and rejected records are reported."""
     warehouse.append_new("failed_pages", failed_feed_pages(pages))
-    checked = feed_records(pages)
+    checked, path = warehouse.stage(feed_records(pages), "feed-records")
     warehouse.append_new("feed_quarantine", checked.where("reason IS NOT NULL"))
     warehouse.load_incidents(feed_incidents(checked), label="feed")
+    warehouse.release(path)
 
 
 # Topic ---------------------------------------------------------------------------------

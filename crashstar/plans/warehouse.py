@@ -15,6 +15,11 @@ A crash before step 4 leaves the fact unchanged, so re-running the same batch
 stages the same incidents again; dimension keys already written are skipped.
 Readers may see dimension rows before their fact rows, never the reverse.
 There must be one writer per warehouse at a time.
+
+Tables that only grow are appended to. Jobs that change rows (corrections,
+compaction) write whole new copies beside the old ones, and a single marker file
+makes all of them current at once (:meth:`Warehouse.replace`). Old copies stay, so
+queries that still read them finish; remove them when none does.
 """
 
 from __future__ import annotations
@@ -40,7 +45,10 @@ class TableSpec:
     key: tuple[str, ...]
 
 
-QUARANTINE_SCHEMA = S.with_reason(S.COLLISION_RECORDS_SCHEMA)
+#: When a quarantined row was found to be loadable after all.
+REPAIRED_AT = "repaired_at"
+TRAFFIC_QUARANTINE_SCHEMA = S.with_reason(S.COLLISION_RECORDS_SCHEMA)
+QUARANTINE_SCHEMA = T.StructType([*TRAFFIC_QUARANTINE_SCHEMA.fields, T.StructField(REPAIRED_AT, T.TimestampNTZType())])
 FEED_QUARANTINE_SCHEMA = S.with_reason(
     T.StructType([T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType())] + S.RAW_SCHEMA.fields)
 )
@@ -69,6 +77,12 @@ PROGRESS_SCHEMA = T.StructType(
     ]
 )
 
+PROCESSED_PAGES_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("quarter_start", T.DateType())])
+LOAD_LOG_SCHEMA = T.StructType(
+    [T.StructField("quarter_start", T.DateType())]
+    + [T.StructField(n, T.LongType()) for n in ("pages", "failed_pages", "records", "rejected", "new_incidents")]
+)
+
 TABLES: dict[str, TableSpec] = {
     "fact_incidents": TableSpec(S.FACT_SCHEMA, ("incident_id",)),
     "dim_date": TableSpec(S.DIM_DATE_SCHEMA, ("date_id",)),
@@ -79,11 +93,13 @@ TABLES: dict[str, TableSpec] = {
     # Pages and topic messages are quarantined by their place. Landed records have
     # none: their poll only narrows down which held rows to compare.
     "quarantine": TableSpec(QUARANTINE_SCHEMA, ("poll_id",)),
-    "traffic_quarantine": TableSpec(QUARANTINE_SCHEMA, ("poll_id",)),
+    "traffic_quarantine": TableSpec(TRAFFIC_QUARANTINE_SCHEMA, ("poll_id",)),
     "feed_quarantine": TableSpec(FEED_QUARANTINE_SCHEMA, ("page_id", "position")),
     "topic_quarantine": TableSpec(TOPIC_QUARANTINE_SCHEMA, ("partition", "offset")),
     "failed_pages": TableSpec(FAILED_PAGES_SCHEMA, ("page_id",)),
     "load_progress": TableSpec(PROGRESS_SCHEMA, ("increment",)),
+    "processed_pages": TableSpec(PROCESSED_PAGES_SCHEMA, ("page_id",)),
+    "load_log": TableSpec(LOAD_LOG_SCHEMA, ("quarter_start",)),
 }
 
 STAR_TABLES = ["dim_date", "dim_location", "dim_vehicle", "dim_contributing_factor", "fact_incidents"]
@@ -118,18 +134,49 @@ class Warehouse:
             self._made.remove(path)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder with the current copy of table ``name``."""
+        versions = [version for version, names in self._versions() if name in names]
+        return f"{self.root}/{name}.{max(versions)}" if versions else f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
         return self.path_exists(self.path(name))
 
+    def data_files(self, name: str) -> tuple[int, int]:
+        """(number, bytes) of the files that hold table ``name``."""
+        fs, pattern = self._fs(f"{self.path(name)}/part-*")
+        sizes = [found.getLen() for found in fs.globStatus(pattern) or []]
+        return len(sizes), sum(sizes)
+
+    # Replaced tables -----------------------------------------------------------------
+
+    def _versions(self) -> list[tuple[str, list[str]]]:
+        """(version, its tables) of every replacement. The marker files' names hold both."""
+        fs, pattern = self._fs(f"{self.root}/_versions/*")
+        names = [found.getPath().getName() for found in fs.globStatus(pattern) or []]
+        return [(version, tables.split("+")) for version, _, tables in (n.partition("=") for n in names)]
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Make each frame the content of the table it is named after, all at the same moment.
+
+        A crash before that moment leaves every table as it was. Frames may read
+        the tables they replace.
+        """
+        if not tables:
+            return
+        last = max((version for version, _ in self._versions()), default="0")
+        version = f"{int(last.split('-')[0]) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        for name, df in tables.items():
+            df.select(*TABLES[name].schema.fieldNames()).write.parquet(f"{self.root}/{name}.{version}")
+        fs, marker = self._fs(f"{self.root}/_versions/{version}={'+'.join(tables)}")
+        fs.create(marker, False).close()
+
     # Tables ------------------------------------------------------------------------
 
     def create(self) -> None:
-        """Create every missing table, empty, with its schema."""
-        for name, spec in TABLES.items():
+        """Create those of the star's and the flat table that are missing, empty."""
+        for name in [*STAR_TABLES, "traffic_incidents"]:
             if not self.exists(name):
-                empty_frame(self.spark, spec.schema).write.mode("append").parquet(self.path(name))
+                empty_frame(self.spark, TABLES[name].schema).write.mode("append").parquet(self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         spec_schema = schema or TABLES[name].schema
@@ -178,11 +225,14 @@ class Warehouse:
         Rows that ``name`` already holds for these polls are not added again, so a
         reload adds nothing; later rejects of a known poll and equal rows are kept.
         """
-        rejects = rejects.select(*TABLES[name].schema.fieldNames())
-        if self.exists(name):
-            held = self.read(name).join(rejects.select("poll_id").distinct(), "poll_id", "left_semi")
-            rejects = rejects.exceptAll(held.select(*rejects.columns))
-        rejects.write.mode("append").parquet(self.path(name))
+        rejects = rejects.select(*TRAFFIC_QUARANTINE_SCHEMA.fieldNames())
+        if not self.exists(name):
+            rejects.write.mode("append").parquet(self.path(name))
+            return
+        staged, path = self.stage(rejects, f"rejects-{name}")
+        held = self.read(name).join(staged.select("poll_id").distinct(), "poll_id", "left_semi")
+        staged.exceptAll(held.select(*staged.columns)).write.mode("append").parquet(self.path(name))
+        self.release(path)
 
     def append_first(self, name: str, batch: DataFrame, order: list[str]) -> DataFrame:
         """Append a batch that may repeat keys: per key the first row by ``order`` wins.
@@ -215,6 +265,10 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
 
+    def _complete(self, path: str) -> list[str]:
+        fs, pattern = self._fs(f"{path}/*/_SUCCESS")
+        return sorted(found.getPath().getParent().toString() for found in fs.globStatus(pattern) or [])
+
     def stage_once(self, df: DataFrame, path: str) -> DataFrame:
         """Stage ``df`` below ``path`` unless a complete copy is already there.
 
@@ -222,19 +276,19 @@ class Warehouse:
         froze the first time instead of recomputing it against tables it has
         since changed.
         """
-        fs, pattern = self._fs(f"{path}/*/_SUCCESS")
-        complete = sorted(found.getPath().getParent().toString() for found in fs.globStatus(pattern) or [])
+        complete = self._complete(path)
         if complete:
             return self.spark.read.schema(df.schema).parquet(complete[0])
         # An attempt that a crash cut short stays where it is; this one gets its own folder.
         attempt = f"{path}/{uuid.uuid4().hex[:12]}"
-        self._made.append(path)
+        self._made.append(attempt)
         df.write.mode("errorifexists").parquet(attempt)
         return self.spark.read.schema(df.schema).parquet(attempt)
 
     def release(self, path: str) -> None:
-        """Remove a staging folder made in this run."""
-        self._delete_own(path)
+        """Remove the staging folders at or below ``path`` that were made in this run."""
+        for made in [m for m in self._made if m == path or m.startswith(f"{path}/")]:
+            self._delete_own(made)
 
     # Loading ----------------------------------------------------------------------
 
@@ -242,6 +296,12 @@ class Warehouse:
         """Incidents whose key the fact does not hold yet."""
         return self._without_held("fact_incidents", incidents, ["incident_id"])
 
+    def freeze_new(self, incidents: DataFrame, path: str) -> DataFrame:
+        """The new ones of ``incidents``, the same ones again if a crashed run froze them below ``path``."""
+        if self.exists("fact_incidents") and not self._complete(f"{path}/new"):
+            incidents = self.stage_once(incidents, f"{path}/batch")
+        return self.stage_once(self.new_incidents(incidents), f"{path}/new")
+
     def load_staged(self, staged: DataFrame) -> None:
         """Append the four dimensions, then the fact, from staged new incidents.
 
@@ -261,9 +321,12 @@ class Warehouse:
         self.append_new("fact_incidents", star.fact_incidents(staged))
 
     def load_incidents(self, incidents: DataFrame, label: str = "incidents") -> None:
-        """Load one row per incident_id: stage the new ones, then dimensions, then fact."""
-        staged, path = self.stage(self.new_incidents(incidents), label)
-        self.load_staged(staged)
+        """Load one row per incident_id: stage the new ones, then dimensions, then fact.
+
+        The batch is computed once and staged before it is compared with the fact.
+        """
+        path = f"{self.staging_root}/{label}-{uuid.uuid4().hex[:12]}"
+        self.load_staged(self.freeze_new(incidents, path))
         self.release(path)
 
     # Readers ------------------------------------------------------------------------
