@@ -15,7 +15,7 @@ from crashstar.plans import loading, maintenance, scheduled
 from crashstar.plans.warehouse import Warehouse
 from crashstar.session import checkpoint_dir, new_work_dir
 from crashstar.sources import feed, tables, topic
-from crashstar.streaming import topic_stream
+from crashstar.streaming import feed_stream, topic_stream
 
 ID_COLUMNS = ["collision_id", "poll_id", "fetched_at"]
 
@@ -338,6 +338,15 @@ def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     return staged
 
 
+def stream_feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the records of landed pages as a stream, each exactly once; returns the topic read back."""
+    wh = new_warehouse(spark, "feed-stream")
+    target = f"{wh.root}/topic"
+    pages = feed_stream.read_page_stream(spark, folder, file_glob="feed_pages.parquet")
+    feed_stream.start_feed_to_topic(pages, wh, target, f"{wh.root}/_checkpoint").awaitTermination()
+    return feed_stream.published_records(spark, target)
+
+
 def feed_pages_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Polled pages to a new warehouse; returns the fact."""
     wh = new_warehouse(spark, "feed-warehouse")
@@ -417,6 +426,14 @@ def stream_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_dimension(spark, folder, "dim_date")
 
 
+def stream_dim_date_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Crash minutes as in ``stream_dim_date``, remembering only incidents of a window of arrival days."""
+    wh = new_warehouse(spark, "stream-dates-bounded")
+    source = _topic_stream(spark, folder)
+    topic_stream.start_bounded_dimension_stream(source, wh, f"{wh.root}/_checkpoint", "dim_date").awaitTermination()
+    return wh.read("dim_date")
+
+
 def stream_dim_contributing_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Factor descriptions by position, each emitted once across batches and restarts."""
     return _stream_dimension(spark, folder, "dim_contributing_factor")

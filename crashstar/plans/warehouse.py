@@ -269,6 +269,10 @@ class Warehouse:
         fs, pattern = self._fs(f"{path}/*/_SUCCESS")
         return sorted(found.getPath().getParent().toString() for found in fs.globStatus(pattern) or [])
 
+    def frozen(self, path: str) -> bool:
+        """Whether :meth:`stage_once` has completed a copy below ``path``."""
+        return bool(self._complete(path))
+
     def stage_once(self, df: DataFrame, path: str) -> DataFrame:
         """Stage ``df`` below ``path`` unless a complete copy is already there.
 
@@ -298,7 +302,7 @@ class Warehouse:
 
     def freeze_new(self, incidents: DataFrame, path: str) -> DataFrame:
         """The new ones of ``incidents``, the same ones again if a crashed run froze them below ``path``."""
-        if self.exists("fact_incidents") and not self._complete(f"{path}/new"):
+        if self.exists("fact_incidents") and not self.frozen(f"{path}/new"):
             incidents = self.stage_once(incidents, f"{path}/batch")
         return self.stage_once(self.new_incidents(incidents), f"{path}/new")
 

@@ -103,6 +103,51 @@ def read_topic_stream(
     return reader.options(**opts).load(source)
 
 
+#: Bits of an offset that count the messages of one publish within a partition; those above number the publishes.
+_PUBLISH_BITS = 33
+
+
+def claim_publish(spark: SparkSession, target: str) -> int:
+    """A number for one publish to the landed topic at ``target``, higher than all before it.
+
+    Creating its marker file claims it, so two publishes never get the same one.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{target}/_publishes")
+    fs = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    claimed = [int(found.getPath().getName()) for found in (fs.listStatus(folder) if fs.exists(folder) else [])]
+    number = max(claimed, default=-1) + 1
+    if not claimed and fs.exists(folder.getParent()):
+        # Files that were landed in another way may hold any offsets.
+        highest = spark.read.schema(TOPIC_SCHEMA).parquet(target).agg(F.max("offset")).first()[0]
+        number = 0 if highest is None else (highest >> _PUBLISH_BITS) + 1
+    while not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(folder, f"{number:012d}")):
+        number += 1
+    return number
+
+
+def placed_messages(messages: DataFrame, publish: int, topic: str = "collision_events", keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``value`` as messages with Kafka's columns; each gets a place that no other publish gives out.
+
+    Columns named in ``keep`` travel as message headers.
+    """
+    within = (1 << _PUBLISH_BITS) - 1
+    landed = messages.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        (F.lit(publish << _PUBLISH_BITS) + F.monotonically_increasing_id().bitwiseAND(F.lit(within))).alias("offset"),
+        F.localtimestamp().alias("timestamp"),
+        F.lit(0).alias("timestamp_type"),
+        *[F.col(c) for c in keep],
+    )
+    if not keep:
+        return landed
+    headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in keep])
+    return landed.withColumn("headers", headers).drop(*keep)
+
+
 def write_topic(
     messages: DataFrame,
     target: str,
@@ -114,7 +159,7 @@ def write_topic(
 
     With ``bootstrap_servers`` the rows go to Kafka; otherwise they are appended
     to ``target`` as Parquet files with Kafka's columns, which
-    ``read_topic_stream`` reads back.
+    ``read_topic_stream`` reads back. Offsets there continue after earlier publishes.
     """
     if bootstrap_servers:
         out = messages.select(F.col("value").cast("string").alias("value"))
@@ -126,16 +171,8 @@ def write_topic(
             .save()
         )
         return
-    landed = messages.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.lit(topic or "collision_events").alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.localtimestamp().alias("timestamp"),
-        F.lit(0).alias("timestamp_type"),
-    )
-    landed.write.mode("append").parquet(target)
+    publish = claim_publish(messages.sparkSession, target)
+    placed_messages(messages, publish, topic or "collision_events").write.mode("append").parquet(target)
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------------
