@@ -31,6 +31,8 @@ ROUNDS = 3
 LATER_LEADERS = 6
 #: About how many texts with one shingle the exact join compares with the others at a time.
 SLICE = 64
+#: Parts that the copies of one text are dealt to.
+PARTS = 256
 
 
 def describe(documents: DataFrame, width: int) -> DataFrame:
@@ -106,9 +108,11 @@ def _leader_pairs(buckets: DataFrame, labels: DataFrame | None, salt: int) -> Da
     """(a, b), a < b: each member of a bucket with its leaders, unless they are already in one component.
 
     The first leader is the smallest document, later ones are drawn at random.
+    They are drawn alike in every bucket, so the buckets of one family of texts mostly
+    have the same leaders, and its pairs grow with its size.
     """
     buckets = _labelled(buckets, labels)
-    ranks = [F.xxhash64("doc_id", "bucket", F.lit(salt), F.lit(k)) for k in range(LATER_LEADERS)] if salt else [F.col("doc_id")]
+    ranks = [F.xxhash64("doc_id", F.lit(salt), F.lit(k)) for k in range(LATER_LEADERS)] if salt else [F.col("doc_id")]
     firsts = F.array(*[F.min(F.struct(rank.alias("rank"), "doc_id", "component_id")) for rank in ranks])
     leaders = (
         buckets.groupBy("bucket").agg(firsts.alias("firsts"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
@@ -139,15 +143,23 @@ def _remaining_pairs(buckets: DataFrame, labels: DataFrame | None, sets: DataFra
     ranked = placed.join(common, "shingle").select(
         "*", (F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "shingle")) - 1).alias("before")
     )
-    early = cut(ranked.where(f"100 * before <= {100 - min_percent} * n").withColumn("slices", F.ceil(F.col("texts") / SLICE).cast("int")))
-    smaller = early.where(f"{100 + min_percent} * before <= {100 - min_percent} * n").select(
-        "shingle", F.pmod(F.xxhash64("doc_id"), "slices").cast("int").alias("slice"),
+    early = cut(ranked.where(f"100 * before <= {100 - min_percent} * n").select("shingle", "doc_id", "component_id", "n", "before"))
+    # Most texts with a shingle are often in one component already. Only the others
+    # are copied, once for each slice of all, and no two texts of that component meet.
+    parts = early.groupBy("shingle", "component_id").agg(F.count("*").alias("texts"))
+    mains = parts.groupBy("shingle").agg(
+        F.expr("max(struct(texts, component_id)).component_id").alias("main"), F.ceil(F.sum("texts") / SLICE).cast("int").alias("slices"), F.count("*").alias("parts")
+    ).where("parts > 1")
+    dealt = early.join(mains.drop("parts"), "shingle")
+    every = dealt.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices").cast("int"))
+    others = dealt.where("component_id <> main").select(
+        "shingle", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.col("doc_id").alias("x"), F.col("component_id").alias("of_x"), F.col("n").alias("n_x"), F.col("before").alias("before_x"),
     )
-    larger = early.select("shingle", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "doc_id", "component_id", "n", "before")
     fits = f"{100 + min_percent} * least(n - before, n_x - before_x) >= {min_percent} * (n + n_x)"
+    short = f"{100 + min_percent} * IF(n_x < n, before_x, before) <= {100 - min_percent} * least(n, n_x)"
     return (
-        larger.join(smaller, ["shingle", "slice"]).where("component_id <> of_x AND (n_x < n OR n_x = n AND x < doc_id)").where(fits)
+        every.join(others, ["shingle", "slice"]).where("component_id <> of_x AND (component_id = main OR x < doc_id)").where(fits).where(short)
         .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
     )
 
@@ -171,9 +183,8 @@ def find_groups(documents: DataFrame, width: int = WIDTH, min_percent: int = MIN
     an id count as one document with several texts; rows without an id are kept alone.
     """
     described = cut(describe(documents, width))
-    classes = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    members = cut(described.drop("bands").join(classes, ["set_key", "n_shingles"], "left").select("doc_id", "n_shingles", "first_id"))
-    firsts = members.where("doc_id = first_id").select("doc_id").distinct()
+    classes = cut(described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id")))
+    firsts = classes.select(F.col("first_id").alias("doc_id")).distinct()
     all_buckets = described.join(firsts, "doc_id", "left_semi").where("n_shingles > 0").select("doc_id", F.explode("bands").alias("bucket"))
     shared = all_buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = cut(all_buckets.join(shared.select("bucket"), "bucket"))
@@ -187,12 +198,12 @@ def find_groups(documents: DataFrame, width: int = WIDTH, min_percent: int = MIN
         if labels is not None:
             found = found.unionAll(labels.where("component_id < doc_id").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b")))
         labels = cut(components(found))
-    if labels is None:
-        named = members.withColumn("component_id", F.coalesce("first_id", "doc_id"))
-    else:
-        renamed = labels.select(F.col("doc_id").alias("first_id"), "component_id")
-        named = members.join(renamed, "first_id", "left").withColumn("component_id", F.coalesce("component_id", "first_id", "doc_id"))
-    return named.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    named = _labelled(classes.withColumnRenamed("first_id", "doc_id"), labels).drop("doc_id")
+    # The copies of one text are dealt to many parts, each of which gets the class's component.
+    members = described.select("doc_id", "n_shingles", "set_key", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
+    shares = members.where("doc_id IS NOT NULL").select("set_key", "n_shingles", "part").distinct().join(named, ["set_key", "n_shingles"])
+    found = members.join(shares, ["set_key", "n_shingles", "part"], "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -256,3 +256,21 @@ def test_empty_tables(spark, documents):
     assert mixing.mix(none, mixing.repeating_weights(none), mixing.n_words("text"), F.lit(1.0)).count() == 0
     assert toxicity.score_texts(none, toxicity.train(none.selectExpr("doc_id", "1 AS label", "text"))).count() == 0
     assert language_model.score_texts(none, none).count() == 0
+
+
+def test_pairs_of_a_large_family_grow_with_its_size(spark):
+    """Near copies that all resemble each other are compared with few leaders, not with each other."""
+    draw = np.random.default_rng(3)
+
+    def pairs(size):
+        rows = []
+        for k in range(size):
+            words = [f"w{i}" for i in range(200)]
+            for i in draw.choice(200, 3, replace=False):
+                words[i] = f"own{k}x{i}"
+            rows.append((k, " ".join(words)))
+        described = near_duplicates.describe(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+        buckets = described.select("doc_id", F.explode("bands").alias("bucket")).cache()
+        return sum(near_duplicates._leader_pairs(buckets, None, salt).count() for salt in range(near_duplicates.ROUNDS))
+
+    assert pairs(800) < 6 * pairs(200)
