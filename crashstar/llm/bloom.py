@@ -1,9 +1,10 @@
-"""A Bloom filter of fixed size over 64-bit keys, built by many tasks and broadcast.
+"""A Bloom filter over 64-bit keys, built by many tasks and broadcast.
 
-The bits are cut into segments. The top bits of a key name its segment and all
+The bits are cut into segments. The low half of a key names its segment and all
 its bits lie there, so each segment is built by one task from its own keys, and
-only finished segments travel. The size never depends on the number of keys;
-more keys raise the share of false positives.
+only finished segments travel. (The high half won't do: keys that are the lowest
+of several hashes have few different ones.) The number of segments follows the
+number of keys up to a limit; beyond it more keys raise the share of false positives.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from crashstar.llm.text_arrays import mix
 
 SEGMENT_BITS = 22
 PROBES = 3
+BITS_PER_KEY = 12
+#: 128 MB.
+MOST_SEGMENTS = 256
 
 
 def _places(keys: np.ndarray) -> Iterator[np.ndarray]:
@@ -34,13 +38,12 @@ class BloomFilter:
 
     def __init__(self, segments: np.ndarray):
         self.segments = segments
-        self.shift = np.uint64(64 - int(np.log2(len(segments)))) if len(segments) > 1 else None
         self.flat = segments.reshape(-1)
 
-    def may_hold(self, keys: np.ndarray, routes: np.ndarray | None = None) -> np.ndarray:
-        """False only for keys never added. ``routes`` names the segments by other hashes than the keys."""
-        routes = keys if routes is None else routes
-        base = np.zeros(len(keys), np.int64) if self.shift is None else (routes >> self.shift).astype(np.int64) << (SEGMENT_BITS - 3)
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """False only for keys never added."""
+        low = keys & np.uint64(0xFFFFFFFF)
+        base = ((low * np.uint64(len(self.segments))) >> np.uint64(32)).astype(np.int64) << (SEGMENT_BITS - 3)
         found = np.ones(len(keys), bool)
         for place in _places(keys):
             found &= (self.flat[base + (place >> 3)] >> (place & 7).astype(np.uint8)) & 1 == 1
@@ -53,9 +56,8 @@ def set_bits(segment: np.ndarray, keys: np.ndarray) -> None:
         segment[place] = True
 
 
-def build_segments(keys: DataFrame, column: str, size_log2: int) -> DataFrame:
-    """(segment, bits) of a filter of ``2**size_log2`` bits over a long column; segments without keys have no row. Null keys are left out."""
-    parts = size_log2 - SEGMENT_BITS
+def build_segments(keys: DataFrame, column: str, segments: int) -> DataFrame:
+    """(segment, bits) of a filter over a long column; segments without keys have no row. Null keys are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: dict[int, np.ndarray] = {}
@@ -69,13 +71,14 @@ def build_segments(keys: DataFrame, column: str, size_log2: int) -> DataFrame:
         for segment, flags in own.items():
             yield pa.RecordBatch.from_pydict({"segment": pa.array([segment]), "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
-    routed = keys.where(F.col(column).isNotNull()).select(F.col(column).alias("key"), F.shiftrightunsigned(column, 64 - parts).alias("segment"))
+    routed = keys.where(F.col(column).isNotNull()).selectExpr(f"`{column}` AS key", f"shiftright((`{column}` & 4294967295L) * {segments}L, 32) AS segment")
     return cut(routed.repartition("segment").mapInArrow(run, "segment long, bits binary"))
 
 
-def build(keys: DataFrame, column: str, size_log2: int) -> BloomFilter:
-    """As :func:`build_segments`, gathered into one filter."""
-    segments = np.zeros((1 << (size_log2 - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), np.uint8)
-    for row in build_segments(keys, column, size_log2).toLocalIterator():
+def build(keys: DataFrame, column: str, most_segments: int = MOST_SEGMENTS) -> BloomFilter:
+    """As :func:`build_segments`, gathered into one filter that has room for all keys, if the limit allows."""
+    wanted = (keys.count() * BITS_PER_KEY >> SEGMENT_BITS) + 1
+    segments = np.zeros((min(most_segments, wanted), 1 << (SEGMENT_BITS - 3)), np.uint8)
+    for row in build_segments(keys, column, len(segments)).toLocalIterator():
         segments[row.segment] |= np.frombuffer(bytes(row.bits), np.uint8)
     return BloomFilter(segments)

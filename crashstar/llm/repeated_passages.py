@@ -33,8 +33,6 @@ from crashstar.llm.text_arrays import Texts, mix, pieces
 
 #: Bytes of a window, and of the q-grams that anchor it.
 LENGTH, GRAM = 50, 16
-#: Bits of the filter that tells whether a bucket is shared: 32 MB at any input size.
-FILTER_LOG2 = 28
 #: At most so many buckets, those that most documents share, are split.
 SPLIT_BUCKETS = 20_000
 SPLIT_FROM = 2_000
@@ -175,7 +173,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     buckets = _bucket_rows(rows).groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
     shared = cut(buckets.where("low < high").select("bucket", "n"))
     split = [r.bucket for r in shared.where(F.col("n") >= SPLIT_FROM).orderBy(F.desc("n"), "bucket").limit(SPLIT_BUCKETS).collect()]
-    contexts = _context_rows(rows, bloom.build(shared, "bucket", FILTER_LOG2), np.array(split, np.int64).view(np.uint64))
+    contexts = _context_rows(rows, bloom.build(shared, "bucket"), np.array(split, np.int64).view(np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashstar.llm import (
+    bloom,
     decontamination,
     language_model,
     minhash,
@@ -141,7 +142,6 @@ def test_signatures_estimate_similarity():
 @pytest.mark.parametrize("split_from", [2, 1000])
 def test_repeated_passages(documents, texts, split_from, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SPLIT_FROM", split_from)
-    monkeypatch.setattr(repeated_passages, "FILTER_LOG2", 23)
     found = by_id(repeated_passages.remove_stretches(documents, repeated_passages.repeated_stretches(documents)))
     seen = {}
     for i, text in enumerate(texts):
@@ -175,16 +175,55 @@ def test_language_model_knows_pairs_seen_once(spark):
     assert found[0].base_score == pytest.approx(found[1].base_score) and found[0].score > found[1].score + 0.1
 
 
-def test_language_filter_grows_and_splits(spark, documents, monkeypatch):
-    few, many = (spark.range(n).selectExpr("id AS ngram", "1L AS n") for n in (1000, 4_000_000))
-    assert language_model.filter_log2(few) < language_model.filter_log2(many) == 26
+def test_segments_in_place_score_as_the_broadcast_filter(spark, documents, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_TEXT", 1 << 14)
     held = by_id(language_model.score_texts(documents, documents))
-    monkeypatch.setattr(language_model, "BROADCAST_LOG2", 0)
-    monkeypatch.setattr(language_model, "BITS_PER_KEY", 1 << 14)
+    monkeypatch.setattr(language_model, "MOST_SENT", -1)
     split = by_id(language_model.score_texts(documents, documents))
     assert split.keys() == held.keys() and all(split[i].score == pytest.approx(held[i].score) for i in held)
 
 
+def test_counts_come_back_from_the_filter():
+    draw = np.random.default_rng(5)
+    ngrams, counts = draw.integers(0, 1 << 63, 50_000).astype(np.uint64), draw.integers(1, 1000, 50_000)
+    segment = language_model.segment_of(ngrams, 7)
+    assert np.bincount(segment).max() < 1.1 * len(ngrams) / 7
+    held = language_model.LevelFilter([language_model.segment_bits(ngrams[segment == k], counts[segment == k]).tobytes() for k in range(7)])
+    exact = np.searchsorted(language_model.LEVELS, counts, "right")
+    assert (held.levels_of(ngrams) >= exact).all() and (held.levels_of(ngrams) == exact).mean() > 0.97
+    assert (held.levels_of(draw.integers(0, 1 << 63, 50_000).astype(np.uint64)) == 0).mean() > 0.97
+
+
+def test_scores_follow_exact_counts(spark, documents, texts, monkeypatch):
+    """Every probability lies between those that the least and the most counts of its levels give."""
+    found = by_id(language_model.score_texts(documents, documents))
+    tokens = [[*SPACED.findall(lower(t)), None] for t in texts]
+    words = Counter(w for line in tokens for w in line)
+    pairs = Counter(p for line in tokens for p in zip(["start", *line], line))
+    total = sum(words.values()) + len(words) + 1
+    weight = language_model.PAIR_WEIGHT
+    for i, line in enumerate(tokens):
+        before = [None, *line[:-1]]
+        exact = [math.log10(weight * min(1, pairs[p] / words[b]) + (1 - weight) * (words[p[1]] + 1) / total) for b, p in zip(before, zip(["start", *line], line))]
+        assert abs(found[i].score - sum(exact)) < 0.32 * len(line)
+
+
+def test_repeated_rows_are_scored_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 1)
+    rows = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "c")], "doc_id long, text string")
+    assert sorted(r.n_known for r in language_model.score_texts(rows, rows).collect()) == [2, 4, 4]
+
+
+def test_segments_fill_evenly_from_lowest_hashes(spark):
+    draw = np.random.default_rng(2)
+    keys = draw.integers(0, 1 << 64, (100_000, 35), dtype=np.uint64).min(axis=1)
+    frame = spark.createDataFrame([(int(k),) for k in keys.view(np.int64)], "key long")
+    held = bloom.build(frame, "key")
+    assert held.may_hold(keys).all() and held.may_hold(draw.integers(0, 1 << 64, 100_000, dtype=np.uint64)).mean() < 0.03
+    sizes = [r.n for r in frame.selectExpr("shiftright((key & 4294967295L) * 8L, 32) AS s").groupBy("s").agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * len(keys) / 8
+
+
 def test_decontamination(spark, documents, texts):
     items = [(1, " ".join(texts[6].split()[20:45])), (2, "É è ü"), (3, "ONE"), (4, None), (5, "not there at all"), (6, "")]
     found = by_id(decontamination.find_contamination(documents, spark.createDataFrame(items, "item_id long, text string")))
