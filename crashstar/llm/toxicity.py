@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashstar.llm import minhash
 from crashstar.llm.labelled import labelled_sample, remainder
 from crashstar.llm.text_arrays import LETTERS, Texts, mix, pieces
 
@@ -27,9 +28,10 @@ DISCOUNT = 0.75
 #: to it. They keep an expression met once from telling the classes apart as one met often does.
 STRENGTH = 0.5
 TOXIC = 0.7
-#: Log ratio from which an expression is typical of a class. Below it both models share one
-#: estimate, else the language or subject of the labelled texts would count as toxic.
-TYPICAL = float(np.log(4))
+#: Least likelihood ratio statistic of an expression that tells the classes apart: chance reaches it once
+#: in a thousand times. Below it both models share one estimate, else the many rare words of the
+#: labelled texts would outweigh the telling ones.
+SIGNIFICANT = 10.83
 _START = np.uint64(0x51ED270B)
 
 
@@ -90,10 +92,35 @@ def _smoothed(counts: np.ndarray, history: np.ndarray, backoff: np.ndarray, stre
     return np.where(total > 0, found / np.maximum(1, total + extra), backoff)
 
 
-def fit_models(texts: Texts, label: np.ndarray) -> Models:
-    """Models of the distinct texts: copies of one don't make its expressions common."""
+def families(texts: Texts) -> np.ndarray:
+    """For each text the first one that it resembles, directly or through others: its near copies have the same."""
+    bands = minhash.band_keys(minhash.signatures(*minhash.shingle_sets(texts, 2), texts.n))
+    buckets = np.unique(bands, return_inverse=True)[1].reshape(bands.shape)
+    found = np.arange(texts.n)
+    while texts.n:
+        first = np.full(buckets.max() + 1, texts.n)
+        np.minimum.at(first, buckets, found[:, None])
+        now = np.minimum(found, first[buckets].min(axis=1))
+        if (now == found).all():
+            break
+        found = now
+    return found
+
+
+def _telling(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether each expression's share of the ordinary and of the toxic texts differs by more than chance."""
+    part = texts / max(1, texts.sum())
+    held = counts.sum(axis=0)
+    term = lambda found, expected: np.where(found > 0, found * np.log(np.maximum(found, 1e-9) / np.maximum(expected, 1e-9)), 0)
+    ratio = sum(term(c, held * p) + term(n - c, (texts.sum() - held) * p) for c, n, p in zip(counts, texts, part))
+    return 2 * ratio >= SIGNIFICANT
+
+
+def fit_models(texts: Texts, label: np.ndarray, family: np.ndarray) -> Models:
+    """Models of one text per family and class: near copies don't make their expressions common."""
     label = np.asarray(label)
-    _, originals = np.unique(texts.hashes(texts.offsets[:-1], texts.offsets[1:]), return_index=True)
+    _, originals = np.unique(family * 2 + label, return_index=True)
+    sizes = np.array([(label[originals] == k).sum() for k in (0, 1)], np.float64)
     owner, word, before, pair = _ngrams(texts)
     own = np.isin(owner, originals)
     owner, word, before, pair = owner[own], word[own], before[own], pair[own]
@@ -109,11 +136,10 @@ def fit_models(texts: Texts, label: np.ndarray) -> Models:
     # A rare pair says as much about the class as its last word does.
     p_pair = np.stack([_smoothed(c, history, shared_pair * (p / shared_word)[last], STRENGTH) for c, p in zip(per_pair, p_word)])
 
-    def gap(p: np.ndarray) -> np.ndarray:
-        found = np.log(p[1]) - np.log(p[0])
-        return np.where(np.abs(found) < TYPICAL, 0.0, found)
-
-    return Models(pairs, gap(p_pair), words, gap(p_word), np.array([1.0, 0.0]))
+    gap = lambda p: np.log(p[1]) - np.log(p[0])
+    word_gap = np.where(_telling(per_word, sizes), gap(p_word), 0.0)
+    # A pair that tells nothing itself counts for what its last word tells.
+    return Models(pairs, np.where(_telling(per_pair, sizes), gap(p_pair), word_gap[last]), words, word_gap, np.array([1.0, 0.0]))
 
 
 def calibrate(gaps: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -133,13 +159,15 @@ def calibrate(gaps: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str | None], label: np.ndarray) -> Models:
     """Models from all the texts; the curve is fitted on texts that a model of the others has not seen."""
-    label, fold = np.asarray(label), np.arange(len(texts)) % 4
-    gaps = np.zeros(len(texts))
+    label, every = np.asarray(label), Texts.of(texts).lower()
+    family = families(every)
+    # Near copies share a fold, or the curve would be fitted on texts as good as seen.
+    fold, gaps = np.unique(family, return_inverse=True)[1] % 4, np.zeros(len(texts))
     for k in range(4):
         rest, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
         if len(rest) and len(own):
-            gaps[own] = fit_models(Texts.of([texts[i] for i in rest]).lower(), label[rest]).gaps(Texts.of([texts[i] for i in own]).lower())
-    models = fit_models(Texts.of(texts).lower(), label)
+            gaps[own] = fit_models(Texts.of([texts[i] for i in rest]).lower(), label[rest], family[rest]).gaps(Texts.of([texts[i] for i in own]).lower())
+    models = fit_models(every, label, family)
     models.line = calibrate(gaps, label)
     return models
 

@@ -75,8 +75,9 @@ def test_quality_net_learns_and_scores_whole_texts(documents):
 
 
 def test_toxicity_models():
-    # The insult stands for toxic text and is made up for this test.
-    plain = [f"the {a}{b} of it all went well today" for a in "abcdefghij" for b in "klmnopqr"]
+    # The insult stands for toxic text and is made up for this test. Near copies count once, so the texts differ.
+    others = lambda k: " ".join(f"w{i}" for i in np.random.default_rng(k).integers(0, 200, 12))
+    plain = [f"the {others(k)} of it all went well today" for k in range(80)]
     toxic = [t.replace(" of", " blargface of") for t in plain]
     models = toxicity.fit(plain + toxic, np.array([0] * len(plain) + [1] * len(toxic)))
     scores = models.score(Texts.of(["you are a blargface", "you are a friend", ""]).lower())
@@ -97,8 +98,32 @@ def test_toxicity_from_few_texts():
     insulting, plain = (models.gaps(Texts.of([text(k, extra) for k in range(500, 560)])) for extra in (["blargface", "snorkwit"], []))
     assert np.mean(insulting > np.quantile(plain, 0.9)) > 0.8
     word = lambda models: models.word_gap[np.searchsorted(models.words, Texts.of(["blargface"]).hashes(np.array([0]), np.array([9])))]
-    copied = toxicity.fit_models(Texts.of(["a blargface b"] * 50 + ["c d e"]), np.array([1] * 50 + [0]))
-    assert word(copied) == word(toxicity.fit_models(Texts.of(["a blargface b", "c d e"]), np.array([1, 0])))
+    label, once = np.array([1] * 24 + [0] * 200), Texts.of(toxic + [text(k) for k in range(100, 300)])
+    copied = Texts.of(toxic[:1] * 50 + toxic[1:] + [text(k) for k in range(100, 300)])
+    more = toxicity.fit_models(copied, np.array([1] * 73 + [0] * 200), toxicity.families(copied))
+    assert word(more) == word(toxicity.fit_models(once, label, toxicity.families(once))) > 0
+
+
+def test_toxicity_models_are_kneser_ney_models():
+    """Counts, discount and shared backoff as written out for single words."""
+    rows = [("bad bad word here", 1), ("bad thing", 1), ("bad luck here", 1), ("good thing here", 0), ("good word", 0), ("good luck today", 0)]
+    rows = [(f"{t} x{k}", y) for k in range(6) for t, y in rows]
+    texts, label = Texts.of([t for t, _ in rows]), np.array([y for _, y in rows])
+    models = toxicity.fit_models(texts, label, np.arange(len(rows)))
+    per_class = [Counter(w for t, y in rows if y == k for w in set(t.split())) for k in (0, 1)]
+    follows = {w: len({(a, w) for t, _ in rows for a, b in zip(["<s>", *t.split()], t.split()) if b == w}) for w in per_class[0] | per_class[1]}
+    pairs, d, s = sum(follows.values()) + 1, toxicity.DISCOUNT, toxicity.STRENGTH
+
+    def smoothed(counts, backoff, strength):
+        total, extra = sum(counts.values()), strength * len(follows)
+        left = sum(min(d, n) for n in counts.values()) + extra
+        return {w: (max(counts[w] - d, 0) + left * backoff[w]) / (total + extra) for w in follows}
+
+    shared = smoothed(per_class[0] + per_class[1], {w: n / pairs for w, n in follows.items()}, 0)
+    ordinary, toxic = (smoothed(c, shared, s) for c in per_class)
+    for w in ("bad", "good"):
+        held = models.word_gap[np.searchsorted(models.words, Texts.of([w]).hashes(np.array([0]), np.array([len(w)])))]
+        assert held == pytest.approx(math.log(toxic[w] / ordinary[w]))
 
 
 def test_near_duplicates(documents, texts):
