@@ -52,16 +52,16 @@ def source_targets(totals: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame
         level = now
 
 
-def mix(documents: DataFrame, weights: DataFrame, size: Column, quality: Column, seed: int = 0) -> DataFrame:
+def mix(documents: DataFrame, weights: DataFrame, size: Column, quality: Column, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, size, source_size, target, epochs) per row: how often the mix takes each document.
 
     ``weights`` has a row (source, weight) for each source, null included; documents
     of other sources are not taken. Keys come from the seed and the document's id,
-    so reruns agree, also with rows that repeat an id and tie.
+    so reruns agree, also with rows that repeat an id and tie. ``keep`` names more columns to return.
     """
     luck = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = cut(documents.select("doc_id", "source", size.alias("size"), quality.alias("quality"), luck.alias("luck")).select(
-        "doc_id", "source", "size", (-F.log("luck") / F.greatest("quality", F.lit(1e-6))).alias("key")
+    keyed = cut(documents.select("doc_id", "source", size.alias("size"), quality.alias("quality"), luck.alias("luck"), *keep).select(
+        "doc_id", "source", "size", *keep, (-F.log("luck") / F.greatest("quality", F.lit(1e-6))).alias("key")
     ).withColumn("range", F.least(F.lit(RANGES - 1), F.floor(RANGES * (1 - F.exp(-F.col("key"))))).cast("int")))
     weights = weights.withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
@@ -78,7 +78,7 @@ def mix(documents: DataFrame, weights: DataFrame, size: Column, quality: Column,
     partial = F.col("before") + F.col("upto") - F.col("size") / 2 < F.col("target") - whole * F.col("source_size")
     return placed.select(
         "doc_id", "source", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"),
-        F.coalesce(whole + partial.cast("int"), F.lit(0)).cast("int").alias("epochs"),
+        F.coalesce(whole + partial.cast("int"), F.lit(0)).cast("int").alias("epochs"), *keep,
     )
 
 
@@ -96,7 +96,11 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents``, each as often as the mix takes it. Their ids must differ."""
-    mixed = mix(documents, repeating_weights(documents), n_words("text"), text_quality("text"))
-    times = mixed.where("epochs > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "epochs")).alias("epoch"))
-    return documents.join(times.select("doc_id"), "doc_id").select(documents.columns)
+    """The rows of ``documents``, each as often as the mix takes it; ids may repeat or be null.
+
+    ``documents`` is read twice and must come in the same partitions both times, as files do.
+    """
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    mixed = mix(numbered, repeating_weights(documents), n_words("text"), text_quality("text"), keep=("_row",))
+    times = mixed.where("epochs > 0").select("_row", F.explode(F.sequence(F.lit(1), "epochs")).alias("_epoch"))
+    return numbered.join(times.select("_row"), "_row").select(documents.columns)

@@ -68,7 +68,7 @@ def originals(pages: DataFrame, min_bytes: int) -> DataFrame:
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str = _DATE) -> None:
     """Archive every (page_id, url, html) row below ``path``, which must be new; null html is empty.
 
-    Rows that repeat the id of a response are responses too.
+    Rows that repeat the id of a response are responses too, and so are rows without an id.
     """
     pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     sample = [record(r.page_id, r.url, bytes(r.payload), None, date) for r in pages.limit(SAMPLE_ROWS).collect()]
@@ -119,7 +119,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Size and digest of a response are taken from its payload, those of a revisit
     from its headers; a revisit has no html.
     """
-    number = lambda urn: int(urn[len("<urn:page:") : -1]) if urn else None
+    number = lambda urn: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"]

@@ -213,7 +213,7 @@ def test_counts_come_back_from_the_filter():
     ngrams, counts = draw.integers(0, 1 << 63, 50_000).astype(np.uint64), draw.integers(1, 1000, 50_000)
     segment = language_model.segment_of(ngrams, 7)
     assert np.bincount(segment).max() < 1.1 * len(ngrams) / 7
-    held = language_model.LevelFilter([language_model.segment_bits(ngrams[segment == k], counts[segment == k]).tobytes() for k in range(7)])
+    held = language_model.LevelFilter.of([language_model.segment_bits(ngrams[segment == k], counts[segment == k]).tobytes() for k in range(7)])
     exact = np.searchsorted(language_model.LEVELS, counts, "right")
     assert (held.levels_of(ngrams) >= exact).all() and (held.levels_of(ngrams) == exact).mean() > 0.97
     assert (held.levels_of(draw.integers(0, 1 << 63, 50_000).astype(np.uint64)) == 0).mean() > 0.97
