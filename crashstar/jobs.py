@@ -7,11 +7,13 @@ session's shared checkpoint folder and return the loaded table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashstar.operators import flat, history, normalize, paging, quality, reports, star, validate, views
-from crashstar.plans import loading, maintenance, scheduled
+from crashstar.plans import loading, maintenance, scheduled, topic_reports
 from crashstar.plans.warehouse import Warehouse
 from crashstar.session import checkpoint_dir, new_work_dir
 from crashstar.sources import feed, tables, topic
@@ -282,6 +284,15 @@ def correct_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact()
 
 
+def withdraw_polls(
+    spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(2024, 6, 1), end: dt.datetime = dt.datetime(2024, 7, 1)
+) -> DataFrame:
+    """Load the landed records, then take back what was fetched from ``start`` up to ``end``; returns the fact table."""
+    wh = _loaded(spark, folder)
+    maintenance.withdraw_polls(wh, _records(spark, folder), start, end)
+    return wh.fact()
+
+
 def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed records, then those rejects whose date or time is merely written in another way; returns the latter's facts."""
     return maintenance.repair_quarantine(_loaded(spark, folder))
@@ -367,6 +378,11 @@ def encode_incident_messages(spark: SparkSession, folder: str) -> DataFrame:
     return topic.encode_incidents(normalize.normalize_incidents(_records(spark, folder)))
 
 
+def resent_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that the topic delivered again under a new id, with their originals."""
+    return topic_reports.resent_incidents(new_warehouse(spark, "resent"), tables.incident_topic(spark, folder))
+
+
 def backfill_topic_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load a landed copy of the whole topic as one batch; returns the fact."""
     wh = new_warehouse(spark, "topic-backfill")

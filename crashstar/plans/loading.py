@@ -28,7 +28,8 @@ from crashstar.functions import sql_expressions as _q
 from crashstar.functions.frames import literal_rows
 from crashstar.plans.warehouse import PROGRESS_SCHEMA, Warehouse
 from crashstar.schemas import MESSAGE_COUNT_FIELDS, RAW_FIELDS
-from crashstar.sources.feed import READ_FEED_PAGES_SQL, failed_feed_pages, read_feed_pages
+from crashstar.sources.feed import READ_FEED_PAGES_SQL, failed_feed_pages, page_records_sql, read_feed_pages
+from crashstar.sources.live_feed import fetch_pages
 from crashstar.sources.topic import decode_incidents, decoded_messages_sql, value_text_sql
 
 
@@ -122,6 +123,19 @@ def load_feed_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     warehouse.release(path)
 
 
+def poll_live_feed(warehouse: Warehouse, urls: DataFrame, poll_id: int, pause: float = 1) -> DataFrame:
+    """Fetch the feed's pages from ``urls`` (page_id, url) and land them in ``landed_pages``, which the feed jobs read.
+
+    Failed requests and unusable bodies are reported in ``failed_pages``. Returns
+    one row per URL: whether it was fetched, its text, and the number of records
+    (null unless the text is one complete array).
+    """
+    answers, _ = warehouse.stage(fetch_pages(urls, poll_id, pause=pause), "answers")
+    warehouse.append_new("landed_pages", answers.where("status = 200"))
+    warehouse.append_new("failed_pages", failed_feed_pages(answers))
+    return answers.selectExpr("page_id", "coalesce(status = 200, false) AS fetched", "body", f"{page_records_sql()} AS records")
+
+
 # Topic ---------------------------------------------------------------------------------
 
 # Arrival time, then place in the topic, decides which copy of an incident wins.
@@ -148,11 +162,15 @@ def topic_rejects(classified: DataFrame) -> DataFrame:
     return classified.where("reason IS NOT NULL").selectExpr("`partition`", "`offset`", "reason", "value_text AS value")
 
 
-def topic_incidents(classified: DataFrame) -> DataFrame:
-    """Accepted messages, the first per incident_id (arrival, partition, offset), as incidents."""
+def first_messages(classified: DataFrame) -> DataFrame:
+    """Accepted messages, the first per incident_id (arrival, partition, offset)."""
     accepted = classified.where("reason IS NULL AND incident_id IS NOT NULL").drop("reason", "value_text")
-    first = keep_first(accepted, ["incident_id"], TOPIC_ORDER)
-    return incidents_from_messages(first, keep=("arrival", "`partition`", "`offset`"))
+    return keep_first(accepted, ["incident_id"], TOPIC_ORDER)
+
+
+def topic_incidents(classified: DataFrame) -> DataFrame:
+    """The first accepted message of every incident_id as an incident."""
+    return incidents_from_messages(first_messages(classified), keep=("arrival", "`partition`", "`offset`"))
 
 
 def load_topic(warehouse: Warehouse, messages: DataFrame) -> None:

@@ -96,6 +96,7 @@ TABLES: dict[str, TableSpec] = {
     "traffic_quarantine": TableSpec(TRAFFIC_QUARANTINE_SCHEMA, ("poll_id",)),
     "feed_quarantine": TableSpec(FEED_QUARANTINE_SCHEMA, ("page_id", "position")),
     "topic_quarantine": TableSpec(TOPIC_QUARANTINE_SCHEMA, ("partition", "offset")),
+    "landed_pages": TableSpec(S.FEED_PAGES_SCHEMA, ("page_id",)),
     "failed_pages": TableSpec(FAILED_PAGES_SCHEMA, ("page_id",)),
     "load_progress": TableSpec(PROGRESS_SCHEMA, ("increment",)),
     "processed_pages": TableSpec(PROCESSED_PAGES_SCHEMA, ("page_id",)),

@@ -26,16 +26,21 @@ _TYPED = f"CASE WHEN {_GOOD_BODY} AND {_MAY_HOLD_TEXT} THEN from_json(body, 'arr
 
 
 def page_problem_sql() -> str:
-    """'http_<status>' for non-200 pages, 'malformed_body' for unparsable 200 pages, else null.
+    """'no_answer' without a status, 'http_<status>' unless it is 200, 'malformed_body' for unparsable 200 pages, else null.
 
     A good body ends with the closing bracket of its one array.
     """
     return (
-        "CASE WHEN status <> 200 THEN 'http_' || CAST(status AS STRING) "
+        "CASE WHEN status IS NULL THEN 'no_answer' WHEN status <> 200 THEN 'http_' || CAST(status AS STRING) "
         f"WHEN NOT coalesce({_GOOD_BODY} AND {_ELEMENTS} IS NOT NULL, false) THEN 'malformed_body' END"
     )
 
 
+def page_records_sql() -> str:
+    """Number of elements of a good page, else null."""
+    return f"CAST(CASE WHEN {_GOOD_BODY} THEN array_size({_ELEMENTS}) END AS BIGINT)"
+
+
 def failed_feed_pages(pages: DataFrame) -> DataFrame:
     """Pages that failed: page_id, poll_id, status and the problem."""
     return pages.selectExpr("page_id", "poll_id", "status", f"{page_problem_sql()} AS problem").where(

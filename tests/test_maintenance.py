@@ -1,5 +1,7 @@
 """Jobs that change a loaded warehouse, run twice and through crashes."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,25 @@ def test_corrections_hold(loaded, monkeypatch):
     assert snapshot(wh) == corrected
 
 
+def test_withdrawn_polls_leave_no_trace(spark, loaded, scratch, monkeypatch):
+    wh, records = loaded
+    start, end = dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1)
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "replace", crash)
+        with pytest.raises(RuntimeError):
+            maintenance.withdraw_polls(wh, records, start, end)
+    maintenance.withdraw_polls(wh, records, start, end)
+    without = Warehouse(spark, f"{scratch}/without")
+    loading.load_collision_records(without, records.where((F.col("fetched_at") < F.lit(start)) | (F.col("fetched_at") >= F.lit(end))))
+    names = ["fact_incidents", "dim_vehicle", "quarantine"]
+    assert snapshot(wh, names) == snapshot(without, names)
+    d = wh.dims()
+    assert quality.find_orphans(wh.fact(), d["dim_date"], d["dim_location"], d["dim_vehicle"], d["dim_contributing_factor"]).isEmpty()
+    paths = [wh.path(n) for n in names]
+    maintenance.withdraw_polls(wh, records, start, end)
+    assert [wh.path(n) for n in names] == paths
+
+
 def test_repaired_rejects_are_marked_and_loaded_once(loaded, monkeypatch):
     wh, records = loaded
     n_rejects, before = wh.read("quarantine").count(), rows(wh.fact())
