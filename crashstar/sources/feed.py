@@ -54,7 +54,8 @@ def read_feed_pages(pages: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     A JSON string is taken as is; a number as its JSON text; null or an absent
     key gives null; unknown keys are ignored. An element that is not an object
     gives a row whose 28 fields are all null, also if it is a string that holds an
-    object's text (unless a record of its page repeats a key). ``keep`` passes
+    object's text (where a record of its page repeats a key, this needs
+    ``spark.sql.variant.allowDuplicateKeys``). ``keep`` passes
     page columns (e.g. ``requested_at``) through.
     """
     # A page that is not 200, or whose body is not one complete array, yields a

@@ -40,6 +40,12 @@ def test_every_page_is_fetched_for_itself(spark, urls, scratch):
     assert wh.read("landed_pages").count() == len(PAGES)
 
 
+def test_text_that_looks_like_a_record_is_none(spark):
+    body = '["{\\"borough\\": \\"QUEENS\\"}", {"borough": "BRONX", "borough": "BRONX"}]'
+    pages = spark.createDataFrame([(1, 200, body)], "page_id long, status int, body string")
+    assert [(r.position, r.borough) for r in read_feed_pages(pages).orderBy("position").collect()] == [(1, None), (2, "BRONX")]
+
+
 def test_a_failed_request_is_made_once_more(monkeypatch, tmp_path):
     asked = []
 
