@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashstar.operators import flat, history, normalize, paging, quality, reports, star, validate, views
-from crashstar.plans import loading, maintenance, scheduled, topic_reports
+from crashstar.plans import boroughs, loading, maintenance, scheduled, topic_reports
 from crashstar.plans.warehouse import Warehouse
 from crashstar.session import checkpoint_dir, new_work_dir
 from crashstar.sources import feed, tables, topic
@@ -293,6 +293,11 @@ def withdraw_polls(
     return wh.fact()
 
 
+def fill_missing_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed records, then give incidents without a borough that of their zip code; returns those incidents."""
+    return boroughs.fill_missing_boroughs(_loaded(spark, folder))
+
+
 def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed records, then those rejects whose date or time is merely written in another way; returns the latter's facts."""
     return maintenance.repair_quarantine(_loaded(spark, folder))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashstar import jobs
 from crashstar.operators import quality, star
-from crashstar.plans import loading, maintenance, scheduled
+from crashstar.plans import boroughs, loading, maintenance, scheduled
 from crashstar.plans.warehouse import Warehouse
 from crashstar.sources import tables
 from tests.helpers import STAR, assert_keys_unique, rows, snapshot
@@ -100,6 +100,27 @@ def test_withdrawn_polls_leave_no_trace(spark, loaded, scratch, monkeypatch):
     assert [wh.path(n) for n in names] == paths
 
 
+def test_filled_boroughs_keep_totals(loaded, monkeypatch):
+    wh, _ = loaded
+
+    def view():
+        return loading.compute_views(wh)["mv_incidents_by_borough_month"]
+
+    total = view().agg(F.sum("total_injured"), F.sum("total_killed")).first()
+    before = wh.fact().count()
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "replace", crash)
+        with pytest.raises(RuntimeError):
+            boroughs.fill_missing_boroughs(wh)
+    filled = boroughs.fill_missing_boroughs(wh)
+    assert filled.count() > 0 and wh.fact().count() == before
+    placed = wh.fact().join(filled.select("incident_id", "borough"), "incident_id").join(wh.read("dim_location").drop("borough"), "location_id")
+    assert placed.count() == filled.count()
+    assert view().agg(F.sum("total_injured"), F.sum("total_killed")).first() == total
+    assert rows(wh.read_derived("mv_incidents_by_borough_month")) == rows(view())
+    assert boroughs.fill_missing_boroughs(wh).count() == 0
+
+
 def test_repaired_rejects_are_marked_and_loaded_once(loaded, monkeypatch):
     wh, records = loaded
     n_rejects, before = wh.read("quarantine").count(), rows(wh.fact())
