@@ -20,6 +20,8 @@ from crashstar.llm.lineage import cut
 MAX_EPOCHS = 3
 #: Ranges of the key into which each source is cut.
 RANGES = 1024
+#: Steps of quality, each a quarter of the one before, down to the lowest weight of a document.
+QUALITY_STEPS = 11
 WEIGHTS = (5, 2, 1)
 
 
@@ -52,6 +54,17 @@ def source_targets(totals: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame
         level = now
 
 
+def key_range(key: Column) -> Column:
+    """The range, from 0 to ``RANGES`` - 1, that a key lies in; higher keys never lie in lower ranges.
+
+    Keys of one quality are spread evenly by their distribution function. The mean
+    of these functions over all steps of quality leaves at most a small multiple of an
+    even share in any range, whatever the qualities of a source's documents.
+    """
+    below = sum((1 - F.exp(-key * 4.0**-step) for step in range(QUALITY_STEPS)), F.lit(0.0))
+    return F.least(F.lit(RANGES - 1), F.floor(below * (RANGES / QUALITY_STEPS))).cast("int")
+
+
 def mix(documents: DataFrame, weights: DataFrame, size: Column, quality: Column, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, size, source_size, target, epochs) per row: how often the mix takes each document.
 
@@ -62,7 +75,7 @@ def mix(documents: DataFrame, weights: DataFrame, size: Column, quality: Column,
     luck = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = cut(documents.select("doc_id", "source", size.alias("size"), quality.alias("quality"), luck.alias("luck"), *keep).select(
         "doc_id", "source", "size", *keep, (-F.log("luck") / F.greatest("quality", F.lit(1e-6))).alias("key")
-    ).withColumn("range", F.least(F.lit(RANGES - 1), F.floor(RANGES * (1 - F.exp(-F.col("key"))))).cast("int")))
+    ).withColumn("range", key_range(F.col("key"))))
     weights = weights.withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("in_range"))

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from crashstar.llm import mixing, warc
 
@@ -37,3 +39,11 @@ def test_pages_without_id_are_archived(spark):
     warc.write_archives(pages, path)
     found = {(r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, path).collect()}
     assert found == {(None, "response", None), (4, "response", None), (3, "revisit", 4), (5, "response", None)}
+
+
+def test_ranges_of_sampling_keys_are_even_for_every_quality(spark):
+    for quality in (1.0, 0.3, 0.05, 0.0001):
+        keys = spark.range(1, 100_000).selectExpr(f"-ln(id / 100000) / {quality} AS key").withColumn("range", mixing.key_range(F.col("key")))
+        sizes = keys.groupBy("range").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("range").collect()
+        assert max(r.n for r in sizes) < 100_000 * 12 / mixing.RANGES * 2
+        assert all(a.high < b.low for a, b in zip(sizes, sizes[1:]))
