@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashstar.operators import flat, history, normalize, paging, quality, reports, star, validate, views
-from crashstar.plans import boroughs, loading, maintenance, scheduled, topic_reports
+from crashstar.plans import boroughs, loading, maintenance, names, scheduled, topic_reports
 from crashstar.plans.warehouse import Warehouse
 from crashstar.session import checkpoint_dir, new_work_dir
 from crashstar.sources import feed, tables, topic
@@ -111,6 +111,12 @@ def crash_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crash_hotspots(_records(spark, folder))
 
 
+def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that happened close to another one within the two hours after it."""
+    placed, _ = new_warehouse(spark, "secondary").stage(reports.placed_crashes(_records(spark, folder)), "placed-crashes")
+    return reports.secondary_crashes(placed)
+
+
 # Normalisation --------------------------------------------------------------------
 
 
@@ -257,6 +263,12 @@ def approx_top_streets(spark: SparkSession, folder: str) -> DataFrame:
     return views.approx_top_streets(wh.fact(), wh.read("dim_location"))
 
 
+def dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals for every combination of month, borough, vehicle type and factor, from a fresh load."""
+    wh = _loaded(spark, folder)
+    return views.dashboard_totals(wh.fact(), *[wh.read(n) for n in ("dim_location", "dim_vehicle", "dim_contributing_factor")])
+
+
 def refresh_views(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh all three stored views; returns each view's name and row count."""
     refreshed = loading.refresh_views(_loaded(spark, folder))
@@ -298,6 +310,11 @@ def fill_missing_boroughs(spark: SparkSession, folder: str) -> DataFrame:
     return boroughs.fill_missing_boroughs(_loaded(spark, folder))
 
 
+def conform_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed records, then give all spellings of a name the same one; returns the name for each spelling."""
+    return names.conform_warehouse(_loaded(spark, folder), _incidents(spark, folder))
+
+
 def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed records, then those rejects whose date or time is merely written in another way; returns the latter's facts."""
     return maintenance.repair_quarantine(_loaded(spark, folder))
@@ -340,6 +357,11 @@ def failed_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return feed.failed_feed_pages(tables.feed_pages(spark, folder))
 
 
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that feed records carry, of which kind and since when."""
+    return feed.feed_schema_drift(tables.feed_pages(spark, folder))
+
+
 def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one message per accepted feed record to a topic folder; quarantine the rest."""
     wh = new_warehouse(spark, "feed-topic")

@@ -1,4 +1,4 @@
-"""Reports over the first-landed copy of every incident: late arrivals and hotspots."""
+"""Reports over the first-landed copy of every incident: late arrivals, hotspots and secondary crashes."""
 
 from __future__ import annotations
 
@@ -47,13 +47,16 @@ def degrees_sql(c: str, limit: int) -> str:
     return f"CASE WHEN {plain} AND abs({value}) <= {limit} THEN {value} END"
 
 
+_PLACED = "_lat IS NOT NULL AND _lon IS NOT NULL AND NOT (_lat = 0 AND _lon = 0)"
+
+
 def crash_hotspots(records: DataFrame) -> DataFrame:
     """Incidents, injured and killed per cell of 0.01 by 0.01 degrees, named by its south-west corner.
 
     Incidents without usable coordinates, or at latitude and longitude 0, are left out.
     """
     incidents = normalize(first_landed_records(records), keep=[f"{degrees_sql('latitude', 90)} AS _lat", f"{degrees_sql('longitude', 180)} AS _lon"])
-    placed = incidents.where("_lat IS NOT NULL AND _lon IS NOT NULL AND NOT (_lat = 0 AND _lon = 0)").selectExpr(
+    placed = incidents.where(_PLACED).selectExpr(
         "CAST(floor(_lat, 2) AS DECIMAL(5,2)) AS cell_latitude",
         "CAST(floor(_lon, 2) AS DECIMAL(5,2)) AS cell_longitude",
         "number_of_persons_injured",
@@ -62,6 +65,47 @@ def crash_hotspots(records: DataFrame) -> DataFrame:
     return _with_casualties(placed.groupBy("cell_latitude", "cell_longitude"), "incidents")
 
 
+def placed_crashes(records: DataFrame) -> DataFrame:
+    """(incident_id, minute, latitude, longitude) of every incident that ``crash_hotspots`` counts.
+
+    ``minute`` counts from 1970. Coordinates keep 25 decimals.
+    """
+    rough = f"{degrees_sql('latitude', 90)} AS _lat", f"{degrees_sql('longitude', 180)} AS _lon"
+    return first_landed_records(records).selectExpr("*", *rough).where(_PLACED).selectExpr(
+        "incident_id",
+        "unix_date(to_date(crash_ts)) * 1440L + hour(crash_ts) * 60 + minute(crash_ts) AS minute",
+        *[f"CAST({c} AS DECIMAL(30,25)) AS {c}" for c in ("latitude", "longitude")],
+    )
+
+
+def secondary_crashes(placed: DataFrame) -> DataFrame:
+    """Incidents within two hours after another one and 0.01 degrees of it in both directions, with the latest such one.
+
+    Crashes of one minute and place are compared as one point. Points meet in
+    cells of 0.02 by 0.02 degrees and two hours: a later one lies in one cell, an
+    earlier one is sent to the (at most eight) cells that it can reach, so each pair meets once.
+    """
+    place = ["minute", "latitude", "longitude"]
+    points = placed.groupBy(*place).agg(F.count("*").alias("n"), F.min("incident_id").alias("id"))
+    later = points.selectExpr(
+        *place, "CAST(floor(latitude * 50) AS BIGINT) AS _y", "CAST(floor(longitude * 50) AS BIGINT) AS _x", "CAST(floor(minute / 120) AS BIGINT) AS _t"
+    )
+    earlier = points.selectExpr("minute AS _minute", "latitude AS _latitude", "longitude AS _longitude", "n", "id")
+    for cell, low, high in [
+        ("_y", "_latitude * 50 - 0.5", "_latitude * 50 + 0.5"),
+        ("_x", "_longitude * 50 - 0.5", "_longitude * 50 + 0.5"),
+        ("_t", "(_minute + 1) / 120", "(_minute + 120) / 120"),
+    ]:
+        earlier = earlier.selectExpr("*", f"explode(sequence(CAST(floor({low}) AS BIGINT), CAST(floor({high}) AS BIGINT))) AS {cell}")
+    near = "minute - _minute BETWEEN 1 AND 120 AND abs(latitude - _latitude) <= 0.01 AND abs(longitude - _longitude) <= 0.01"
+    found = later.join(earlier, ["_y", "_x", "_t"]).where(near).groupBy(*place).agg(
+        F.expr("min(struct(minute - _minute AS after, id))").alias("primary"), F.sum("n").alias("earlier_crashes")
+    )
+    return placed.join(found, place).selectExpr(
+        "incident_id", "primary.id AS primary_incident_id", "CAST(primary.after AS INT) AS minutes_after", "earlier_crashes"
+    )
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
 _CASUALTIES_SQL = """CAST(sum(number_of_persons_injured) AS BIGINT) AS total_injured,
@@ -91,3 +135,13 @@ FROM inc JOIN placed ON iid = incident_id
 WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)
 GROUP BY ALL
 """
+
+SECONDARY_CRASHES_SQL = f"""
+WITH {INCIDENTS_CTE},
+placed AS (SELECT iid, ts, {_degrees('latitude', 90)} AS lat, {_degrees('longitude', 180)} AS lon FROM inc_f),
+p AS (SELECT * FROM placed WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0))
+SELECT b.iid AS incident_id, arg_min(a.iid, (date_diff('minute', a.ts, b.ts), a.iid)) AS primary_incident_id,
+    CAST(min(date_diff('minute', a.ts, b.ts)) AS INTEGER) AS minutes_after, count(*) AS earlier_crashes
+FROM p b JOIN p a ON a.ts < b.ts AND a.ts >= b.ts - INTERVAL 120 MINUTE AND abs(a.lat - b.lat) <= 0.01 AND abs(a.lon - b.lon) <= 0.01
+GROUP BY b.iid
+"""

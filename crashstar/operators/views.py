@@ -135,6 +135,44 @@ def vehicle_factor_pairs(incidents: DataFrame) -> DataFrame:
     )
 
 
+DASHBOARD_ATTRIBUTES = ["crash_month", "borough", "vehicle_type", "factor_description"]
+
+
+def dashboard_totals(fact: DataFrame, dim_location: DataFrame, dim_vehicle: DataFrame, dim_factor: DataFrame) -> DataFrame:
+    """Incidents and casualties for every combination of month, borough, first vehicle's type and first factor.
+
+    ``grouped_by`` names the attributes that a row is grouped by; the others are
+    null in it. Totals are first taken per combination of all four, so the 16
+    groupings work on these few rows and not on the fact.
+    """
+
+    def total(incidents: str):
+        return [
+            F.expr(f"{incidents} AS incidents"),
+            F.sum("total_injured").alias("total_injured"),
+            F.sum("total_killed").alias("total_killed"),
+        ]
+
+    f = fact.selectExpr(
+        "trunc(to_date(date_id), 'MM') AS crash_month",
+        "location_id",
+        "vehicle_id",
+        "contributing_factor_id AS factor_id",
+        "number_of_persons_injured AS total_injured",
+        "number_of_persons_killed AS total_killed",
+    )
+    # The fact points to first vehicles only.
+    first_vehicles = dim_vehicle.where("vehicle_position = 1").select("vehicle_id", "vehicle_type")
+    by_key = f.join(first_vehicles, "vehicle_id", "left").groupBy("crash_month", "location_id", "vehicle_type", "factor_id").agg(*total("count(*)"))
+    named = by_key.join(dim_location.select("location_id", "borough"), "location_id", "left").join(
+        dim_factor.select("factor_id", "factor_description"), "factor_id", "left"
+    )
+    finest = named.groupBy(*DASHBOARD_ATTRIBUTES).agg(*total("sum(incidents)"))
+    grouped_by = ", ".join(f"CASE WHEN grouping({a}) = 0 THEN '{a}' END" for a in DASHBOARD_ATTRIBUTES)
+    cube = finest.cube(*DASHBOARD_ATTRIBUTES).agg(F.expr(f"concat_ws(',', {grouped_by})").alias("grouped_by"), *total("sum(incidents)"))
+    return cube.select("grouped_by", *DASHBOARD_ATTRIBUTES, "incidents", "total_injured", "total_killed")
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------------
 # The reports aggregate the normalised incidents directly, without the star's
 # keys and joins, so they also check that the joins lose and duplicate nothing.
@@ -192,3 +230,15 @@ SELECT incident_id, CAST(i AS INTEGER) AS position, vehicle_types[i] AS vehicle_
     contributing_factors[i] AS factor_description
 FROM inc, range(1, least(len(vehicle_types), len(contributing_factors)) + 1) AS t(i)
 """
+
+DASHBOARD_TOTALS_SQL = f"""
+WITH {INCIDENTS_CTE},
+a AS (SELECT CAST(date_trunc('month', crash_ts) AS DATE) AS crash_month, borough, vehicle_types[1] AS vehicle_type,
+             CASE WHEN len(contributing_factors) > 0 THEN contributing_factors[1] ELSE 'UNKNOWN' END AS factor_description,
+             number_of_persons_injured, number_of_persons_killed FROM inc)
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({a}) = 0 THEN '{a}' END" for a in DASHBOARD_ATTRIBUTES)}) AS grouped_by,
+    {", ".join(DASHBOARD_ATTRIBUTES)}, count(*) AS incidents,
+    CAST(sum(number_of_persons_injured) AS BIGINT) AS total_injured,
+    CAST(sum(number_of_persons_killed) AS BIGINT) AS total_killed
+FROM a GROUP BY CUBE ({", ".join(DASHBOARD_ATTRIBUTES)})
+"""

@@ -13,7 +13,12 @@ so a failed page fails alone and nothing is shuffled.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashstar.schemas import RAW_FIELDS, RAW_SCHEMA
 from crashstar.sources.topic import one_value_sql
@@ -72,6 +77,51 @@ def read_feed_pages(pages: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     return parsed.selectExpr("page_id", "position", *[f"_record.{f} AS {f}" for f in RAW_FIELDS], *keep)
 
 
+class _Members(list):
+    """The (key, value) pairs of a JSON object, repeated keys included."""
+
+
+_KINDS = {str: "string", float: "number", bool: "boolean", type(None): "null", _Members: "object", list: "array"}
+
+
+def _number(text: str) -> float:
+    return 0.0
+
+
+def page_fields(body: str) -> Counter:
+    """How many records of a good page have each (field, kind of value)."""
+    elements = json.loads(body, object_pairs_hook=_Members, parse_int=_number, parse_float=_number, parse_constant=_number)
+    records = [{(key, _KINDS[type(value)]) for key, value in e} for e in elements if type(e) is _Members]
+    return Counter(found for record in records for found in record)
+
+
+def _count_fields(batches):
+    for pages in batches:
+        rows = [
+            # Half of a surrogate pair can't be written as UTF-8.
+            (field.encode("utf-8", "replace").decode(), kind, n, requested_at)
+            for body, requested_at in zip(pages["body"], pages["requested_at"])
+            for (field, kind), n in page_fields(body).items()
+        ]
+        yield pd.DataFrame(rows, columns=["field", "kind", "records", "requested_at"])
+
+
+def feed_schema_drift(pages: DataFrame) -> DataFrame:
+    """Fields that the records of good pages carry, by kind of value, with their number and first and last request.
+
+    ``expected`` marks the raw fields as strings, the only ones that loads use fully.
+    Python reads the bodies, since Spark's JSON functions keep only one value of a
+    repeated key. Pages are counted one by one, and only their counts are shuffled.
+    """
+    good = pages.where(f"{page_problem_sql()} IS NULL").select("body", "requested_at")
+    found = good.mapInPandas(_count_fields, "field string, kind string, records long, requested_at timestamp_ntz")
+    totals = found.groupBy("field", "kind").agg(
+        F.sum("records").alias("records"), F.min("requested_at").alias("first_seen"), F.max("requested_at").alias("last_seen")
+    )
+    expected = F.col("field").isin(RAW_FIELDS) & (F.col("kind") == "string")
+    return totals.select("field", "kind", expected.alias("expected"), "records", "first_seen", "last_seen")
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
 _GOOD_PAGE_SQL = "status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'"
@@ -92,3 +142,15 @@ SELECT * FROM (
     FROM feed_pages)
 WHERE problem IS NOT NULL
 """
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH p AS (SELECT page_id, requested_at, CAST(json(body) AS JSON[]) AS els FROM feed_pages WHERE {_GOOD_PAGE_SQL}),
+e AS (SELECT page_id, requested_at, unnest(els) AS el, generate_subscripts(els, 1) AS position FROM p),
+k AS (SELECT DISTINCT page_id, position, requested_at, j.key AS field,
+             CASE j.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS kind
+      FROM e, json_each(e.el) AS j WHERE json_type(el) = 'OBJECT')
+SELECT field, kind, kind = 'string' AND field IN ({", ".join(f"'{f}'" for f in RAW_FIELDS)}) AS expected,
+    count(*) AS records, min(requested_at) AS first_seen, max(requested_at) AS last_seen
+FROM k GROUP BY field, kind
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashstar import jobs
 from crashstar.operators import quality, star
-from crashstar.plans import boroughs, loading, maintenance, scheduled
+from crashstar.plans import boroughs, loading, maintenance, names, scheduled
 from crashstar.plans.warehouse import Warehouse
 from crashstar.sources import tables
 from tests.helpers import STAR, assert_keys_unique, rows, snapshot
@@ -121,6 +121,45 @@ def test_filled_boroughs_keep_totals(loaded, monkeypatch):
     assert boroughs.fill_missing_boroughs(wh).count() == 0
 
 
+def test_conformed_names_replace_their_spellings(loaded, monkeypatch):
+    wh, records = loaded
+    incidents = star.incidents_from_records(records)
+    n, people = wh.fact().count(), wh.fact().agg(F.sum("number_of_persons_injured")).first()
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "replace", crash)
+        with pytest.raises(RuntimeError):
+            names.conform_warehouse(wh, incidents)
+    found = {(r.attribute, r.spelling): r for r in names.conform_warehouse(wh, incidents).collect()}
+    assert any(r.spelling != r.conformed for r in found.values())
+    for attribute, times in {"borough": 1, "street": 3}.items():
+        assert sum(r.occurrences for (a, _), r in found.items() if a == attribute) == times * n
+    assert (wh.fact().count(), wh.fact().agg(F.sum("number_of_persons_injured")).first()) == (n, people)
+    # Every incident has the names that its own text maps to, under keys made from them.
+    conformed = incidents.select("incident_id", "borough", "on_street_name", F.expr("coalesce(get(contributing_factors, 0), 'UNKNOWN')").alias("factor"))
+    want = {
+        (r.incident_id, found["borough", r.borough].conformed, found["street", r.on_street_name].conformed, found.get(("factor", r.factor), (r.factor,) * 3)[2])
+        for r in conformed.collect()
+    }
+    d = wh.dims()
+    factors = d["dim_contributing_factor"].withColumnRenamed("factor_id", "contributing_factor_id")
+    placed = wh.fact().join(d["dim_location"], "location_id").join(factors, "contributing_factor_id")
+    assert set(rows(placed.select("incident_id", "borough", "on_street_name", "factor_description"))) == want
+    assert rows(d["dim_location"]) == rows(star.dim_location(d["dim_location"]).select(*d["dim_location"].columns))
+    assert quality.find_orphans(wh.fact(), d["dim_date"], d["dim_location"], d["dim_vehicle"], d["dim_contributing_factor"]).isEmpty()
+    assert_keys_unique(wh)
+    path = wh.path("fact_incidents")
+    names.conform_warehouse(wh, incidents)
+    assert wh.path("fact_incidents") == path
+
+
+def test_names_differing_in_accents_stay_apart(spark):
+    spelled = [("a\u0301 b", 2), ("\u00c1\t B ", 3), ("\u00e1  b", 1), ("a b", 9), ("", 1), (" \n", 1), ("unknown", 1), ("x", 1), ("X", 1)]
+    frame = spark.createDataFrame([("street", s, n) for s, n in spelled], "attribute string, spelling string, occurrences long")
+    got = {r.spelling: r.conformed for r in names.conformed_names(frame).collect()}
+    # "\u00c1 B" and "\u00e1 b" both occur three times; the lower one by code point wins.
+    assert [got[s] for s, _ in spelled] == ["\u00c1 B"] * 3 + ["a b", "UNKNOWN", "UNKNOWN", "UNKNOWN", "X", "X"]
+
+
 def test_repaired_rejects_are_marked_and_loaded_once(loaded, monkeypatch):
     wh, records = loaded
     n_rejects, before = wh.read("quarantine").count(), rows(wh.fact())
