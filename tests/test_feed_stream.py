@@ -34,6 +34,14 @@ def test_published_records_equal_the_batch_job(spark, odd):
     assert rows(found.select("page_id", "position")) == rows(jobs.feed_to_topic(spark, odd).select("page_id", "position"))
 
 
+def test_streams_read_tables_that_are_folders_of_files(spark, small, scratch):
+    for name in ("feed_pages", "incident_topic"):
+        tables.read_table(spark, small, name).repartition(3).write.parquet(tables.table_path(scratch, name))
+    published = jobs.stream_feed_to_topic(spark, scratch).select("page_id", "position")
+    assert rows(published) == rows(jobs.feed_to_topic(spark, small).select("page_id", "position"))
+    assert rows(jobs.stream_dim_date(spark, scratch)) == rows(jobs.stream_dim_date(spark, small))
+
+
 def test_crashes_publish_nothing_twice_and_lose_nothing(spark, small, scratch, monkeypatch):
     pages, source, target = tables.feed_pages(spark, small), f"{scratch}/pages", f"{scratch}/topic"
     halves = [pages.where("page_id % 2 = 0"), pages.where("page_id % 2 = 1")]
