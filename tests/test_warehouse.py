@@ -4,10 +4,11 @@ import pytest
 
 from crashstar import jobs
 from crashstar.operators import quality, star, validate
-from crashstar.plans import loading
+from crashstar.plans import loading, warehouse
 from crashstar.plans.warehouse import Warehouse
 from crashstar.sources import tables
 from tests.helpers import assert_keys_unique, rows, snapshot
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -138,3 +139,22 @@ def test_refreshed_views_follow_the_warehouse(spark, small, scratch):
     expected = loading.compute_views(jobs.load_warehouse(spark, small))
     for name, view in refreshed.items():
         assert rows(view) == rows(expected[name]), name
+
+
+def test_large_batches_are_not_sent_to_every_worker(spark, small, monkeypatch):
+    records = tables.collision_records(spark, small)
+    batch = jobs.new_warehouse(spark, "batch")
+    loading.load_collision_records(batch, records)
+    monkeypatch.setattr(warehouse, "SMALL_BATCH", 10)
+    wh, joined = jobs.new_warehouse(spark, "large"), []
+    original = Warehouse.stage
+
+    def noted(self, df, label):
+        if label.startswith("held-"):
+            joined.append(plan_text(df))
+        return original(self, df, label)
+
+    monkeypatch.setattr(Warehouse, "stage", noted)
+    loading.load_increments(wh, records, 144 * 120)
+    assert joined and all("SortMergeJoin" in p and "BroadcastHashJoin" not in p for p in joined)
+    assert snapshot(wh) == snapshot(batch)
