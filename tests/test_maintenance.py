@@ -216,3 +216,8 @@ def test_scheduled_runs_equal_one_load(spark, small, scratch, monkeypatch):
     assert sum(r[1] for r in log) == pages.count()
     assert rows(lasting.read_derived("mv_top_streets_by_injuries")) == rows(loading.compute_views(at_once)["mv_top_streets_by_injuries"])
     assert len(scheduled.quarters(pages)) == len(log)
+
+
+def test_tables_are_compressed_beyond_the_default(spark, small):
+    wh = jobs.load_warehouse(spark, small)
+    assert all(file.endswith(".zstd.parquet") for name in ("fact_incidents", "dim_vehicle") for file in wh.read(name).inputFiles())
