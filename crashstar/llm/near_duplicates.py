@@ -6,7 +6,8 @@
    gives n - 1 pairs, each member with the bucket's leader, never all pairs.
 3. Pairs are confirmed on their full sets, and links are merged to components.
    Buckets that still hold several components choose further leaders and try
-   again, for documents whose only link was not to the first leader.
+   again, for documents whose only link was not to the first leader. A component
+   then sends each leader only the member that shares most buckets with it.
 4. Documents of buckets that hold several components even then are joined on
    their rarest shingles, which finds every link that the leaders missed.
 """
@@ -25,8 +26,10 @@ from crashstar.llm.lineage import cut
 from crashstar.llm.text_arrays import mix, pieces
 
 WIDTH, MIN_PERCENT = 5, 80
-#: How often buckets choose leaders before the exact join.
+#: How often buckets choose leaders before the exact join, at most.
 ROUNDS = 3
+#: Leaders that bring less than this share of the most links found at once are the last ones; the exact join finds their links too.
+WORTHWHILE = 0.1
 #: Leaders that a bucket has in every round after the first.
 LATER_LEADERS = 6
 #: About how many texts with one shingle the exact join compares with the others at a time.
@@ -105,8 +108,10 @@ def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _leader_pairs(buckets: DataFrame, labels: DataFrame | None, salt: int) -> DataFrame:
-    """(a, b), a < b: each member of a bucket with its leaders, unless they are already in one component.
+    """(a, b), a < b: the members of a bucket with its leaders, unless they are already in one component.
 
+    Of a component, the member that shares most buckets with a leader stands for all;
+    so the pairs follow the number of components, however large these are.
     The first leader is the smallest document, later ones are drawn at random.
     They are drawn alike in every bucket, so the buckets of one family of texts mostly
     have the same leaders, and its pairs grow with its size.
@@ -119,10 +124,11 @@ def _leader_pairs(buckets: DataFrame, labels: DataFrame | None, salt: int) -> Da
         .where("low < high").select("bucket", F.explode("firsts").alias("first"))
         .select("bucket", F.col("first.doc_id").alias("leader"), F.col("first.component_id").alias("led"))
     )
-    return (
-        buckets.join(leaders, "bucket").where("component_id <> led")
-        .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-    )
+    met = buckets.join(leaders, "bucket").where("component_id <> led").groupBy("component_id", "leader", "doc_id").agg(F.count("*").alias("buckets"))
+    if labels is not None:
+        nearest = F.max(F.struct("buckets", "doc_id")).alias("nearest")
+        met = met.groupBy("component_id", "leader").agg(nearest).select("leader", "nearest.doc_id")
+    return met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
 def _remaining_pairs(buckets: DataFrame, labels: DataFrame | None, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -189,11 +195,17 @@ def find_groups(documents: DataFrame, width: int = WIDTH, min_percent: int = MIN
     shared = all_buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = cut(all_buckets.join(shared.select("bucket"), "bucket"))
     sets = cut(full_sets(documents.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), width))
-    labels = None
-    for salt in range(rounds + 1):
+    labels, most, salt = None, 0, 0
+    while salt <= rounds:
         pairs = _leader_pairs(buckets, labels, salt) if salt < rounds else _remaining_pairs(buckets, labels, sets, min_percent)
         found = cut(_confirmed(pairs, sets, min_percent))
-        if found.isEmpty():
+        links = found.count()
+        most = max(most, links)
+        if salt < rounds and links < WORTHWHILE * most:
+            salt = rounds
+            continue
+        salt += 1
+        if not links:
             continue
         if labels is not None:
             found = found.unionAll(labels.where("component_id < doc_id").select(F.col("component_id").alias("a"), F.col("doc_id").alias("b")))

@@ -338,3 +338,10 @@ def test_pairs_of_a_large_family_grow_with_its_size(spark):
         return sum(near_duplicates._leader_pairs(buckets, None, salt).count() for salt in range(near_duplicates.ROUNDS))
 
     assert pairs(800) < 6 * pairs(200)
+
+
+def test_pairs_between_large_components_do_not_grow_with_their_members(spark):
+    members = spark.range(600).select(F.col("id").alias("doc_id"))
+    buckets = members.crossJoin(spark.range(4).select(F.col("id").alias("bucket")))
+    labels = members.withColumn("component_id", F.col("doc_id") % 2)
+    assert 0 < near_duplicates._leader_pairs(buckets, labels, 1).count() <= near_duplicates.LATER_LEADERS
