@@ -78,30 +78,38 @@ def placed_crashes(records: DataFrame) -> DataFrame:
     )
 
 
-def secondary_crashes(placed: DataFrame) -> DataFrame:
-    """Incidents within two hours after another one and 0.01 degrees of it in both directions, with the latest such one.
+_PLACE = ["minute", "latitude", "longitude"]
+
 
-    Crashes of one minute and place are compared as one point. Points meet in
-    cells of 0.02 by 0.02 degrees and two hours: a later one lies in one cell, an
-    earlier one is sent to the (at most eight) cells that it can reach, so each pair meets once.
+def meeting_points(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(later, earlier) points in cells ``_y``, ``_x``, ``_t`` of 0.02 by 0.02 degrees and two hours, where each close pair meets once.
+
+    An earlier point is sent to the (at most four) places around it at its own
+    time, a later one to its own place at the (at most two) times before it. Later
+    points are the narrower ones, so they bear the copies in time.
     """
-    place = ["minute", "latitude", "longitude"]
-    points = placed.groupBy(*place).agg(F.count("*").alias("n"), F.min("incident_id").alias("id"))
+    cells = lambda low, high: f"explode(sequence(CAST(floor({low}) AS BIGINT), CAST(floor({high}) AS BIGINT)))"
+    cell = lambda name, value: f"CAST(floor({value}) AS BIGINT) AS {name}"
     later = points.selectExpr(
-        *place, "CAST(floor(latitude * 50) AS BIGINT) AS _y", "CAST(floor(longitude * 50) AS BIGINT) AS _x", "CAST(floor(minute / 120) AS BIGINT) AS _t"
+        *_PLACE, cell("_y", "latitude * 50"), cell("_x", "longitude * 50"), f"{cells('(minute - 120) / 120', '(minute - 1) / 120')} AS _t"
     )
-    earlier = points.selectExpr("minute AS _minute", "latitude AS _latitude", "longitude AS _longitude", "n", "id")
-    for cell, low, high in [
-        ("_y", "_latitude * 50 - 0.5", "_latitude * 50 + 0.5"),
-        ("_x", "_longitude * 50 - 0.5", "_longitude * 50 + 0.5"),
-        ("_t", "(_minute + 1) / 120", "(_minute + 120) / 120"),
-    ]:
-        earlier = earlier.selectExpr("*", f"explode(sequence(CAST(floor({low}) AS BIGINT), CAST(floor({high}) AS BIGINT))) AS {cell}")
+    earlier = points.selectExpr("minute AS _minute", "latitude AS _latitude", "longitude AS _longitude", "n", "id", cell("_t", "minute / 120"))
+    for name, at in [("_y", "_latitude"), ("_x", "_longitude")]:
+        earlier = earlier.selectExpr("*", f"{cells(f'{at} * 50 - 0.5', f'{at} * 50 + 0.5')} AS {name}")
+    return later, earlier
+
+
+def secondary_crashes(placed: DataFrame) -> DataFrame:
+    """Incidents within two hours after another one and 0.01 degrees of it in both directions, with the latest such one.
+
+    Crashes of one minute and place are compared as one point.
+    """
+    later, earlier = meeting_points(placed.groupBy(*_PLACE).agg(F.count("*").alias("n"), F.min("incident_id").alias("id")))
     near = "minute - _minute BETWEEN 1 AND 120 AND abs(latitude - _latitude) <= 0.01 AND abs(longitude - _longitude) <= 0.01"
-    found = later.join(earlier, ["_y", "_x", "_t"]).where(near).groupBy(*place).agg(
+    found = later.join(earlier, ["_y", "_x", "_t"]).where(near).groupBy(*_PLACE).agg(
         F.expr("min(struct(minute - _minute AS after, id))").alias("primary"), F.sum("n").alias("earlier_crashes")
     )
-    return placed.join(found, place).selectExpr(
+    return placed.join(found, _PLACE).selectExpr(
         "incident_id", "primary.id AS primary_incident_id", "CAST(primary.after AS INT) AS minutes_after", "earlier_crashes"
     )
 

@@ -40,6 +40,14 @@ def test_secondary_crashes_equal_brute_force(spark):
     assert got == brute_force_secondary(crashes) and len(got) > 100
 
 
+def test_crashes_are_copied_to_few_cells(spark):
+    points = spark.range(500).selectExpr(
+        "id * 7 AS minute", "CAST(id * 0.003 AS DECIMAL(30,25)) AS latitude", "CAST(-id * 0.007 AS DECIMAL(30,25)) AS longitude", "1L AS n", "CAST(id AS STRING) AS id"
+    )
+    later, earlier = reports.meeting_points(points)
+    assert later.count() <= 2 * 500 and earlier.count() <= 4 * 500
+
+
 def test_dashboard_groupings_add_up(spark, small):
     totals = jobs.dashboard_totals(spark, small).groupBy("grouped_by").agg(F.sum("incidents").alias("n")).collect()
     names = ["crash_month", "borough", "vehicle_type", "factor_description"]
