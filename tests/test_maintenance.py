@@ -152,6 +152,13 @@ def test_conformed_names_replace_their_spellings(loaded, monkeypatch):
     assert wh.path("fact_incidents") == path
 
 
+def test_conforming_reuses_the_loaded_incidents(spark, small, monkeypatch):
+    original, calls = star.incidents_from_records, []
+    monkeypatch.setattr(star, "incidents_from_records", lambda *a: calls.append(a) or original(*a))
+    assert not jobs.conform_warehouse(spark, small).isEmpty()
+    assert len(calls) == 1
+
+
 def test_names_differing_in_accents_stay_apart(spark):
     spelled = [("a\u0301 b", 2), ("\u00c1\t B ", 3), ("\u00e1  b", 1), ("a b", 9), ("", 1), (" \n", 1), ("unknown", 1), ("x", 1), ("X", 1)]
     frame = spark.createDataFrame([("street", s, n) for s, n in spelled], "attribute string, spelling string, occurrences long")
