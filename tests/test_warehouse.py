@@ -158,3 +158,18 @@ def test_large_batches_are_not_sent_to_every_worker(spark, small, monkeypatch):
     loading.load_increments(wh, records, 144 * 120)
     assert joined and all("SortMergeJoin" in p and "BroadcastHashJoin" not in p for p in joined)
     assert snapshot(wh) == snapshot(batch)
+
+
+def test_repeated_append_compares_only_keys(spark, small, monkeypatch):
+    fact = jobs.build_fact_incidents(spark, small)
+    wh, staged = jobs.new_warehouse(spark, "repeated"), []
+    assert wh.append_first("fact_incidents", fact.unionAll(fact), ["date_id"]).count() == fact.count()
+    original = Warehouse.stage
+
+    def noted(self, df, label):
+        staged.append(df.columns if "Aggregate" in plan_text(df) else [])
+        return original(self, df, label)
+
+    monkeypatch.setattr(Warehouse, "stage", noted)
+    assert wh.append_first("fact_incidents", fact, ["date_id"]).isEmpty()
+    assert all(columns in ([], ["incident_id"]) for columns in staged)
