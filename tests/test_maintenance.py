@@ -10,7 +10,7 @@ from crashstar.operators import quality, star
 from crashstar.plans import boroughs, loading, maintenance, names, scheduled
 from crashstar.plans.warehouse import Warehouse
 from crashstar.sources import tables
-from tests.helpers import STAR, assert_keys_unique, rows, snapshot
+from tests.helpers import STAR, assert_keys_unique, landed_records, rows, snapshot
 
 
 def crash(*_, **__):
@@ -152,10 +152,12 @@ def test_conformed_names_replace_their_spellings(loaded, monkeypatch):
     assert wh.path("fact_incidents") == path
 
 
-def test_conforming_reuses_the_loaded_incidents(spark, small, monkeypatch):
+def test_conforming_reuses_the_loaded_incidents(spark, scratch, monkeypatch):
+    landed_records(spark).write.parquet(f"{scratch}/collision_records.parquet")
     original, calls = star.incidents_from_records, []
     monkeypatch.setattr(star, "incidents_from_records", lambda *a: calls.append(a) or original(*a))
-    assert not jobs.conform_warehouse(spark, small).isEmpty()
+    names_found = jobs.conform_warehouse(spark, scratch).where("attribute = 'vehicle_type'")
+    assert {(r.spelling, r.conformed, r.occurrences) for r in names_found.collect()} == {("SEDAN", "Sedan", 14), ("Sedan", "Sedan", 26)}
     assert len(calls) == 1
 
 

@@ -7,7 +7,7 @@ from crashstar.operators import quality, star, validate
 from crashstar.plans import loading, warehouse
 from crashstar.plans.warehouse import Warehouse
 from crashstar.sources import tables
-from tests.helpers import assert_keys_unique, rows, snapshot
+from tests.helpers import assert_keys_unique, landed_records, rows, snapshot
 from tests.test_plans import plan_text
 
 
@@ -160,8 +160,17 @@ def test_large_batches_are_not_sent_to_every_worker(spark, small, monkeypatch):
     assert snapshot(wh) == snapshot(batch)
 
 
-def test_repeated_append_compares_only_keys(spark, small, monkeypatch):
-    fact = jobs.build_fact_incidents(spark, small)
+def test_many_known_keys_are_not_sent_to_every_worker(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "SMALL_BATCH", 10)
+    wh = jobs.new_warehouse(spark, "known")
+    loading.load_collision_records(wh, landed_records(spark))
+    with wh._sized_for(wh.fact()):
+        left = wh.new_incidents(wh.fact())
+    assert "BroadcastHashJoin" not in plan_text(left) and left.isEmpty()
+
+
+def test_repeated_append_compares_only_keys(spark, monkeypatch):
+    fact = star.fact_incidents(star.incidents_from_records(landed_records(spark)))
     wh, staged = jobs.new_warehouse(spark, "repeated"), []
     assert wh.append_first("fact_incidents", fact.unionAll(fact), ["date_id"]).count() == fact.count()
     original = Warehouse.stage
