@@ -169,6 +169,14 @@ def test_many_known_keys_are_not_sent_to_every_worker(spark, monkeypatch):
     assert "BroadcastHashJoin" not in plan_text(left) and left.isEmpty()
 
 
+def test_large_dimensions_are_not_sent_to_every_worker(spark, monkeypatch):
+    wh = jobs.new_warehouse(spark, "dimensions")
+    loading.load_collision_records(wh, landed_records(spark))
+    monkeypatch.setattr(loading, "SMALL_BATCH", 10)
+    view = loading.compute_views(wh)["mv_incidents_by_borough_month"]
+    assert "BroadcastHashJoin" not in plan_text(view)
+
+
 def test_repeated_append_compares_only_keys(spark, monkeypatch):
     fact = star.fact_incidents(star.incidents_from_records(landed_records(spark)))
     wh, staged = jobs.new_warehouse(spark, "repeated"), []
