@@ -14,54 +14,75 @@ a new one. The steps:
 3. In each final bucket the smallest document keeps its window, the others lose it.
 
 A bucket that very many documents share (the edges of a common line) is split:
-its windows travel one by one under their own hash.
+its windows travel one by one under their own hash, which tells all about them,
+so their bytes stay behind. The buckets are worked off in ROUNDS shares, so that
+only one share's bytes lie in shuffles at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashstar.llm import bloom
-from crashstar.llm.lineage import cut
+from crashstar.llm.lineage import stored
 from crashstar.llm.text_arrays import Texts, mix, pieces
 
 #: Bytes of a window, and of the q-grams that anchor it.
 LENGTH, GRAM = 50, 16
-#: At most so many buckets, those that most documents share, are split.
+#: Most windows of one context.
+LONGEST_RUN = 64
+#: At most so many buckets, those that most documents share, are split. Smaller ones fit what a task holds at once anyway.
 SPLIT_BUCKETS = 20_000
-SPLIT_FROM = 2_000
+SPLIT_FROM = 20_000
+#: Bytes of whole buckets that a task compares at once.
+HELD_BYTES = 1 << 21
+ROUNDS = 2
+
+_SPREAD = np.uint64(0x9E6C63D0876A9A35)
 
 
 def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of the anchor's q-gram, first window, last window) for each run of windows with one anchor."""
+    """(hash of the anchor's q-gram, first window, last window) for each run of windows with one anchor.
+
+    Runs of repeating text end after LONGEST_RUN windows, so that no context is long.
+    """
     n = len(texts.data) - LENGTH + 1
-    if n <= 0:
+    sizes = np.diff(texts.offsets)
+    long = np.flatnonzero(sizes >= LENGTH)
+    if not len(long):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.arange(len(texts.data) - GRAM + 1)
-    grams = texts.hashes(at, at + GRAM)
-    # The lowest bits carry how far into the window its lowest q-gram lies, the first one winning ties.
-    lowest, span, goal = grams & ~np.uint64(63), 1, LENGTH - GRAM + 1
+    words = np.ndarray(len(texts.data) - 7, np.uint64, np.ascontiguousarray(texts.data), strides=(1,)).copy()
+    lowest = words[: -(GRAM - 8)] * _SPREAD
+    lowest += words[GRAM - 8 :]
+    lowest, span, goal = mix(lowest), 1, LENGTH - GRAM + 1
     while span < goal:
         step = min(span, goal - span)
-        lowest = np.minimum(lowest[:-step], lowest[step:] + np.uint64(step))
+        lowest = np.minimum(lowest[:-step], lowest[step:])
         span += step
-    anchor = np.arange(n) + (lowest[:n] & np.uint64(63)).astype(np.int64)
-    inside = np.zeros(n, bool)
-    sizes = np.diff(texts.offsets)
-    for start, size in zip(texts.offsets[:-1][sizes >= LENGTH], sizes[sizes >= LENGTH]):
-        inside[start : start + size - LENGTH + 1] = True
-    windows = np.flatnonzero(inside)
-    if not len(windows):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    new = np.flatnonzero(np.concatenate([[True], (anchor[windows[1:]] != anchor[windows[:-1]]) | (np.diff(windows) > 1)]))
-    first, last = windows[new], windows[np.append(new[1:], len(windows)) - 1]
-    return grams[anchor[first]], first, last
+    # A run starts with its text's first window, or where the lowest q-gram changes; windows across texts belong to none.
+    start, end = texts.offsets[:-1][long], texts.offsets[1:][long] - LENGTH + 1
+    new = np.zeros(n + 1, bool)
+    new[1:n] = lowest[1:] != lowest[:-1]
+    new[start] = new[end] = True
+    first = np.flatnonzero(new)
+    stop = np.append(first[1:], n)
+    text = np.searchsorted(start, first, "right") - 1
+    inside = (text >= 0) & (first < end[text])
+    first, stop = first[inside], stop[inside]
+    parts = -(-(stop - first) // LONGEST_RUN)
+    if parts.max() > 1:
+        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        first, stop = np.repeat(first, parts) + within * LONGEST_RUN, np.repeat(stop, parts)
+        stop = np.minimum(stop, first + LONGEST_RUN)
+    return lowest[first], first, stop - 1
 
 
 def window_buckets(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -79,8 +100,11 @@ def window_buckets(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return bucket[: len(data)]
 
 
-def repeated(keys: np.ndarray, docs: np.ndarray, firsts: np.ndarray, contexts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, start, end) of the stretches in ``contexts`` whose windows a smaller document has under the same key."""
+def repeated(keys: np.ndarray, docs: np.ndarray, firsts: np.ndarray, stops: np.ndarray, contexts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start, end) of the stretches whose windows a smaller document has under the same key.
+
+    ``contexts`` are the bytes of the stretches, empty where the key stands for them.
+    """
     sizes = np.diff(contexts.offsets)
     same = contexts.hashes(contexts.offsets[:-1], contexts.offsets[1:])
     order = np.lexsort([docs, same, keys])
@@ -93,7 +117,7 @@ def repeated(keys: np.ndarray, docs: np.ndarray, firsts: np.ndarray, contexts: T
     rest = new | (d == lowest)
     contexts_of_key = np.bincount(np.cumsum(new_key) - 1, new)
     rest = order[rest & (contexts_of_key[np.cumsum(new_key) - 1] > 1)]
-    out = [(docs[whole], firsts[whole], firsts[whole] + sizes[whole])]
+    out = [(docs[whole], firsts[whole], stops[whole])]
     if len(rest):
         offsets = np.concatenate([[0], np.cumsum(sizes[rest])])
         owner = np.repeat(np.arange(len(rest)), sizes[rest])
@@ -118,20 +142,21 @@ def _bucket_rows(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids = b.column("doc_id").to_numpy(zero_copy_only=False)
-            for start, _, texts in pieces(b.column("text")):
+            for start, _, texts in pieces(b.column("text"), 1 << 18):
                 gram, first, _ = anchors(texts)
                 yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(ids[start + texts.text_of(first)].astype(np.int64))], ["bucket", "doc_id"])
 
     return documents.mapInArrow(run, "bucket long, doc_id long")
 
 
-def _context_rows(documents: DataFrame, shared: bloom.BloomFilter, split: np.ndarray) -> DataFrame:
-    """(bucket, doc_id, first, stop, context) for the anchors that other documents may share.
+def _context_rows(documents: DataFrame, known: Broadcast, share: int = 0, shares: int = 1) -> DataFrame:
+    """(bucket, doc_id, first, stop, context) for the anchors that other documents may share, one share of the buckets.
 
-    Where a smaller document of the same piece has the same bytes, the row is
-    settled: it goes to any bucket, without its context.
+    ``known`` holds the filter of shared buckets and the sorted buckets to split.
+    The context of a split bucket's window is empty. Where a smaller document of
+    the same piece has the same bytes, the row is settled: it goes to any bucket,
+    and its context is null.
     """
-    known = documents.sparkSession.sparkContext.broadcast((shared.segments, np.sort(split)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_, hot = bloom.BloomFilter(known.value[0]), known.value[1]
@@ -139,6 +164,8 @@ def _context_rows(documents: DataFrame, shared: bloom.BloomFilter, split: np.nda
             ids = b.column("doc_id").to_numpy(zero_copy_only=False)
             for start, _, texts in pieces(b.column("text")):
                 gram, first, last = anchors(texts)
+                own = gram % np.uint64(shares) == share
+                gram, first, last = gram[own], first[own], last[own]
                 maybe = filter_.may_hold(gram)
                 gram, first, last = gram[maybe], first[maybe], last[maybe]
                 single = np.isin(gram, hot)
@@ -147,17 +174,19 @@ def _context_rows(documents: DataFrame, shared: bloom.BloomFilter, split: np.nda
                     each = np.repeat(first[single], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                     gram = np.concatenate([gram[~single], texts.hashes(each, each + LENGTH)])
                     first, last = np.concatenate([first[~single], each]), np.concatenate([last[~single], each])
+                    single = np.arange(len(gram)) >= len(gram) - len(each)
                 stop, owner = last + LENGTH, texts.text_of(first)
-                doc = ids[start + owner].astype(np.int64)
-                order = np.lexsort([doc, texts.hashes(first, stop), gram])
-                same = (np.diff(gram[order]) == 0) & (np.diff(texts.hashes(first, stop)[order]) == 0)
+                doc, whole = ids[start + owner].astype(np.int64), texts.hashes(first, stop)
+                order = np.lexsort([doc, whole, gram])
+                same = (np.diff(gram[order]) == 0) & (np.diff(whole[order]) == 0)
                 new = np.concatenate([[True], ~same])[: len(order)]
                 done = np.zeros(len(first), bool)
                 done[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else False
-                size = np.where(done, 0, stop - first)
+                size = np.where(done | single, 0, stop - first)
                 offsets = np.concatenate([[0], np.cumsum(size)])
                 data = texts.data[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], size)]
-                context = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+                valid = pa.py_buffer(np.packbits(~done, bitorder="little"))
+                context = pa.Array.from_buffers(pa.binary(), len(first), [valid, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
                 bucket = np.where(done, mix(doc.view(np.uint64) + first.astype(np.uint64)), gram)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket.view(np.int64)), pa.array(doc), pa.array(first - texts.offsets[owner]), pa.array(stop - texts.offsets[owner]), context],
@@ -171,21 +200,25 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     """(doc_id, start, stop): byte stretches made of windows that a document with a smaller id has too; they may overlap."""
     rows = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     buckets = _bucket_rows(rows).groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-    shared = cut(buckets.where("low < high").select("bucket", "n"))
+    shared = stored(buckets.where("low < high").select("bucket", "n"), "shared-buckets")
     split = [r.bucket for r in shared.where(F.col("n") >= SPLIT_FROM).orderBy(F.desc("n"), "bucket").limit(SPLIT_BUCKETS).collect()]
-    contexts = _context_rows(rows, bloom.build(shared, "bucket"), np.array(split, np.int64).view(np.uint64))
+    known = documents.sparkSession.sparkContext.broadcast((bloom.build(shared, "bucket").segments, np.sort(np.array(split, np.int64).view(np.uint64))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for b in _whole_buckets(batches):
-            held.append(b)
-            size += b.nbytes
-            if size >= 1 << 21:
+            if size + b.nbytes > HELD_BYTES:
                 yield from _stretches(held)
                 held, size = [], 0
+            held.append(b)
+            size += b.nbytes
         yield from _stretches(held)
 
-    return cut(contexts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "doc_id long, start long, stop long"))
+    found = []
+    for share in range(ROUNDS):
+        contexts = _context_rows(rows, known, share, ROUNDS).repartition("bucket").sortWithinPartitions("bucket")
+        found.append(stored(contexts.mapInArrow(run, "doc_id long, start long, stop long"), "repeated-stretches"))
+    return reduce(DataFrame.unionAll, found)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -208,14 +241,14 @@ def _stretches(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     if tables:
         t = pa.concat_tables(tables).combine_chunks()
         column = lambda name: t.column(name).to_numpy()
-        done = pc.equal(pc.binary_length(t.column("context")), 0)
+        done = pc.is_null(t.column("context"))
         settled = t.filter(done)
         yield pa.RecordBatch.from_arrays([settled.column(c).combine_chunks() for c in ("doc_id", "first", "stop")], ["doc_id", "start", "stop"])
         t = t.filter(pc.invert(done)).combine_chunks()
         if not t.num_rows:
             return
         whole = next(pieces(t.column("context"), 1 << 62))[2]
-        doc, start, stop = repeated(column("bucket"), column("doc_id"), column("first"), whole)
+        doc, start, stop = repeated(column("bucket"), column("doc_id"), column("first"), column("stop"), whole)
         yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(stop)], ["doc_id", "start", "stop"])
 
 

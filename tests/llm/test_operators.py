@@ -182,6 +182,16 @@ def test_repeated_passages(documents, texts, split_from, monkeypatch):
         assert bytes(found[i].kept) == bytes(c for c, g in zip(raw, gone) if not g)
 
 
+def test_windows_of_split_buckets_travel_without_their_bytes(spark):
+    line = "a line that all of these made-up documents have in common, word for word"
+    rows = spark.createDataFrame([(i, f"{i} {line} {i * i}") for i in range(40)], "doc_id long, text string").repartition(8)
+    every = np.unique(repeated_passages.anchors(Texts.of([r.text for r in rows.collect()]))[0])
+    known = spark.sparkContext.broadcast((np.full((1, 1 << 19), 255, np.uint8), every))
+    shares = [repeated_passages._context_rows(rows, known, k, 2).collect() for k in range(2)]
+    assert all(shares) and not any(r.context for share in shares for r in share)
+    assert not {r.bucket for r in shares[0] if r.context is not None} & {r.bucket for r in shares[1] if r.context is not None}
+
+
 def test_language_model(documents, texts, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
     found = by_id(language_model.score_texts(documents, documents.where("doc_id <> 6")))
