@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +219,15 @@ def test_segments_in_place_score_as_the_broadcast_filter(spark, documents, monke
     assert split.keys() == held.keys() and all(split[i].score == pytest.approx(held[i].score) for i in held)
 
 
+def test_asked_ngrams_lie_in_segment_order(texts):
+    turned = language_model._asked(pa.array(texts[:13]))
+    assert (np.diff(turned.astype(object)) > 0).all()
+    _, token, before = language_model.tokens(Texts.of(texts[:13]).lower())
+    ngrams = language_model._turned(turned)
+    assert set(ngrams) == {*token, *language_model.pair_keys(before, token)}
+    assert all((np.diff(language_model.segment_of(ngrams, n)) >= 0).all() for n in (1, 7, 2500))
+
+
 def test_counts_come_back_from_the_filter():
     draw = np.random.default_rng(5)
     ngrams, counts = draw.integers(0, 1 << 63, 50_000).astype(np.uint64), draw.integers(1, 1000, 50_000)
